@@ -1,0 +1,55 @@
+"""Grouped and global aggregates built from Spark's partial/final aggregates,
+so every group is pre-aggregated on the map side before the shuffle and a hot
+key costs one row per task, not all of its rows in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def value_counts(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
+    """Rows per distinct key combination; null is a key of its own."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def group_summary(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column]) -> DataFrame:
+    """Several named aggregates per group in one pass."""
+    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
+
+
+def arg_extremes(df: DataFrame, keys: Sequence[str], value: str, payload: str) -> DataFrame:
+    """Per group, the greatest and least ``value`` each with the ``payload``
+    of a row holding it.  On a tie the maximum takes the greatest payload and
+    the minimum the least, so the result does not depend on row order."""
+    both = F.struct(F.col(value).alias("v"), F.col(payload).alias("p"))
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys)
+            .agg(F.max(both).alias("_hi"), F.min(both).alias("_lo"))
+            .select(*keys,
+                    F.col("_hi.p").alias(f"max_{payload}"), F.col("_hi.v").alias(f"max_{value}"),
+                    F.col("_lo.p").alias(f"min_{payload}"), F.col("_lo.v").alias(f"min_{value}")))
+
+
+def group_collect(df: DataFrame, keys: Sequence[str], column: str, name: str = "values") -> DataFrame:
+    """Each group's values as one sorted list, repeats kept.
+
+    The whole group ends up in one row, so a group's size is bounded by what
+    one task can hold; prefer an aggregate whenever the list is not the
+    result itself."""
+    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(column)).alias(name))
+
+
+def conditional_extreme(df: DataFrame, keys: Sequence[str], column: str, use_min: Column,
+                        name: str) -> DataFrame:
+    """Minimum or maximum per group, chosen per group by ``use_min`` (an
+    expression over the grouping keys)."""
+    return df.groupBy(*keys).agg(
+        F.when(use_min, F.min(column)).otherwise(F.max(column)).alias(name))
+
+
+def global_min_max(df: DataFrame, column: str, min_name: str = "min", max_name: str = "max") -> DataFrame:
+    """One row with the least and greatest value of the whole table."""
+    return df.agg(F.min(column).alias(min_name), F.max(column).alias(max_name))
