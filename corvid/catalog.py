@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corvid.plans import movies
+from corvid.plans import movies, people, purchases, ratings, weather
 from corvid.sources.tables import load_table
 
 
@@ -78,3 +78,169 @@ def approx_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile rating per movie."""
     return movies.approx_rating_quantiles(_t(spark, tables_dir, "movie_ratings"))
+
+
+# --- people ---------------------------------------------------------------------
+
+def avg_friends_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded mean friend count per age."""
+    return people.avg_friends_by_age(_t(spark, tables_dir, "friend_profiles"))
+
+
+def avg_friends_by_age_rounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean friend count per age to two decimals, by age."""
+    return people.avg_friends_by_age_rounded(_t(spark, tables_dir, "friend_profiles"))
+
+
+def teen_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People aged 13 to 19, youngest first."""
+    return people.people_in_age_range(spark, _t(spark, tables_dir, "friend_profiles"), 13, 19)
+
+
+def people_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, checked people, one row per id."""
+    return people.people_ingest_validate(_t(spark, tables_dir, "friend_profiles"))
+
+
+def friends_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend counts per ten-year age band over checked people."""
+    return people.friends_by_age_band(people_ingest_validate(spark, tables_dir))
+
+
+def friends_age_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares line of friends against age over checked people."""
+    return people.friends_age_regression(people_ingest_validate(spark, tables_dir))
+
+
+# --- purchases ------------------------------------------------------------------
+
+def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total spend per customer, largest first."""
+    return purchases.customer_spend(_t(spark, tables_dir, "purchase_records"))
+
+
+def purchases_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, checked purchases in cents, repeats removed."""
+    return purchases.purchases_ingest_validate(_t(spark, tables_dir, "purchase_records"))
+
+
+def customer_spend_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers ranked by exact spend with their share of all spend."""
+    return purchases.customer_spend_ranked(purchases_ingest_validate(spark, tables_dir))
+
+
+# --- weather --------------------------------------------------------------------
+
+def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest and lowest temperature per station with their measures."""
+    return weather.station_extremes(_t(spark, tables_dir, "station_readings"))
+
+
+def station_measure_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station."""
+    return weather.station_measure_extremes(_t(spark, tables_dir, "station_readings"))
+
+
+def station_min_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN per station in raw tenths."""
+    return weather.station_min_temp(_t(spark, tables_dir, "station_readings"))
+
+
+def station_min_max_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest TMAX and lowest TMIN per station side by side."""
+    return weather.station_min_max_outer(_t(spark, tables_dir, "station_readings"))
+
+
+def station_value_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted Celsius readings per station and temperature measure."""
+    return weather.station_value_lists(_t(spark, tables_dir, "station_readings"))
+
+
+def weather_global_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest temperature over all stations."""
+    return weather.weather_global_extremes(_t(spark, tables_dir, "station_readings"))
+
+
+def any_field_temperature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with 'TMIN' or 'TMAX' in any text field."""
+    return weather.any_field_temperature_rows(_t(spark, tables_dir, "station_readings"))
+
+
+def weather_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checked daily observations, repeats removed."""
+    return weather.weather_ingest_validate(_t(spark, tables_dir, "station_readings"))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date span and rows per measure of each station's checked observations."""
+    return weather.station_coverage(weather_ingest_validate(spark, tables_dir))
+
+
+def station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature range per station."""
+    return weather.station_daily_range(weather_ingest_validate(spark, tables_dir))
+
+
+def station_monthly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest TMIN and highest TMAX per station and month."""
+    return weather.station_monthly_extremes(weather_ingest_validate(spark, tables_dir))
+
+
+# --- movie ratings, checked ------------------------------------------------------
+
+def ratings_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, repeat-free valid ratings."""
+    return ratings.ratings_ingest_validate(_t(spark, tables_dir, "movie_ratings"))
+
+
+def ratings_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rating rows per first failed check."""
+    return ratings.ratings_rejection_summary(_t(spark, tables_dir, "movie_ratings"))
+
+
+def ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rating of every (user, movie)."""
+    return ratings.latest_ratings(ratings_ingest_validate(spark, tables_dir))
+
+
+def movie_titles_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One title row per movie id."""
+    return ratings.movie_titles_clean(_t(spark, tables_dir, "movie_titles"))
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, movies, mean and time span per user."""
+    return ratings.user_activity_summary(ratings_ingest_validate(spark, tables_dir))
+
+
+def monthly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, users, movies and mean per calendar month."""
+    return ratings.monthly_rating_counts(ratings_ingest_validate(spark, tables_dir))
+
+
+def movie_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings per half-star value per movie."""
+    return ratings.movie_rating_distribution(ratings_ingest_validate(spark, tables_dir))
+
+
+def top_movies_min_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-rated movies with at least 100 valid ratings."""
+    return ratings.top_movies_min_votes(ratings_ingest_validate(spark, tables_dir),
+                                        movie_titles_clean(spark, tables_dir), 100)
+
+
+def movie_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped per-movie rating bias over current ratings."""
+    return ratings.movie_bias_baseline(ratings_latest_per_user_movie(spark, tables_dir), 25.0)
+
+
+def ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rated movies, ratings and mean per release year."""
+    return ratings.ratings_by_release_year(ratings_ingest_validate(spark, tables_dir),
+                                           movie_titles_clean(spark, tables_dir))
+
+
+def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-movie summary that merging every batch of checked ratings
+    leaves; equal to one batch over the whole input."""
+    return ratings.movie_stats_summary(ratings_ingest_validate(spark, tables_dir))
