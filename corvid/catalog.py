@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corvid.plans import movies, people, purchases, ratings, weather
+from corvid.operators import graph as graph_ops
+from corvid.plans import graph, movies, people, purchases, ratings, text, weather
 from corvid.sources.tables import load_table
 
 
@@ -244,3 +245,109 @@ def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""
     return ratings.movie_stats_summary(ratings_ingest_validate(spark, tables_dir))
+
+
+# --- co-appearance graph ----------------------------------------------------------
+
+def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Degree of every head node, counted as neighbour tokens."""
+    return graph_ops.line_degrees(_t(spark, tables_dir, "graph_lines"))
+
+
+def node_degrees_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node degrees with stray spaces ignored."""
+    return graph_ops.line_degrees_trimmed(_t(spark, tables_dir, "graph_lines"))
+
+
+def graph_names_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name per node id."""
+    return graph.clean_names(_t(spark, tables_dir, "graph_names"))
+
+
+def most_connected_node(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The node of highest degree with its name."""
+    return graph.most_connected_node(node_degrees(spark, tables_dir),
+                                     _t(spark, tables_dir, "graph_names"))
+
+
+def most_connected_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The announcement line of the most connected node."""
+    return graph.most_connected_message(most_connected_node(spark, tables_dir))
+
+
+def least_connected_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nodes tied at the lowest degree, with their names."""
+    return graph.least_connected_nodes(node_degrees(spark, tables_dir),
+                                       _t(spark, tables_dir, "graph_names"))
+
+
+def min_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest degree and how many nodes have it."""
+    return graph.min_degree_summary(node_degrees(spark, tables_dir))
+
+
+def graph_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed edges with multiplicities."""
+    return graph_ops.edge_list(_t(spark, tables_dir, "graph_lines"))
+
+
+def undirected_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct co-appearing nodes per node."""
+    return graph_ops.undirected_degree(graph_ops.undirected_links(graph_edge_list(spark, tables_dir)))
+
+
+def degrees_of_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hops from node '1' to every node it reaches."""
+    return graph.hops_from_start(spark, _t(spark, tables_dir, "graph_lines"), "1")
+
+
+def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component label and size of every node."""
+    return graph.components(_t(spark, tables_dir, "graph_lines"))
+
+
+def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every node."""
+    return graph.ranks(_t(spark, tables_dir, "graph_lines"))
+
+
+# --- book text --------------------------------------------------------------------
+
+def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ASCII word frequencies without stop words, most frequent first."""
+    return text.word_count(_t(spark, tables_dir, "book_lines"))
+
+
+def word_count_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unicode token frequencies, rarest first, with ASCII labels."""
+    return text.word_count_unicode(_t(spark, tables_dir, "book_lines"))
+
+
+def token_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of Unicode tokens, empty ones included."""
+    return text.token_total(_t(spark, tables_dir, "book_lines"))
+
+
+def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent word-pair frequencies within lines."""
+    return text.bigram_count(_t(spark, tables_dir, "book_lines"))
+
+
+def hapax_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words occurring exactly once."""
+    return text.hapax_words(_t(spark, tables_dir, "book_lines"))
+
+
+def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences and distinct words per word length."""
+    return text.word_length_histogram(_t(spark, tables_dir, "book_lines"))
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred most frequent words with approximate counts."""
+    return text.approx_top_words(_t(spark, tables_dir, "book_lines"), 100, 0.001)
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct Unicode words."""
+    return text.approx_distinct_words(_t(spark, tables_dir, "book_lines"))
