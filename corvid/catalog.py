@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import graph as graph_ops
 from corvid.plans import graph, movies, people, purchases, ratings, text, weather
+from corvid.session import scratch_path
 from corvid.sources.tables import load_table
+from corvid.streaming import analyses as streams
+from corvid.streaming.runner import read_result, run_appending, run_upserting, table_stream
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -351,3 +354,71 @@ def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct Unicode words."""
     return text.approx_distinct_words(_t(spark, tables_dir, "book_lines"))
+
+
+# --- streams ------------------------------------------------------------------------
+# Each stream reads its table as arriving files, runs until all available input
+# is consumed, and returns the result table it maintains.  Work folders are new
+# per run, under the session's checkpoint folder.
+
+def _upserted(spark: SparkSession, name: str, aggregate: DataFrame, keys: list[str]) -> DataFrame:
+    work = scratch_path(spark, name)
+    run_upserting(aggregate, keys, f"{work}/table", f"{work}/checkpoint")
+    return read_result(spark, f"{work}/table", aggregate.schema)
+
+
+def stream_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running rows per rating value over the ratings stream."""
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    return _upserted(spark, "stream_rating_histogram", streams.rating_histogram(src), ["rating"])
+
+
+def stream_movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running rows and mean rating per movie over the ratings stream."""
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    return _upserted(spark, "stream_movie_stats", streams.movie_stats(src), ["movie_id"])
+
+
+def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running ASCII word frequencies over the book-lines stream."""
+    src = table_stream(spark, tables_dir, "book_lines")
+    return _upserted(spark, "stream_word_count", streams.word_count(src), ["word"])
+
+
+def stream_station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running lowest TMIN and highest TMAX per station."""
+    src = table_stream(spark, tables_dir, "station_readings")
+    return _upserted(spark, "stream_station_extremes", streams.station_measure_extremes(src),
+                     ["station_id", "measure"])
+
+
+def stream_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total spend per customer."""
+    src = table_stream(spark, tables_dir, "purchase_records")
+    return _upserted(spark, "stream_customer_spend", streams.customer_spend(src), ["customer_id"])
+
+
+def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings per event-time hour, late rows included."""
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    return _upserted(spark, "stream_hourly_rating_counts", streams.hourly_rating_counts(src),
+                     ["window_start"])
+
+
+def stream_ratings_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw rating row once, in order of first arrival."""
+    work = scratch_path(spark, "stream_ratings_dedupe")
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    run_appending(streams.first_arrivals(src), f"{work}/out", f"{work}/checkpoint")
+    return spark.read.schema(src.schema).parquet(f"{work}/out")
+
+
+def stream_ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed valid ratings appended as they arrive (rejected rows go to a
+    quarantine folder beside them)."""
+    work = scratch_path(spark, "stream_ratings_ingest")
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    typed = streams.typed_ratings(src)
+    run_appending(typed, f"{work}/typed", f"{work}/checkpoint-typed")
+    run_appending(streams.rejected_ratings(src), f"{work}/quarantine", f"{work}/checkpoint-quarantine")
+    return spark.read.schema(typed.schema).parquet(f"{work}/typed")
