@@ -13,13 +13,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.session import checkpoint_dir
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back: cuts lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from corvid.session import scratch_path
+
+
+class _Rounds:
+    """Writes each round's state as Parquet under the checkpoint folder and
+    reads it back, which cuts the lineage (the plan never grows with the
+    rounds, and a lost executor recomputes at most one round).  Folders of
+    rounds no longer needed are removed; all of them were made by this run."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = scratch_path(spark, name)
+        self.count = 0
+        self.live: list[str] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/round-{self.count:06d}"
+        df.write.mode("errorifexists").parquet(path)
+        self.live.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep: DataFrame | None = None, *kept: DataFrame) -> None:
+        """Delete every round folder that none of ``kept`` reads."""
+        needed = set()
+        for df in (keep, *kept):
+            if df is not None:
+                needed.update(df.inputFiles())
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in list(self.live):
+            # The run folder name is unique, so its last two path parts
+            # identify the round whatever URI form the files are listed in.
+            marker = "/".join(path.rstrip("/").split("/")[-2:]) + "/"
+            if any(marker in f for f in needed):
+                continue
+            hp = jvm.org.apache.hadoop.fs.Path(path)
+            hp.getFileSystem(conf).delete(hp, True)
+            self.live.remove(path)
 
 
 def line_degrees(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -52,10 +84,11 @@ def line_degrees_trimmed(lines: DataFrame, value: str = "value") -> DataFrame:
 def edge_list(lines: DataFrame, value: str = "value") -> DataFrame:
     """Directed edges (src, dst) with their number of occurrences ``n``; self
     loops kept; a head with no neighbour gives no edge."""
-    t = _trimmed(lines, value)
-    fields = F.split(F.col("_t"), " +", -1)
-    return (t.select(fields[0].alias("src"),
-                     F.explode(F.slice(fields, 2, F.size(fields) - 1)).alias("dst"))
+    # Split once per line into a column: an expression inside the generator's
+    # output would be re-evaluated for every neighbour of a long hub line.
+    fields = _trimmed(lines, value).select(F.split(F.col("_t"), " +", -1).alias("_f"))
+    return (fields.select(F.col("_f")[0].alias("src"), F.posexplode("_f").alias("_pos", "dst"))
+            .where(F.col("_pos") > 0)
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -84,23 +117,34 @@ def undirected_degree(links: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def _adjacency(links: DataFrame) -> DataFrame:
+    """Both directions of every link, hash-partitioned by source and cached,
+    so each round shuffles only the (smaller) changing side of its join."""
+    n_parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return both_directions(links).repartition(n_parts, "src").persist()
+
+
 def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
     """Breadth-first search over undirected ``links`` from ``start``: the least
     number of links to every reachable node (``start`` itself at 0).
 
     Each round joins only the newest frontier to the adjacency and removes
     nodes already reached."""
-    adjacency = _materialize(both_directions(links))
-    visited = _materialize(spark.createDataFrame([(start, 0)], "id string, hops int"))
+    rounds = _Rounds(spark, "hops")
+    adjacency = _adjacency(links)
+    visited = rounds.save(spark.createDataFrame([(start, 0)], "id string, hops int"))
     frontier = visited.select("id")
     for hop in range(1, max_rounds + 1):
         reached = (frontier.join(adjacency, frontier["id"] == adjacency["src"])
                    .select(F.col("dst").alias("id")).distinct()
                    .join(visited, "id", "left_anti"))
-        frontier = _materialize(reached)
+        frontier = rounds.save(reached)
         if frontier.isEmpty():
             break
-        visited = _materialize(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
+        visited = rounds.save(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
+        rounds.release(visited, frontier)
+    adjacency.unpersist()
+    rounds.release(visited)
     return visited
 
 
@@ -111,21 +155,26 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     Minimum-label propagation: a node takes the least label among its
     neighbours; only nodes whose label fell in a round send labels in the
     next one, so later rounds touch only the still-changing part."""
-    adjacency = _materialize(both_directions(links))
-    labels = _materialize(nodes.select("id", F.col("id").alias("label")))
+    spark = nodes.sparkSession
+    rounds = _Rounds(spark, "components")
+    adjacency = _adjacency(links)
+    labels = rounds.save(nodes.select("id", F.col("id").alias("label")))
     changed = labels
     for _ in range(max_rounds):
         offers = (changed.join(adjacency, changed["id"] == adjacency["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        improved = _materialize(
+        improved = rounds.save(
             offers.join(labels, "id").where(F.col("offer") < F.col("label"))
             .select("id", F.col("offer").alias("label")))
         if improved.isEmpty():
             break
-        labels = _materialize(
+        labels = rounds.save(
             labels.join(improved.withColumnRenamed("label", "_new"), "id", "left")
             .select("id", F.coalesce("_new", "label").alias("label")))
         changed = improved
+        rounds.release(labels, changed)
+    adjacency.unpersist()
+    rounds.release(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("component"), "component_size"))
@@ -137,33 +186,38 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spreading their rank evenly; iterates until no rank changes by more than
     ``tol`` relative.
 
-    Edges carry 1 / out-degree of their source and are partitioned by source
-    once; each round joins them to the ranks, sums contributions per target
-    and adds the teleport and dangling shares."""
+    Edges carry 1 / out-degree of their source and stay cached, partitioned
+    by source; each round shuffles only the ranks to them, sums contributions
+    per target, and one small aggregate gives both the convergence test and
+    the dangling mass for the next round."""
     spark = nodes.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rounds = _Rounds(spark, "pagerank")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = _materialize(links.join(out, "src")
-                            .select("src", "dst", (1.0 / F.col("_out")).alias("w"))
-                            .repartition(n_parts, "src"))
-    node_ids = _materialize(
-        nodes.select("id").join(out.select(F.col("src").alias("id"), F.lit(True).alias("_has_out")),
-                                "id", "left")
-        .select("id", F.col("_has_out").isNull().alias("dangling")))
-    n = node_ids.count()
-    ranks = _materialize(node_ids.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
+    weighted = (links.join(out, "src").select("src", "dst", (1.0 / F.col("_out")).alias("w"))
+                .repartition(n_parts, "src").persist())
+    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
+    node_ids = rounds.save(nodes.select("id").distinct().join(has_out, "id", "left")
+                           .select("id", F.col("_has_out").isNull().alias("dangling")))
+    n, n_dangling = node_ids.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    ranks = rounds.save(node_ids.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
+    dangling_mass = n_dangling / n
     for _ in range(max_rounds):
-        dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
-        new = (ranks.join(contrib, "id", "left")
-               .select("id", "dangling", "rank",
-                       ((1.0 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + dangling_mass / n))
-                       .alias("_new")))
-        new = _materialize(new)
-        change = new.agg(F.max(F.abs(F.col("_new") - F.col("rank")) / F.col("_new"))).first()[0]
-        ranks = new.select("id", "dangling", F.col("_new").alias("rank"))
+                   .groupBy(F.col("dst").alias("id"))
+                   .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
+        teleport = (1.0 - damping) / n + damping * dangling_mass / n
+        new = rounds.save(
+            ranks.join(contrib, "id", "left")
+            .select("id", "dangling", F.col("rank").alias("_old"),
+                    (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
+        change, dangling_mass = new.agg(
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+        ranks = new.drop("_old")
+        rounds.release(ranks)
         if change is None or change < tol:
             break
+    weighted.unpersist()
     return ranks.select("id", "rank")

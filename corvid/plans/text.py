@@ -93,11 +93,12 @@ FROM word_counts GROUP BY 1
 """
 
 
-def approx_distinct_words(lines: DataFrame, value: str = "value", rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct Unicode tokens (empty
-    token included); ``rsd`` is the relative standard deviation."""
+def approx_distinct_words(lines: DataFrame, value: str = "value", lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the number of distinct Unicode tokens (empty
+    token included): one bounded sketch per task, merged; relative standard
+    error about 1.04 / sqrt(2^lg_k), 0.41% for the default."""
     return unicode_tokens(lines, value).agg(
-        F.approx_count_distinct("word", rsd).alias("approx_words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("approx_words"))
 
 
 def frequent_items(items: DataFrame, column: str, capacity: int) -> DataFrame:

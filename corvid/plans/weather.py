@@ -155,11 +155,15 @@ WHERE station_id IN ('TMIN', 'TMAX') OR measure IN ('TMIN', 'TMAX') OR m_flag IN
 
 
 def observation_date(obs_date):
-    """An integer yyyymmdd as a date when it names a real calendar day."""
-    text = F.format_string("%08d", obs_date)
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    ok = obs_date.between(10000101, 99991231) & (F.date_format(parsed, "yyyyMMdd") == text)
-    return F.when(ok, parsed)
+    """An integer yyyymmdd as a date when it names a real calendar day, else
+    null; plain integer arithmetic, no text parsing."""
+    year = F.floor(obs_date / 10000).cast("int")
+    month = (F.floor(obs_date / 100) % 100).cast("int")
+    day = (obs_date % 100).cast("int")
+    month_ok = obs_date.between(10000101, 99991231) & month.between(1, 12)
+    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    ok = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.make_date(year, month, day))
 
 
 def validate_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -73,3 +73,53 @@ def rejected_ratings(ratings: DataFrame) -> DataFrame:
     """Rows failing validation, unchanged, with the first failed check."""
     return (ratings.withColumn("reason", rejection_reason(ratings))
             .where(F.col("reason").isNotNull()))
+
+
+# Once all input has been read, each stream's result equals a batch answer,
+# stated here over the raw tables.
+STREAM_RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS count FROM movie_ratings GROUP BY rating"
+
+STREAM_MOVIE_STATS_SQL = """
+SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating
+FROM movie_ratings GROUP BY movie_id
+"""
+
+STREAM_WORD_COUNT_SQL = r"""
+WITH t AS (SELECT lower(unnest(regexp_split_to_array(value, '[^A-Za-z0-9_]+'))) AS word FROM book_lines)
+SELECT word, count(*) AS count FROM t
+WHERE word <> '' AND word NOT IN ('a', 'an', 'the', 'it', 'in', 'of', 'i', 'by')
+GROUP BY word
+"""
+
+STREAM_STATION_EXTREMES_SQL = """
+SELECT station_id, measure,
+       CASE WHEN measure = 'TMIN' THEN min(CAST(value AS DOUBLE) / 10)
+            ELSE max(CAST(value AS DOUBLE) / 10) END AS value_c
+FROM station_readings WHERE measure IN ('TMIN', 'TMAX') GROUP BY station_id, measure
+"""
+
+STREAM_CUSTOMER_SPEND_SQL = """
+SELECT customer_id, CAST(sum(CAST(amount AS DECIMAL(38, 10))) AS DOUBLE) AS total_sale
+FROM purchase_records GROUP BY customer_id
+"""
+
+STREAM_HOURLY_RATING_COUNTS_SQL = """
+SELECT date_trunc('hour', make_timestamp(CAST(rated_at AS BIGINT) * 1000000)) AS window_start,
+       count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM movie_ratings
+WHERE regexp_full_match(trim(user_id), '[0-9]{1,18}') AND regexp_full_match(movie_id, '[0-9]{1,18}')
+  AND rating BETWEEN 0.5 AND 5.0 AND CAST(rating AS DOUBLE) * 2 = floor(CAST(rating AS DOUBLE) * 2)
+  AND regexp_full_match(rated_at, '[0-9]{1,10}')
+GROUP BY 1
+"""
+
+STREAM_RATINGS_DEDUPE_SQL = "SELECT DISTINCT user_id, movie_id, rating, rated_at FROM movie_ratings"
+
+STREAM_RATINGS_INGEST_SQL = """
+SELECT DISTINCT CAST(trim(user_id) AS BIGINT) AS user_id, CAST(movie_id AS BIGINT) AS movie_id,
+       rating, make_timestamp(CAST(rated_at AS BIGINT) * 1000000) AS rated_at
+FROM movie_ratings
+WHERE regexp_full_match(trim(user_id), '[0-9]{1,18}') AND regexp_full_match(movie_id, '[0-9]{1,18}')
+  AND rating BETWEEN 0.5 AND 5.0 AND CAST(rating AS DOUBLE) * 2 = floor(CAST(rating AS DOUBLE) * 2)
+  AND regexp_full_match(rated_at, '[0-9]{1,10}')
+"""
