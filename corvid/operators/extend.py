@@ -1,0 +1,102 @@
+"""Extension points for a caller's own Python.
+
+These run Python on the executors, outside whole-stage code generation, so
+they are the slow path; every analysis in this package is built without
+them.  Each function ships only the caller's function and the small values
+it closes over; rows move in Arrow batches."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Largest side data, in pickled bytes, that ``scalar_udf`` ships to every task.
+SIDE_DATA_MAX_BYTES = 64 * 1024 * 1024
+
+
+def scalar_udf(spark: SparkSession, fn: Callable, returns: str = "string", side_data=None,
+               max_side_bytes: int = SIDE_DATA_MAX_BYTES):
+    """A Python scalar function as an Arrow-batched UDF.
+
+    With ``side_data`` (for example a lookup dict) the data is broadcast once
+    to every executor after a check of its size, and ``fn`` is called as
+    ``fn(*args, side_data)``."""
+    if side_data is None:
+        return F.udf(fn, returns, useArrow=True)
+    size = len(pickle.dumps(side_data))
+    if size > max_side_bytes:
+        raise ValueError(f"side data is {size} bytes, more than {max_side_bytes}; "
+                         "join a DataFrame instead")
+    shared = spark.sparkContext.broadcast(side_data)
+
+    def call(*args):
+        return fn(*args, shared.value)
+    return F.udf(call, returns, useArrow=True)
+
+
+def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
+    """Apply a one-to-one record function (dict in, dict out) to every row."""
+    out_schema = schema
+
+    def run(batches):
+        import pandas
+        for batch in batches:
+            rows = [fn(r) for r in batch.to_dict("records")]
+            yield pandas.DataFrame.from_records(rows)
+    return df.mapInPandas(run, out_schema)
+
+
+def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
+                  schema: StructType | str) -> DataFrame:
+    """Apply a one-to-many record function (dict in, dicts out) to every row."""
+    def run(batches):
+        import pandas
+        for batch in batches:
+            rows = [out for r in batch.to_dict("records") for out in fn(r)]
+            if rows:
+                yield pandas.DataFrame.from_records(rows)
+    return df.mapInPandas(run, schema)
+
+
+def fold_by_key(df: DataFrame, keys: Sequence[str], zero: tuple,
+                step: Callable[[tuple, dict], tuple], merge: Callable[[tuple, tuple], tuple],
+                acc_schema: str) -> DataFrame:
+    """A caller's mergeable aggregate per key.
+
+    ``step(acc, row)`` folds one row into an accumulator starting at ``zero``
+    and ``merge(a, b)`` combines two accumulators.  Every task folds its own
+    rows first, so at most one partial per key and task is shuffled; the
+    partials of a key are then merged in one group.  The result has the key
+    columns and the accumulator fields named in ``acc_schema`` (a DDL list
+    such as ``"total double, n long"``)."""
+    keys = list(keys)
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    out_schema = f"{key_ddl}, {acc_schema}"
+    acc_names = [part.strip().split()[0].strip("`") for part in acc_schema.split(",")]
+
+    def partials(batches):
+        import pandas
+        accs = {}
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                k = tuple(row[c] for c in keys)
+                accs[k] = step(accs.get(k, zero), row)
+        if accs:
+            yield pandas.DataFrame([list(k) + list(a) for k, a in accs.items()],
+                                   columns=keys + acc_names)
+
+    def combine(group):
+        import pandas
+        acc = None
+        for row in group[acc_names].itertuples(index=False, name=None):
+            acc = tuple(row) if acc is None else merge(acc, tuple(row))
+        key_values = [group[c].iloc[0] for c in keys]
+        return pandas.DataFrame([key_values + list(acc)], columns=keys + acc_names)
+
+    return (df.mapInPandas(partials, out_schema)
+            .groupBy(*keys).applyInPandas(combine, out_schema))

@@ -62,20 +62,20 @@ def parse_fields(lines: DataFrame, spec: Sequence[tuple[str, str]] | Iterable[tu
     """Turn text lines into typed columns by field position.
 
     ``spec`` lists ``(name, spark_type)`` for the leading fields; trailing
-    fields are ignored and no quoting is interpreted.  With ``strict=True`` a
-    short line or a field that does not convert raises an error when read;
-    otherwise such values become null.
+    fields are ignored, an empty field is null and no quoting is
+    interpreted.  With ``strict=True`` a short line or a field that does not
+    convert raises an error when read; otherwise such values become null.
     """
-    fields = split_literal(F.col(value_col), sep)
+    split = lines.select(split_literal(F.col(value_col), sep).alias("_fields"))
+    fields = F.col("_fields")
     columns = []
     for i, (name, dtype) in enumerate(spec):
-        if strict:
-            raw = F.element_at(fields, i + 1)
-            columns.append(raw.cast(dtype).alias(name))
-        else:
-            raw = F.get(fields, i)
-            columns.append(raw.try_cast(dtype).alias(name))
-    return lines.select(*columns)
+        raw = F.element_at(fields, i + 1) if strict else F.get(fields, i)
+        # An empty field is a missing value, as the CSV reader treats it.
+        present = F.when(raw != "", raw)
+        typed = present.cast(dtype) if strict else present.try_cast(dtype)
+        columns.append(typed.alias(name))
+    return split.select(*columns)
 
 
 def rows_to_frame(spark: SparkSession, rows, schema: StructType | str | None = None) -> DataFrame:

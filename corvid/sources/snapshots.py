@@ -53,9 +53,11 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return versions[-1] if versions else None
 
 
-def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """The newest complete snapshot, or ``None`` when there is none yet."""
-    version = latest_version(spark, root)
+def read_snapshot(spark: SparkSession, root: str, schema=None,
+                  before: int | None = None) -> DataFrame | None:
+    """The newest complete snapshot (older than ``before`` when given), or
+    ``None`` when there is none."""
+    version = latest_version(spark, root, before=before)
     if version is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
