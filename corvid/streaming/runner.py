@@ -11,10 +11,14 @@ from corvid.sources.snapshots import merge_snapshot, read_snapshot
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, *,
-                   glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only names matching ``glob``)
-    in order of arrival, ``files_per_batch`` files per micro-batch."""
+                   glob: str | None = None, files_per_batch: int | None = None,
+                   recursive: bool = False) -> DataFrame:
+    """Stream the Parquet files of ``folder`` (only names matching ``glob``;
+    with ``recursive`` also those in sub-folders) in order of arrival,
+    ``files_per_batch`` files per micro-batch."""
     reader = spark.readStream.schema(schema)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
