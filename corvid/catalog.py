@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import graph as graph_ops
-from corvid.plans import graph, movies, people, purchases, ratings, text, weather
+from corvid.plans import graph, movies, people, purchases, ratings, recommend, text, weather
 from corvid.session import scratch_path
 from corvid.sources.tables import load_table
 from corvid.streaming import analyses as streams
@@ -244,6 +244,11 @@ def ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            movie_titles_clean(spark, tables_dir))
 
 
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten unrated movies per user from a low-rank model of current ratings."""
+    return recommend.movie_recommendations(ratings_latest_per_user_movie(spark, tables_dir), 10)
+
+
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""
