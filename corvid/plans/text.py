@@ -60,11 +60,14 @@ def token_total(lines: DataFrame, value: str = "value") -> DataFrame:
 
 def bigram_count(lines: DataFrame, value: str = "value") -> DataFrame:
     """Frequencies of adjacent non-empty Unicode tokens within a line."""
-    tokens = F.filter(tokenize_unicode(F.col(value)), lambda t: t != "")
-    n = F.greatest(F.size(tokens) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(tokens, 1, n), F.slice(tokens, 2, n),
+    # Tokens become a column first, so the split runs once per line rather
+    # than once per use inside the pair expression.
+    tokens = lines.select(F.filter(tokenize_unicode(F.col(value)), lambda t: t != "").alias("_t"))
+    t = F.col("_t")
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n),
                        lambda a, b: F.struct(a.alias("first"), b.alias("second")))
-    return (lines.select(F.explode(pairs).alias("p"))
+    return (tokens.select(F.explode(pairs).alias("p"))
             .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
             .agg(F.count(F.lit(1)).alias("count")))
 
