@@ -249,12 +249,23 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.movie_recommendations(ratings_latest_per_user_movie(spark, tables_dir), 10)
 
 
+def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titled movies, valid ratings and mean rating per genre."""
+    return ratings.genre_rating_summary(ratings_ingest_validate(spark, tables_dir),
+                                        movie_titles_clean(spark, tables_dir))
+
+
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""
     return ratings.movie_stats_summary(ratings_ingest_validate(spark, tables_dir))
 
 
+def station_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly precipitation total and wet days per station."""
+    return weather.station_precipitation_totals(weather_ingest_validate(spark, tables_dir))
+
+
 # --- co-appearance graph ----------------------------------------------------------
 
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

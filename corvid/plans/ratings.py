@@ -270,3 +270,31 @@ SELECT movie_id, count(*) AS ratings_count, count(DISTINCT user_id) AS distinct_
        avg(rating) AS avg_rating, max(rated_at) AS last_rated_at
 FROM valid_ratings GROUP BY movie_id
 """
+
+
+def genre_rating_summary(valid: DataFrame, titles_clean: DataFrame) -> DataFrame:
+    """Per genre of the movie list: titled movies with valid ratings, their
+    valid ratings and mean rating.  A movie counts once in each of its genres
+    (names split at '|', empty names skipped); movies without genres are left
+    out.  Ratings are reduced per movie before the genre join."""
+    per_movie = valid.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("rating").cast("double")).alias("_sum"))
+    genres = (titles_clean.select("movie_id", F.explode(F.split("genres", "\\|", -1)).alias("genre"))
+              .where(F.col("genre") != "").distinct())
+    return (per_movie.join(genres, "movie_id").groupBy("genre")
+            .agg(F.count(F.lit(1)).alias("n_movies"), F.sum("_n").alias("n_ratings"),
+                 (F.sum("_sum") / F.sum("_n")).alias("avg_rating")))
+
+
+GENRE_RATING_SUMMARY_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+t AS (SELECT movie_id, max(title) AS title FROM movie_titles GROUP BY movie_id),
+best AS (SELECT t.movie_id,
+                (SELECT max(m.genres) FROM movie_titles m
+                 WHERE m.movie_id = t.movie_id AND (m.title = t.title OR t.title IS NULL)) AS genres
+         FROM t),
+g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM best)
+SELECT genre, count(DISTINCT v.movie_id) AS n_movies, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM valid_ratings v JOIN g ON v.movie_id = g.movie_id
+WHERE genre <> '' GROUP BY genre
+"""

@@ -274,3 +274,24 @@ SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS month,
        count(DISTINCT obs_date) AS n_days
 FROM valid_weather WHERE measure IN ('TMIN', 'TMAX') GROUP BY 1, 2
 """
+
+
+def station_precipitation_totals(valid: DataFrame) -> DataFrame:
+    """Per station and month with checked PRCP readings: total precipitation
+    in millimetres (readings are tenths of a millimetre), days with a
+    reading and days with a reading above zero."""
+    v = F.col("value").cast("double")
+    return (valid.where(F.col("measure") == "PRCP")
+            .groupBy("station_id", F.trunc("obs_date", "month").alias("month"))
+            .agg((F.sum(v) / 10).alias("total_mm"),
+                 F.count_distinct("obs_date").alias("n_days"),
+                 F.count_distinct(F.when(v > 0, F.col("obs_date"))).alias("n_wet_days")))
+
+
+STATION_PRECIPITATION_TOTALS_SQL = f"""
+WITH {VALID_WEATHER_CTE}
+SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS month,
+       sum(CAST(value AS DOUBLE)) / 10 AS total_mm, count(DISTINCT obs_date) AS n_days,
+       count(DISTINCT CASE WHEN value > 0 THEN obs_date END) AS n_wet_days
+FROM valid_weather WHERE measure = 'PRCP' GROUP BY 1, 2
+"""
