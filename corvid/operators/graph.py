@@ -117,11 +117,14 @@ def undirected_degree(links: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def _adjacency(links: DataFrame) -> DataFrame:
-    """Both directions of every link, hash-partitioned by source and cached,
-    so each round shuffles only the (smaller) changing side of its join."""
-    n_parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return both_directions(links).repartition(n_parts, "src").persist()
+def _adjacency(rounds: "_Rounds", links: DataFrame) -> DataFrame:
+    """Both directions of every link, written once as Parquet.
+
+    It is deliberately not kept hash-partitioned by source: a hub holding a
+    large share of all links would then sit in one task every round.  Each
+    round's join shuffles instead, where adaptive execution splits a skewed
+    partition (or broadcasts the small side)."""
+    return rounds.save(both_directions(links))
 
 
 def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
@@ -131,7 +134,7 @@ def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int
     Each round joins only the newest frontier to the adjacency and removes
     nodes already reached."""
     rounds = _Rounds(spark, "hops")
-    adjacency = _adjacency(links)
+    adjacency = _adjacency(rounds, links)
     visited = rounds.save(spark.createDataFrame([(start, 0)], "id string, hops int"))
     frontier = visited.select("id")
     for hop in range(1, max_rounds + 1):
@@ -142,8 +145,7 @@ def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int
         if frontier.isEmpty():
             break
         visited = rounds.save(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
-        rounds.release(visited, frontier)
-    adjacency.unpersist()
+        rounds.release(visited, frontier, adjacency)
     rounds.release(visited)
     return visited
 
@@ -157,7 +159,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     next one, so later rounds touch only the still-changing part."""
     spark = nodes.sparkSession
     rounds = _Rounds(spark, "components")
-    adjacency = _adjacency(links)
+    adjacency = _adjacency(rounds, links)
     labels = rounds.save(nodes.select("id", F.col("id").alias("label")))
     changed = labels
     for _ in range(max_rounds):
@@ -172,8 +174,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
             labels.join(improved.withColumnRenamed("label", "_new"), "id", "left")
             .select("id", F.coalesce("_new", "label").alias("label")))
         changed = improved
-        rounds.release(labels, changed)
-    adjacency.unpersist()
+        rounds.release(labels, changed, adjacency)
     rounds.release(labels)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
@@ -186,17 +187,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     spreading their rank evenly; iterates until no rank changes by more than
     ``tol`` relative.
 
-    Edges carry 1 / out-degree of their source and stay cached, partitioned
-    by source; each round shuffles only the ranks to them, sums contributions
-    per target, and one small aggregate gives both the convergence test and
-    the dangling mass for the next round."""
+    Edges carry 1 / out-degree of their source and are written once; each
+    round joins them to the ranks (a shuffle in which adaptive execution
+    splits a hub's skewed partition), sums contributions per target with
+    map-side partial sums, and one small aggregate gives both the
+    convergence test and the dangling mass for the next round."""
     spark = nodes.sparkSession
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rounds = _Rounds(spark, "pagerank")
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     out = links.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = (links.join(out, "src").select("src", "dst", (1.0 / F.col("_out")).alias("w"))
-                .repartition(n_parts, "src").persist())
+    weighted = rounds.save(links.join(out, "src")
+                           .select("src", "dst", (1.0 / F.col("_out")).alias("w")))
     has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("_has_out"))
     node_ids = rounds.save(nodes.select("id").distinct().join(has_out, "id", "left")
                            .select("id", F.col("_has_out").isNull().alias("dangling")))
@@ -216,8 +217,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("_old")
-        rounds.release(ranks)
+        rounds.release(ranks, weighted)
         if change is None or change < tol:
             break
-    weighted.unpersist()
+    rounds.release(ranks)
     return ranks.select("id", "rank")
