@@ -127,6 +127,8 @@ def test_strict_lookup_fails_on_missing_title(spark):
     titles = spark.createDataFrame([(1, "One")], "movie_id long, title string")
     with pytest.raises(PySparkException, match="no title for movie_id 9"):
         movies.movie_ratings_titled(ratings, titles, strict=True).collect()
+    with pytest.raises(PySparkException, match="no title for movie_id 9"):
+        movies.movie_ratings_titled(ratings, titles, strict=True).count()
     ok = spark.createDataFrame([(1, None), (9, "Nine")], "movie_id long, title string")
     assert len(movies.movie_ratings_titled(ratings, ok, strict=True).collect()) == 2
 
