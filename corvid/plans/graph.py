@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from corvid.functions.formatting import format_line
 from corvid.operators import graph as g
 from corvid.operators.joins import rows_at_minimum
+from corvid.sources.staging import stage
 
 
 def clean_names(names: DataFrame) -> DataFrame:
@@ -22,12 +23,14 @@ GRAPH_NAMES_CLEAN_SQL = "SELECT id, min(name) AS name FROM graph_names GROUP BY
 def most_connected_node(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """The node of greatest degree (least id on ties) with its least name.
 
-    The top node is found by a per-task top-1; only that id is shipped to the
-    name lookup."""
-    top = degrees.orderBy(F.desc("connections"), F.asc("id")).limit(1)
-    name = (names.join(F.broadcast(top.select("id")), "id", "left_semi")
-            .groupBy("id").agg(F.min("name").alias("name")))
-    return top.join(name, "id", "left").select("id", "name", "connections")
+    The top node is found once by a per-task top-1 and fetched as one row;
+    its id then filters the names scan (pushed into the Parquet reader)."""
+    top = degrees.orderBy(F.desc("connections"), F.asc("id")).limit(1).first()
+    if top is None:
+        return degrees.select("id", F.lit(None).cast("string").alias("name"), "connections").limit(0)
+    name = names.where(F.col("id") == F.lit(top["id"])).agg(F.min("name").alias("name"))
+    return name.select(F.lit(top["id"]).alias("id"), "name",
+                       F.lit(top["connections"]).cast("bigint").alias("connections"))
 
 
 _DEGREES_CTE = """
@@ -66,7 +69,8 @@ FROM top
 def least_connected_nodes(degrees: DataFrame, names: DataFrame) -> DataFrame:
     """Every node at the least degree, one row per name row (null name when
     it has none), by name descending with nulls last."""
-    lowest = rows_at_minimum(degrees, "connections")
+    # Degrees are staged: the minimum and the rows at it both read them.
+    lowest = rows_at_minimum(stage(degrees, "degrees"), "connections")
     return (lowest.join(names, "id", "left")
             .select("id", "name", "connections")
             .orderBy(F.col("name").desc_nulls_last(), F.col("id")))

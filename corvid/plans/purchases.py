@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.numeric import exact_sum, is_digits, to_cents
 from corvid.operators.ordering import global_rank
+from corvid.sources.staging import stage
 
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
@@ -62,9 +63,13 @@ PURCHASES_INGEST_VALIDATE_SQL = f"WITH {VALID_PURCHASES_CTE} SELECT * FROM valid
 def customer_spend_ranked(valid: DataFrame) -> DataFrame:
     """Exact total per customer, its rank (ties share one) and its share of
     all spend, by rank then customer id."""
-    totals = valid.groupBy("customer_id").agg(F.sum("amount").alias("total_spend"))
-    grand = totals.select(F.sum("total_spend").cast("double")).scalar()
-    ranked = global_rank(totals, [("total_spend", False)], name="spend_rank", ties="rank")
+    # Totals are staged once: the grand total, the rank bounds and the
+    # ranking all read them.
+    totals = stage(valid.groupBy("customer_id").agg(F.sum("amount").alias("total_spend")),
+                   "customer-totals")
+    grand = F.lit(totals.select(F.sum("total_spend").cast("double")).first()[0]).cast("double")
+    ranked = global_rank(totals, [("total_spend", False)], name="spend_rank", ties="rank",
+                         stage_input=False)
     return (ranked.select("customer_id", "total_spend", "spend_rank",
                           (F.col("total_spend").cast("double") / grand).alias("share"))
             .orderBy("spend_rank", "customer_id"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corvid.functions.numeric import is_digits
 from corvid.functions.titles import release_year_int
 from corvid.operators.ordering import global_rank
+from corvid.sources.staging import stage
 
 # Half-star rating values, lowest first.
 HALF_STARS = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
@@ -210,11 +211,12 @@ def movie_bias_baseline(current: DataFrame, damping: float = 25.0) -> DataFrame:
     """Damped per-movie bias over current ratings: with ``mu`` the mean of all
     current ratings, bias = sum(rating - mu) / (n + damping).
 
-    One aggregate per movie; ``mu`` comes from the per-movie sums, so the
-    ratings are read once."""
-    per_movie = current.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("_sum"))
-    mu = per_movie.select(F.sum("_sum") / F.sum("n")).scalar()
+    One aggregate per movie, staged once; ``mu`` is computed from the staged
+    per-movie sums, so the ratings are read once."""
+    per_movie = stage(current.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("_sum")),
+        "movie-sums")
+    mu = F.lit(per_movie.select(F.sum("_sum") / F.sum("n")).first()[0]).cast("double")
     return per_movie.select(
         "movie_id", "n", mu.alias("mu"),
         ((F.col("_sum") - F.col("n") * mu) / (F.col("n") + F.lit(float(damping)))).alias("bias")
