@@ -68,11 +68,12 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], zero: tuple,
     """A caller's mergeable aggregate per key.
 
     ``step(acc, row)`` folds one row into an accumulator starting at ``zero``
-    and ``merge(a, b)`` combines two accumulators.  Every task folds its own
-    rows first, so at most one partial per key and task is shuffled; the
-    partials of a key are then merged in one group.  The result has the key
-    columns and the accumulator fields named in ``acc_schema`` (a DDL list
-    such as ``"total double, n long"``)."""
+    and ``merge(a, b)`` combines two accumulators.  Each task sorts its rows
+    by key and folds each run of equal keys as it streams past, so it holds
+    one accumulator at a time and ships one partial per key; the partials of
+    a key (at most one per task) are then merged in one group.  The result
+    has the key columns and the accumulator fields named in ``acc_schema``
+    (a DDL list such as ``"total double, n long"``)."""
     keys = list(keys)
     key_fields = [f for f in df.schema.fields if f.name in keys]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
@@ -81,14 +82,20 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], zero: tuple,
 
     def partials(batches):
         import pandas
-        accs = {}
+        current_key, acc, done = None, None, []
         for batch in batches:
             for row in batch.to_dict("records"):
                 k = tuple(row[c] for c in keys)
-                accs[k] = step(accs.get(k, zero), row)
-        if accs:
-            yield pandas.DataFrame([list(k) + list(a) for k, a in accs.items()],
-                                   columns=keys + acc_names)
+                if acc is not None and k != current_key:
+                    done.append(list(current_key) + list(acc))
+                    acc = None
+                current_key = k
+                acc = step(zero if acc is None else acc, row)
+            if done:
+                yield pandas.DataFrame(done, columns=keys + acc_names)
+                done = []
+        if acc is not None:
+            yield pandas.DataFrame([list(current_key) + list(acc)], columns=keys + acc_names)
 
     def combine(group):
         import pandas
@@ -98,5 +105,5 @@ def fold_by_key(df: DataFrame, keys: Sequence[str], zero: tuple,
         key_values = [group[c].iloc[0] for c in keys]
         return pandas.DataFrame([key_values + list(acc)], columns=keys + acc_names)
 
-    return (df.mapInPandas(partials, out_schema)
+    return (df.sortWithinPartitions(*keys).mapInPandas(partials, out_schema)
             .groupBy(*keys).applyInPandas(combine, out_schema))

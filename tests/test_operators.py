@@ -130,3 +130,16 @@ def test_sql_helpers(spark):
     with sql.cached(df) as kept:
         assert kept.is_cached
     assert not df.is_cached
+
+
+def test_fold_by_key_with_many_keys_and_a_hot_one(spark):
+    rows = [("hot" if i % 3 == 0 else f"k{i % 300}", float(i % 7)) for i in range(6000)]
+    rows += [(None, 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
+    folded = extend.fold_by_key(df, ["k"], (0.0, 0, float("inf")),
+                                lambda a, r: (a[0] + r["v"], a[1] + 1, min(a[2], r["v"])),
+                                lambda a, b: (a[0] + b[0], a[1] + b[1], min(a[2], b[2])),
+                                "total double, n long, low double")
+    built_in = df.groupBy("k").agg(F.sum("v").alias("total"), F.count("v").alias("n"),
+                                   F.min("v").alias("low"))
+    assert bag(folded) == bag(built_in)
