@@ -10,6 +10,7 @@ import inspect
 
 from corvid.jobs import batch
 from corvid.session import build_session
+from corvid.streaming.jobs import STREAM_JOBS, run_stream_job
 
 JOBS = {name[:-4].replace("_", "-"): fn for name, fn in vars(batch).items()
         if name.endswith("_job") and callable(fn)}
@@ -27,8 +28,22 @@ def main(argv: list[str] | None = None) -> None:
             job_parser.add_argument(p.name)
         if "strict" in inspect.signature(fn).parameters:
             job_parser.add_argument("--strict", action="store_true")
+    stream_parser = sub.add_parser("stream", help="run a streaming job over a landing folder")
+    stream_parser.add_argument("name", choices=STREAM_JOBS)
+    stream_parser.add_argument("in_folder")
+    stream_parser.add_argument("out_root")
+    stream_parser.add_argument("--continuous", action="store_true")
+    stream_parser.add_argument("--files-per-batch", type=int, default=None)
     args = vars(parser.parse_args(argv))
-    fn = JOBS[args.pop("job")]
+    job = args.pop("job")
+    if job == "stream":
+        spark = build_session(f"corvid-stream-{args['name']}")
+        run_stream_job(spark, args["name"], args["in_folder"], args["out_root"],
+                                 continuous=args["continuous"], files_per_batch=args["files_per_batch"])
+        if args["continuous"]:
+            spark.streams.awaitAnyTermination()
+        return
+    fn = JOBS[job]
     spark = build_session(f"corvid-{fn.__name__}")
     fn(spark, **args)
 

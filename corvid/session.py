@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 
 # Settings every corvid job wants: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions; timestamps are
-# read and written in UTC.
+# read and written in UTC; streaming state (for example every distinct row a
+# de-duplicating stream has seen) lives in RocksDB on local disk rather than
+# on the JVM heap, with changelog checkpoints.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -18,6 +18,21 @@ RAW_TABLES = {
 }
 
 
+# Column types of the raw tables, for readers that cannot take them from a
+# file (a stream started on an empty folder).
+RAW_SCHEMAS = {
+    "movie_ratings": "user_id STRING, movie_id STRING, rating FLOAT, rated_at STRING",
+    "movie_titles": "movie_id BIGINT, title STRING, genres STRING",
+    "friend_profiles": "id BIGINT, name STRING, age INT, num_friends INT",
+    "purchase_records": "customer_id STRING, item_id STRING, amount DOUBLE",
+    "station_readings": ("station_id STRING, obs_date INT, measure STRING, value FLOAT, "
+                         "m_flag STRING, q_flag STRING, s_flag STRING, obs_time STRING"),
+    "graph_lines": "value STRING",
+    "graph_names": "id STRING, name STRING",
+    "book_lines": "value STRING",
+}
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 

@@ -68,3 +68,12 @@ def test_distinct_words_within_two_percent(spark, sf001):
     exact = text.unicode_tokens(lines).select(F.count_distinct("word")).first()[0]
     approx = catalog.approx_distinct_words(spark, sf001).first()[0]
     assert abs(approx - exact) <= 0.02 * exact
+
+
+def test_sketch_edges(spark):
+    from corvid.plans import movies
+    df = spark.createDataFrame([(None, "m1", 1.0, "1"), (None, "m1", 2.0, "1"), ("u", "m2", None, "1")],
+                               "user_id string, movie_id string, rating float, rated_at string")
+    assert sorted(tuple(r) for r in movies.approx_distinct_viewers(df).collect()) == [("m1", 0), ("m2", 1)]
+    quantiles = {r[0]: (r[1], r[2]) for r in movies.approx_rating_quantiles(df).collect()}
+    assert quantiles == {"m1": (1.0, 2.0), "m2": (None, None)}

@@ -123,3 +123,20 @@ def test_replayed_micro_batch_is_merged_once(spark, tmp_out):
     for _ in range(2):
         merge_snapshot(spark, root, batch, ["k"], 1)
     assert bag(read_result(spark, root, batch.schema)) == [("a", 2), ("b", 1)]
+
+
+def test_stream_job_over_a_landing_folder(spark, small, tmp_out):
+    from corvid.streaming.jobs import run_stream_job
+    from corvid.sources.snapshots import read_snapshot
+    _, pieces = slices(spark, small, "book_lines", 2)
+    landing = os.path.join(tmp_out, "landing")
+    out = os.path.join(tmp_out, "out")
+    for k, piece in enumerate(pieces):
+        piece.coalesce(1).write.parquet(os.path.join(tmp_out, f"w{k}"))
+        for f in os.listdir(os.path.join(tmp_out, f"w{k}")):
+            if f.endswith(".parquet"):
+                os.makedirs(landing, exist_ok=True)
+                os.link(os.path.join(tmp_out, f"w{k}", f), os.path.join(landing, f"{k}-{f}"))
+        run_stream_job(spark, "word-count", landing, out)
+    raw = spark.read.parquet(os.path.join(small, "book_lines.parquet"))
+    assert bag(read_snapshot(spark, os.path.join(out, "table"))) == bag(text.word_count(raw))
