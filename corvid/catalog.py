@@ -15,7 +15,8 @@ from corvid.plans import graph, movies, people, purchases, ratings, recommend, t
 from corvid.session import scratch_path
 from corvid.sources.tables import load_table
 from corvid.streaming import analyses as streams
-from corvid.streaming.runner import read_result, run_appending, run_upserting, table_stream
+from corvid.streaming.runner import (read_result, run_appending, run_closing_windows,
+                                     run_upserting, table_stream)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -415,10 +416,14 @@ def stream_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid ratings per event-time hour, late rows included."""
+    """Valid ratings per event-time hour, late rows included: each hour is
+    written once it can no longer change, and the hours still open at the end
+    of the input are emitted then."""
+    work = scratch_path(spark, "stream_hourly_rating_counts")
     src = table_stream(spark, tables_dir, "movie_ratings")
-    return _upserted(spark, "stream_hourly_rating_counts", streams.hourly_rating_counts(src),
-                     ["window_start"])
+    return run_closing_windows(streams.hourly_rating_counts(src),
+                               _t(spark, tables_dir, "movie_ratings"), streams.hourly_counts_batch,
+                               f"{work}/out", f"{work}/checkpoint")
 
 
 def stream_ratings_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def hourly_rating_counts(ratings: DataFrame) -> DataFrame:
             .select(F.col("window.start").alias("window_start"), "n_ratings", "avg_rating"))
 
 
+def hourly_counts_batch(ratings: DataFrame) -> DataFrame:
+    """The batch form of ``hourly_rating_counts`` over rows already landed."""
+    valid, _ = validate_ratings(ratings)
+    return (valid.groupBy(F.window("rated_at", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+            .select(F.col("window.start").alias("window_start"), "n_ratings", "avg_rating"))
+
+
 def first_arrivals(ratings: DataFrame) -> DataFrame:
     """Each distinct raw row once, at its first arrival; nulls equal nulls."""
     return ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])

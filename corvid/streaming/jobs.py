@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 from corvid.sources.tables import RAW_SCHEMAS
 from corvid.streaming import analyses as streams
-from corvid.streaming.runner import parquet_stream, run_appending, run_upserting
+from corvid.streaming.runner import (parquet_stream, run_appending, run_closing_windows,
+                                     run_upserting)
 
 # Upserting jobs: name -> (raw table read, stream builder, result keys).
 UPSERTING = {
@@ -21,7 +22,6 @@ UPSERTING = {
     "station-extremes": ("station_readings", streams.station_measure_extremes,
                          ["station_id", "measure"]),
     "customer-spend": ("purchase_records", streams.customer_spend, ["customer_id"]),
-    "hourly-rating-counts": ("movie_ratings", streams.hourly_rating_counts, ["window_start"]),
 }
 
 # Appending jobs: name -> (raw table read, {output folder: stream builder}).
@@ -31,7 +31,7 @@ APPENDING = {
                                          "quarantine": streams.rejected_ratings}),
 }
 
-STREAM_JOBS = sorted([*UPSERTING, *APPENDING])
+STREAM_JOBS = sorted([*UPSERTING, *APPENDING, "hourly-rating-counts"])
 
 
 def run_stream_job(spark: SparkSession, name: str, in_folder: str, out_root: str, *,
@@ -40,6 +40,15 @@ def run_stream_job(spark: SparkSession, name: str, in_folder: str, out_root: str
     file present now and returns; otherwise it keeps running and the started
     queries are returned."""
     out_root = out_root.rstrip("/")
+    if name == "hourly-rating-counts":
+        schema = RAW_SCHEMAS["movie_ratings"]
+        src = parquet_stream(spark, in_folder, schema, files_per_batch=files_per_batch)
+        if continuous:
+            return [run_appending(streams.hourly_rating_counts(src), f"{out_root}/closed",
+                                  f"{out_root}/_checkpoint", until_done=False)]
+        landed = spark.read.schema(schema).parquet(in_folder)
+        return [run_closing_windows(streams.hourly_rating_counts(src), landed,
+                                    streams.hourly_counts_batch, out_root, f"{out_root}/_checkpoint")]
     if name in UPSERTING:
         table, build, keys = UPSERTING[name]
         src = parquet_stream(spark, in_folder, RAW_SCHEMAS[table], files_per_batch=files_per_batch)

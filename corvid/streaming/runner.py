@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corvid.sources.snapshots import merge_snapshot, read_snapshot
@@ -80,3 +81,28 @@ def read_result(spark: SparkSession, table_root: str, schema: StructType) -> Dat
     if current is None:
         return spark.createDataFrame([], schema)
     return current
+
+
+def run_closing_windows(windows: DataFrame, raw_folder_batch: DataFrame, batch_windows,
+                        out_root: str, checkpoint: str, window_col: str = "window_start",
+                        width_seconds: int = 3600) -> DataFrame:
+    """Run a watermarked window aggregate in append mode, so each window is
+    written once, when the watermark passes its end; then, at the end of the
+    input processed now, emit the windows still open from one batch pass
+    over the landed rows (``batch_windows(raw_folder_batch)``).
+
+    Closed windows accumulate in ``out_root/closed`` (exactly-once file sink);
+    the end-of-input emission replaces ``out_root/open``.  Returns both,
+    which together hold every window once."""
+    spark = windows.sparkSession
+    query = run_appending(windows, f"{out_root}/closed", checkpoint)
+    progress = query.lastProgress or {}
+    watermark = (progress.get("eventTime") or {}).get("watermark")
+    open_windows = batch_windows(raw_folder_batch)
+    if watermark:
+        limit = F.to_timestamp(F.lit(watermark))
+        end = F.col(window_col) + F.expr(f"INTERVAL {int(width_seconds)} SECONDS")
+        open_windows = open_windows.where(end > limit)
+    open_windows.write.mode("overwrite").parquet(f"{out_root}/open")
+    closed = spark.read.schema(windows.schema).parquet(f"{out_root}/closed")
+    return closed.unionByName(spark.read.parquet(f"{out_root}/open"))

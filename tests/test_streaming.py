@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from corvid.plans import movies, purchases, ratings, text, weather
 from corvid.sources.snapshots import merge_snapshot
 from corvid.streaming import analyses as streams
-from corvid.streaming.runner import parquet_stream, read_result, run_appending, run_upserting
+from corvid.streaming.runner import (parquet_stream, read_result, run_appending, run_closing_windows,
+                                     run_upserting)
 
 
 def bag(df):
@@ -87,8 +88,19 @@ def test_spend_and_extremes_survive_restart(spark, small, tmp_out):
 
 
 def test_hourly_windows_include_late_rows(spark, small, tmp_out):
-    got = run_in_two_sessions_of_arrivals(spark, small, tmp_out, "movie_ratings",
-                                          streams.hourly_rating_counts, ["window_start"])
+    schema, pieces = slices(spark, small, "movie_ratings", 3)
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(tmp_out, "out"), os.path.join(tmp_out, "ckpt")
+    for k, piece in enumerate(pieces):
+        arrive(piece, landing, k)
+        src = parquet_stream(spark, landing, schema, glob="*.parquet", files_per_batch=1,
+                             recursive=True)
+        landed = spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(landing)
+        got = run_closing_windows(streams.hourly_rating_counts(src), landed,
+                                  streams.hourly_counts_batch, out, ckpt)
+        # Every hour appears once: closed hours are never emitted again.
+        assert got.count() == got.select("window_start").distinct().count()
     raw = spark.read.parquet(os.path.join(small, "movie_ratings.parquet"))
     valid, _ = ratings.validate_ratings(raw)
     want = (valid.groupBy(F.date_trunc("hour", "rated_at").alias("window_start"))
