@@ -205,7 +205,8 @@ def ratings_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current rating of every (user, movie)."""
-    return ratings.latest_ratings(ratings_ingest_validate(spark, tables_dir))
+    valid, _ = ratings.validate_ratings(_t(spark, tables_dir, "movie_ratings"))
+    return ratings.latest_ratings(valid)
 
 
 def movie_titles_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

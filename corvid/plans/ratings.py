@@ -88,12 +88,14 @@ def latest_ratings(valid: DataFrame) -> DataFrame:
     """One current rating per (user, movie): the latest ``rated_at`` wins,
     then the greater rating; ``n_versions`` counts the pair's distinct rows.
 
-    The (time, rating) pair is packed into one long -- epoch seconds times
-    16 plus twice the rating, which is 1..10 for a valid rating -- so that the
-    latest version is a plain ``max`` that aggregates in a hash table on the
-    map side before the shuffle."""
+    Rows are hashed once by (user, movie) -- no pair is hot, so no task is
+    overloaded -- and both the removal of repeats and the per-pair aggregate
+    then run inside that one shuffle.  The (time, rating) pair is packed into
+    one long -- epoch seconds times 16 plus twice the rating, which is 1..10
+    for a valid rating -- so the latest version is a plain hash-aggregated
+    ``max``."""
     packed = F.unix_seconds(F.col("rated_at")) * 16 + (F.col("rating") * 2).cast("bigint")
-    return (valid.distinct().groupBy("user_id", "movie_id")
+    return (valid.repartition("user_id", "movie_id").distinct().groupBy("user_id", "movie_id")
             .agg(F.max(packed).alias("_packed"), F.count(F.lit(1)).alias("n_versions"))
             .select("user_id", "movie_id",
                     ((F.col("_packed") % 16) / 2).cast("float").alias("rating"),

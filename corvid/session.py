@@ -62,10 +62,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+# Scratch folders handed out by this process, for ``release_scratch``.
+_SCRATCH: list[str] = []
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex}"
+    path = f"{base}/{name}-{uuid.uuid4().hex}"
+    _SCRATCH.append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete every scratch folder this process created (staged results,
+    graph rounds, stream work folders); call it once the DataFrames that
+    read them are no longer needed.  Returns how many folders existed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _SCRATCH:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(_SCRATCH.pop())
+        fs = hadoop_path.getFileSystem(conf)
+        if fs.exists(hadoop_path):
+            fs.delete(hadoop_path, True)
+            removed += 1
+    return removed
 
 
 def is_local_path(path: str) -> bool:
