@@ -143,3 +143,30 @@ def test_fold_by_key_with_many_keys_and_a_hot_one(spark):
     built_in = df.groupBy("k").agg(F.sum("v").alias("total"), F.count("v").alias("n"),
                                    F.min("v").alias("low"))
     assert bag(folded) == bag(built_in)
+
+
+def test_small_helpers(spark):
+    from corvid.functions import (count_separators, format_line, map_lookup, split_fields,
+                                  tokenize_ascii, tenths_to_units, round_half_up, safe_divide)
+    from corvid.sources.files import rows_to_frame
+    from pyspark.sql import Row
+    df = spark.createDataFrame([("a.b..c", "x", 10)], "s string, k string, n int")
+    row = df.select(split_fields(F.col("s"), ".").alias("f"), split_fields(F.col("s"), ".", 2).alias("g"),
+                    tokenize_ascii(F.lit("Ab-cD ")).alias("t"), count_separators(F.col("s"), "\\.+").alias("c"),
+                    map_lookup({"x": "ex"}, F.col("k")).alias("m"), map_lookup({"y": "why"}, F.col("k")).alias("m2"),
+                    format_line("%s=%d", F.col("k"), F.col("n")).alias("line"),
+                    tenths_to_units(F.lit(323)).alias("c323"), round_half_up(F.lit(2.675), 2).alias("r"),
+                    safe_divide(F.col("n"), F.lit(0)).alias("d")).first()
+    assert row["f"] == ["a", "b", "", "c"] and row["g"] == ["a", "b..c"]
+    assert row["t"] == ["ab", "cd", ""] and row["c"] == 2
+    assert (row["m"], row["m2"], row["line"]) == ("ex", None, "x=10")
+    assert (row["c323"], row["r"], row["d"]) == (32.3, 2.68, None)
+    nums = spark.createDataFrame([("10",), ("2",), ("1",)], "v string")
+    assert [r[0] for r in ordering.sort_lexicographic(nums, "v").collect()] == ["1", "10", "2"]
+    assert [r[0] for r in ordering.top_k(nums, [F.col("v").cast("int").desc()], 2).collect()] == ["10", "2"]
+    assert ordering.preview(nums, 2).count() == 2
+    a = spark.createDataFrame([("s", 1.0), ("t", 2.0)], "k string, hi double")
+    b = spark.createDataFrame([("s", -1.0), ("u", 0.0)], "k string, lo double")
+    assert bag(joins.align_by_key(a, b, "k")) == [("s", 1.0, -1.0)]
+    frame = rows_to_frame(spark, spark.sparkContext.parallelize([Row(id=1, name="a"), Row(id=2, name="b")]))
+    assert frame.count() == 2 and set(frame.columns) == {"id", "name"}
