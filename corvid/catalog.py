@@ -134,6 +134,11 @@ def customer_spend_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return purchases.customer_spend_ranked(purchases_ingest_validate(spark, tables_dir))
 
 
+def customer_item_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct items, total and top-item share of spend per customer."""
+    return purchases.customer_item_concentration(purchases_ingest_validate(spark, tables_dir))
+
+
 # --- weather --------------------------------------------------------------------
 
 def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,6 +273,11 @@ def station_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFr
     return weather.station_precipitation_totals(weather_ingest_validate(spark, tables_dir))
 
 
+def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TMAX readings over three deviations from their station-month mean."""
+    return weather.station_anomaly_days(weather_ingest_validate(spark, tables_dir))
+
+
 # --- co-appearance graph ----------------------------------------------------------
 
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,36 @@ SELECT customer_id, total_spend,
        CAST(total_spend AS DOUBLE) / (SELECT CAST(sum(total_spend) AS DOUBLE) FROM totals) AS share
 FROM totals ORDER BY spend_rank, customer_id
 """
+
+
+def customer_item_concentration(valid: DataFrame) -> DataFrame:
+    """Per customer over checked purchases: distinct items, total spend, the
+    item with the largest spend (least item id on ties), its spend and its
+    share of the total (null when the total is zero).
+
+    Spend is first summed per (customer, item), which spreads a hot customer
+    over all tasks; the per-customer step then sees one row per item."""
+    per_item = valid.groupBy("customer_id", "item_id").agg(F.sum("amount").alias("spend"))
+    best = F.min(F.struct((-F.col("spend")).alias("neg"), F.col("item_id").alias("item")))
+    per_customer = per_item.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("spend").cast("decimal(38,2)").alias("total_spend"),
+        best.alias("_best"))
+    top_spend = (-F.col("_best.neg")).cast("decimal(28,2)")
+    return per_customer.select(
+        "customer_id", "n_items", "total_spend", F.col("_best.item").alias("top_item"),
+        top_spend.alias("top_item_spend"),
+        F.try_divide(top_spend.cast("double"), F.col("total_spend").cast("double")).alias("top_item_share"))
+
+
+CUSTOMER_ITEM_CONCENTRATION_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+ci AS (SELECT customer_id, item_id, sum(amount) AS spend FROM valid_purchases GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY spend DESC, item_id) AS rn FROM ci)
+SELECT customer_id, count(*) AS n_items, CAST(sum(spend) AS DECIMAL(38, 2)) AS total_spend,
+       max(CASE WHEN rn = 1 THEN item_id END) AS top_item,
+       CAST(max(CASE WHEN rn = 1 THEN spend END) AS DECIMAL(28, 2)) AS top_item_spend,
+       CAST(max(CASE WHEN rn = 1 THEN spend END) AS DOUBLE) / NULLIF(CAST(sum(spend) AS DOUBLE), 0)
+         AS top_item_share
+FROM r GROUP BY customer_id
+"""

@@ -295,3 +295,33 @@ SELECT station_id, CAST(date_trunc('month', obs_date) AS DATE) AS month,
        count(DISTINCT CASE WHEN value > 0 THEN obs_date END) AS n_wet_days
 FROM valid_weather WHERE measure = 'PRCP' GROUP BY 1, 2
 """
+
+
+def station_anomaly_days(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Checked TMAX readings more than ``threshold`` sample standard
+    deviations from their station's mean TMAX for the same calendar month
+    (over all years), with the mean, deviation and z-score in Celsius.
+
+    The per-(station, month) statistics are one row per key; the join back
+    to the readings is left to adaptive execution (a broadcast when the
+    statistics are small, a skew-split shuffle otherwise)."""
+    tmax = (valid.where(F.col("measure") == "TMAX")
+            .select("station_id", "obs_date", F.month("obs_date").alias("_m"),
+                    tenths_to_units(F.col("value")).alias("tmax_c")))
+    stats = tmax.groupBy("station_id", "_m").agg(F.avg("tmax_c").alias("mean_c"),
+                                                 F.stddev_samp("tmax_c").alias("std_c"))
+    z = (F.col("tmax_c") - F.col("mean_c")) / F.col("std_c")
+    return (tmax.join(stats, ["station_id", "_m"])
+            .where((F.col("std_c") > 0) & (F.abs(z) > threshold))
+            .select("station_id", "obs_date", "tmax_c", "mean_c", "std_c", z.alias("z")))
+
+
+STATION_ANOMALY_DAYS_SQL = f"""
+WITH {VALID_WEATHER_CTE},
+t AS (SELECT station_id, obs_date, month(obs_date) AS m, CAST(value AS DOUBLE) / 10 AS tmax_c
+      FROM valid_weather WHERE measure = 'TMAX'),
+s AS (SELECT station_id, m, avg(tmax_c) AS mean_c, stddev_samp(tmax_c) AS std_c FROM t GROUP BY 1, 2)
+SELECT t.station_id, t.obs_date, t.tmax_c, s.mean_c, s.std_c, (t.tmax_c - s.mean_c) / s.std_c AS z
+FROM t JOIN s ON t.station_id = s.station_id AND t.m = s.m
+WHERE s.std_c > 0 AND abs((t.tmax_c - s.mean_c) / s.std_c) > 3.0
+"""
