@@ -156,13 +156,16 @@ WHERE station_id IN ('TMIN', 'TMAX') OR measure IN ('TMIN', 'TMAX') OR m_flag IN
 
 def observation_date(obs_date):
     """An integer yyyymmdd as a date when it names a real calendar day, else
-    null; plain integer arithmetic, no text parsing."""
+    null.  The check is integer arithmetic (leap years included); a date is
+    built only for days that pass it."""
     year = F.floor(obs_date / 10000).cast("int")
     month = (F.floor(obs_date / 100) % 100).cast("int")
     day = (obs_date % 100).cast("int")
-    month_ok = obs_date.between(10000101, 99991231) & month.between(1, 12)
-    first = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    ok = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    days_in_month = (F.when(month == 2, F.when(leap, 29).otherwise(28))
+                     .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+    ok = (obs_date.between(10000101, 99991231) & month.between(1, 12)
+          & day.between(1, 31) & (day <= days_in_month))
     return F.when(ok, F.make_date(year, month, day))
 
 
