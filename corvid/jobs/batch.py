@@ -10,7 +10,7 @@ from corvid.operators import graph as graph_ops
 from corvid.plans import graph, movies, people, purchases, ratings, text, weather
 from corvid.sources.files import parse_fields, read_csv, read_lines
 from corvid.sources.sinks import write_csv, write_report, write_table
-from corvid.sources.snapshots import merge_snapshot, read_snapshot
+from corvid.sources.snapshots import append_batch, merge_snapshot, read_history
 
 # Layouts of the exports the jobs read.
 RATINGS_SCHEMA = "user_id STRING, movie_id STRING, rating FLOAT, rated_at STRING"
@@ -106,39 +106,40 @@ LATEST_KEYS = ["user_id", "movie_id"]
 
 def merge_latest_ratings(spark: SparkSession, valid_batch: DataFrame, table_root: str,
                          batch_id: int) -> None:
-    """Upsert one batch of checked ratings into the stored history of
-    distinct valid rows at ``table_root/versions`` and the current rating per
-    (user, movie) at ``table_root/current``.
+    """Upsert one batch of checked ratings into the current rating per
+    (user, movie) at ``table_root/current``, keeping every distinct valid row
+    as append-only history at ``table_root/versions``.
 
     Newer rows replace the current one, older rows leave it unchanged, and a
     batch applied twice changes nothing (its rows are already in the
-    history).  Each batch number writes its own snapshots from the newest
-    complete ones before it, so a batch cut short is simply run again."""
+    history).  The history grows by the batch's new rows only; the current
+    table is rewritten as a snapshot numbered by the batch, from the state
+    before that number, so a batch cut short is simply run again."""
     batch = valid_batch.distinct()
     history_root, current_root = f"{table_root}/versions", f"{table_root}/current"
     # State as it was before this batch number, also when the batch is replayed.
-    history = read_snapshot(spark, history_root, batch.schema, before=batch_id)
+    history = read_history(spark, history_root, batch.schema, before=batch_id)
     fresh = batch if history is None else batch.join(history, batch.columns, "left_anti")
-    touched = fresh.select(*LATEST_KEYS).distinct()
-    merged_history = fresh if history is None else history.unionByName(fresh)
-    history_rows = merged_history.join(touched, LATEST_KEYS, "left_semi")
-    merge_snapshot(spark, history_root, fresh, batch.columns, batch_id)
+    append_batch(fresh, history_root, batch_id)
+    fresh = read_history(spark, history_root, batch.schema, before=batch_id + 1)
+    touched = batch.select(*LATEST_KEYS).distinct()
+    history_rows = fresh.join(touched, LATEST_KEYS, "left_semi")
     merge_snapshot(spark, current_root, ratings.latest_ratings(history_rows), LATEST_KEYS, batch_id)
 
 
 def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: str,
                       batch_id: int) -> None:
     """Merge one batch of checked ratings into the per-movie summary at
-    ``table_root/summary``, keeping the distinct valid rows at
-    ``table_root/rows``.  Only movies the batch touches are recomputed, from
-    their stored rows; a replayed batch adds nothing new."""
+    ``table_root/summary``, keeping the distinct valid rows as append-only
+    history at ``table_root/rows``.  Only movies the batch touches are
+    recomputed, from their stored rows; a replayed batch adds nothing new."""
     batch = valid_batch.distinct()
     rows_root, summary_root = f"{table_root}/rows", f"{table_root}/summary"
-    stored = read_snapshot(spark, rows_root, batch.schema, before=batch_id)
+    stored = read_history(spark, rows_root, batch.schema, before=batch_id)
     fresh = batch if stored is None else batch.join(stored, batch.columns, "left_anti")
-    all_rows = fresh if stored is None else stored.unionByName(fresh)
-    touched = fresh.select("movie_id").distinct()
-    merge_snapshot(spark, rows_root, fresh, batch.columns, batch_id)
+    append_batch(fresh, rows_root, batch_id)
+    all_rows = read_history(spark, rows_root, batch.schema, before=batch_id + 1)
+    touched = batch.select("movie_id").distinct()
     summary = ratings.movie_stats_summary(all_rows.join(touched, "movie_id", "left_semi"))
     merge_snapshot(spark, summary_root, summary, ["movie_id"], batch_id)
 

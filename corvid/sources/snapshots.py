@@ -81,3 +81,44 @@ def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Seq
         keep = base.join(update_keys, _key_match(base, update_keys, keys), "left_anti")
         merged = keep.unionByName(updates)
     merged.write.mode("overwrite").parquet(snapshot_path(root, version))
+
+
+# --- append-only history -------------------------------------------------------
+# Rows that are only ever added (for example every distinct valid rating seen)
+# are kept as one folder per batch, ``batch=00000000000000000042``.  Writing a
+# batch replaces only its own folder, so a replayed batch rewrites the same
+# rows, and each batch costs what it adds, not the size of the history.
+
+_BATCH_PREFIX = "batch="
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{_BATCH_PREFIX}{batch_id:0{_WIDTH}d}"
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids whose folder is complete, ascending."""
+    fs, path = _fs(spark, root)
+    if not fs.exists(path):
+        return []
+    jvm = spark.sparkContext._jvm
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_BATCH_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[len(_BATCH_PREFIX):]))
+    return sorted(found)
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as batch ``batch_id`` of the history at ``root``."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+
+def read_history(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
+    """All complete batches (older than ``before`` when given), or ``None``."""
+    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
+    if not ids:
+        return None
+    return spark.read.schema(schema).parquet(*[batch_path(root, b) for b in ids])
