@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import round_half_up
+from corvid.operators.sql import sql_over_view, unique_view_name
 
 # Surrounding white space, as Java's \s defines it.
 _OUTER_SPACE = "^\\s+|\\s+$"
@@ -37,12 +38,12 @@ FROM friend_profiles GROUP BY age ORDER BY age NULLS FIRST
 
 
 def people_in_age_range(spark: SparkSession, people: DataFrame, lo: int = 13, hi: int = 19,
-                        view: str = "people") -> DataFrame:
+                        view: str | None = None) -> DataFrame:
     """People with ``lo <= age <= hi``, youngest first, through SQL over a
-    temporary view named ``view``; repeated rows are kept."""
-    people.createOrReplaceTempView(view)
-    return spark.sql(f"""
-        SELECT id, name, age, num_friends FROM {view}
+    temporary view named ``view`` (a fresh name by default); repeated rows
+    are kept."""
+    return sql_over_view(spark, people, view or unique_view_name("people"), f"""
+        SELECT id, name, age, num_friends FROM {{view}}
         WHERE age BETWEEN {int(lo)} AND {int(hi)}
         ORDER BY age, id""")
 
