@@ -17,6 +17,8 @@ JOBS = {name[:-4].replace("_", "-"): fn for name, fn in vars(batch).items()
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job name and its locations, then run the job in a session
+    built with the corvid defaults."""
     parser = argparse.ArgumentParser(prog="corvid.jobs", description=__doc__)
     sub = parser.add_subparsers(dest="job", required=True)
     for name, fn in sorted(JOBS.items()):

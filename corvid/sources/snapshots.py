@@ -29,6 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def snapshot_path(root: str, version: int) -> str:
+    """Folder of snapshot ``version`` under ``root``."""
     return f"{root.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
 
 
@@ -49,6 +50,7 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """Newest complete snapshot version (older than ``before`` when given)."""
     versions = [v for v in committed_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None
 
@@ -93,6 +95,7 @@ _BATCH_PREFIX = "batch="
 
 
 def batch_path(root: str, batch_id: int) -> str:
+    """Folder of history batch ``batch_id`` under ``root``."""
     return f"{root.rstrip('/')}/{_BATCH_PREFIX}{batch_id:0{_WIDTH}d}"
 
 

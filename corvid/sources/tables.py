@@ -34,6 +34,7 @@ RAW_SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of table ``name`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
