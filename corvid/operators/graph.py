@@ -202,6 +202,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     node_ids = rounds.save(nodes.select("id").distinct().join(has_out, "id", "left")
                            .select("id", F.col("_has_out").isNull().alias("dangling")))
     n, n_dangling = node_ids.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    if n == 0:
+        return node_ids.select("id", F.lit(None).cast("double").alias("rank"))
     ranks = rounds.save(node_ids.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = n_dangling / n
     for _ in range(max_rounds):

@@ -135,3 +135,10 @@ def test_pagerank_with_dangling_and_self_loops(spark):
     got = {r["id"]: r["rank"] for r in graph.ranks(lines).collect()}
     assert set(got) == set(want)
     assert max(abs(got[v] - want[v]) / want[v] for v in want) < 1e-4
+
+
+def test_pagerank_without_edges(spark):
+    lines = spark.createDataFrame([("a",), ("b ",), ("",)], "value string")
+    assert graph.ranks(lines).count() == 0
+    loops = spark.createDataFrame([("a a",), ("b b",)], "value string")
+    assert sorted(tuple(r) for r in graph.ranks(loops).collect()) == [("a", 0.5), ("b", 0.5)]

@@ -170,3 +170,13 @@ def test_small_helpers(spark):
     assert bag(joins.align_by_key(a, b, "k")) == [("s", 1.0, -1.0)]
     frame = rows_to_frame(spark, spark.sparkContext.parallelize([Row(id=1, name="a"), Row(id=2, name="b")]))
     assert frame.count() == 2 and set(frame.columns) == {"id", "name"}
+
+
+def test_global_rank_edges(spark):
+    empty = spark.createDataFrame([], "id long, score double")
+    assert ordering.global_rank(empty, [("score", False)]).count() == 0
+    nulls = spark.createDataFrame([(1, None), (2, None)], "id long, score double")
+    got = ordering.global_rank(nulls, [("score", True), ("id", True)]).orderBy("id").collect()
+    assert [r["rank"] for r in got] == [1, 2]
+    tied = spark.createDataFrame([(i, 1.0) for i in range(5)], "id long, score double")
+    assert {r["rank"] for r in ordering.global_rank(tied, [("score", False)], ties="rank").collect()} == {1}
