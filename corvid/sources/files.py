@@ -19,6 +19,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+# Never a field's text: stands for null while reading, so that only a bare
+# empty field reads as null and a quoted one ("") as the empty string.
+_NULL_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              *, header: bool = False, infer_schema: bool = False, sep: str = ",",
              line_sep: str | None = None) -> DataFrame:
@@ -35,11 +40,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
       fields may then hold the separator.
 
     Quotes are honoured, a doubled quote inside a quoted field is a quote,
-    and values are not trimmed.
+    and values are not trimmed.  A bare empty field is null and a quoted
+    empty field ("") is the empty string, which is how the writers here (and
+    most CSV exporters) tell them apart.
     """
     reader = (spark.read.option("header", header).option("sep", sep)
               .option("quote", '"').option("escape", '"')
-              .option("mode", "PERMISSIVE")
+              .option("mode", "PERMISSIVE").option("nullValue", _NULL_MARK)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if line_sep:

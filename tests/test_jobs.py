@@ -22,9 +22,9 @@ def bag(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.fixture(scope="module")
-def exported(spark, data_root, tmp_path_factory):
-    tables = os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def exported(spark, data_root, tmp_path_factory, request):
+    tables = os.path.join(data_root, request.param)
     root = str(tmp_path_factory.mktemp("exports"))
     paths = {
         "ratings_csv": export_table(spark, tables, "movie_ratings", root, header=True),
@@ -153,10 +153,7 @@ def test_titles_table_is_keyed(spark, exported, tmp_out):
     out = os.path.join(tmp_out, "titles")
     batch.movie_titles_clean_job(spark, exported["movies_csv"], out)
     got = spark.read.parquet(out)
-    # Through CSV an empty genres field reads back as null, so compare them alike.
-    want = catalog.movie_titles_clean(spark, exported["tables"]).withColumn(
-        "genres", F.when(F.col("genres") != "", F.col("genres")))
-    assert bag(got) == bag(want)
+    assert bag(got) == bag(catalog.movie_titles_clean(spark, exported["tables"]))
     assert got.count() == got.select("movie_id").distinct().count()
 
 
