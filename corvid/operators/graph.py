@@ -132,22 +132,26 @@ def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int
     number of links to every reachable node (``start`` itself at 0).
 
     Each round joins only the newest frontier to the adjacency and removes
-    nodes already reached."""
+    nodes already reached.  Every frontier is written once, as its own
+    folder; the nodes reached so far are read as the union of those folders,
+    so a round writes only what it newly reaches."""
     rounds = _Rounds(spark, "hops")
     adjacency = _adjacency(rounds, links)
-    visited = rounds.save(spark.createDataFrame([(start, 0)], "id string, hops int"))
-    frontier = visited.select("id")
+    frontier = rounds.save(spark.createDataFrame([(start, 0)], "id string, hops int"))
+    layers = [rounds.live[-1]]
     for hop in range(1, max_rounds + 1):
+        visited = spark.read.parquet(*layers)
         reached = (frontier.join(adjacency, frontier["id"] == adjacency["src"])
                    .select(F.col("dst").alias("id")).distinct()
-                   .join(visited, "id", "left_anti"))
+                   .join(visited.select("id"), "id", "left_anti")
+                   .withColumn("hops", F.lit(hop)))
         frontier = rounds.save(reached)
         if frontier.isEmpty():
             break
-        visited = rounds.save(visited.unionByName(frontier.withColumn("hops", F.lit(hop))))
-        rounds.release(visited, frontier, adjacency)
-    rounds.release(visited)
-    return visited
+        layers.append(rounds.live[-1])
+    result = spark.read.parquet(*layers)
+    rounds.release(result)
+    return result
 
 
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
