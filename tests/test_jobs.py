@@ -30,10 +30,16 @@ def exported(spark, data_root, tmp_path_factory, request):
         "ratings_csv": export_table(spark, tables, "movie_ratings", root, header=True),
         "movies_csv": export_table(spark, tables, "movie_titles", root, header=True),
         "people_csv": export_table(spark, tables, "friend_profiles", root, header=False),
+        "people_quoted_csv": export_table(spark, tables, "friend_profiles", root, header=False,
+                                          positional=False),
         "people_header_csv": export_csv(load_table(spark, tables, "friend_profiles"),
                                         os.path.join(root, "people_h"), header=True),
         "purchases_csv": export_table(spark, tables, "purchase_records", root, header=False),
+        "purchases_quoted_csv": export_table(spark, tables, "purchase_records", root, header=False,
+                                             positional=False),
         "weather_csv": export_table(spark, tables, "station_readings", root, header=False),
+        "weather_quoted_csv": export_table(spark, tables, "station_readings", root, header=False,
+                                           positional=False),
         "graph": export_lines(spark, tables, "graph_lines", root),
         "book": export_lines(spark, tables, "book_lines", root),
     }
@@ -95,23 +101,27 @@ def test_people_reports(spark, exported, tmp_out):
     batch.avg_friends_by_age_rounded_job(spark, exported["people_header_csv"], rounded)
     assert len(glob.glob(os.path.join(rounded, "part-*.csv"))) == 2
     teens = os.path.join(tmp_out, "teens")
-    batch.teen_people_job(spark, exported["people_csv"], teens)
+    batch.teen_people_job(spark, exported["people_quoted_csv"], teens)
     assert open(single_csv(teens), "rb").read().startswith(b"id,name,age,numFriends\r\n")
+    back = read_csv(spark, teens, "id long, name string, age int, num_friends int", header=True,
+                    line_sep="\r\n")
+    assert [tuple(r) for r in back.collect()] == \
+        [tuple(r) for r in catalog.teen_people(spark, exported["tables"]).collect()]
 
 
 def test_spend_and_weather_reports(spark, exported, tmp_out):
     out = os.path.join(tmp_out, "spend")
     batch.customer_spend_job(spark, exported["purchases_csv"], out)
-    got = read_csv(spark, out, "customer_id string, total double", header=True)
+    got = read_csv(spark, out, "customer_id string, total double", header=True, line_sep="\r\n")
     want = catalog.customer_spend(spark, exported["tables"])
-    assert got.count() == want.count()
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
     ext = os.path.join(tmp_out, "ext")
     batch.station_extremes_job(spark, exported["weather_csv"], ext)
     got = read_csv(spark, ext, "station_id string, max_measure string, max_c double, "
                    "min_measure string, min_c double", header=True)
     assert bag(got) == bag(catalog.station_extremes(spark, exported["tables"]))
     mins = os.path.join(tmp_out, "mins")
-    batch.station_min_temp_job(spark, exported["weather_csv"], mins)
+    batch.station_min_temp_job(spark, exported["weather_quoted_csv"], mins)
     assert bag(read_csv(spark, mins, "s string, v float, m string", header=True)) == \
         bag(catalog.station_min_temp(spark, exported["tables"]))
 
@@ -181,3 +191,27 @@ def test_merges_match_one_batch(spark, exported, tmp_out, slices, order):
     want = ratings.movie_stats_summary(valid)
     assert bag(summary.select("movie_id", "ratings_count", "distinct_viewers", "last_rated_at")) == \
         bag(want.select("movie_id", "ratings_count", "distinct_viewers", "last_rated_at"))
+
+
+def test_people_purchases_weather_ingest_jobs(spark, exported, tmp_out):
+    from corvid.plans import people, purchases, weather
+    tables = exported["tables"]
+    checks = [
+        ("people", batch.people_ingest_job, exported["people_quoted_csv"], "friend_profiles",
+         people.validate_people, catalog.people_ingest_validate),
+        ("purchases", batch.purchases_ingest_job, exported["purchases_quoted_csv"], "purchase_records",
+         purchases.validate_purchases, catalog.purchases_ingest_validate),
+        ("observations", batch.weather_ingest_job, exported["weather_quoted_csv"], "station_readings",
+         weather.validate_weather, catalog.weather_ingest_validate),
+    ]
+    for folder, job, source, table, validate, query in checks:
+        root = os.path.join(tmp_out, folder)
+        for _ in range(2):
+            job(spark, source, root)
+        typed = spark.read.parquet(f"{root}/{folder}")
+        quarantine = spark.read.parquet(f"{root}/quarantine")
+        assert bag(typed) == bag(query(spark, tables))
+        raw = load_table(spark, tables, table)
+        valid, _ = validate(raw)
+        assert valid.count() + quarantine.count() == raw.count()
+        assert quarantine.where("reason IS NULL").count() == 0
