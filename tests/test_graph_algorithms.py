@@ -86,15 +86,20 @@ def python_pagerank(edges, d=0.85, rounds=1000):
     return rank
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def graph_values(spark, sf001):
-    return [r[0] for r in spark.read.parquet(os.path.join(sf001, "graph_lines.parquet")).collect()]
+def graph_values(spark, tables):
+    return [r[0] for r in spark.read.parquet(os.path.join(tables, "graph_lines.parquet")).collect()]
 
 
-def test_hops_match_breadth_first_search(spark, sf001, graph_values):
+def test_hops_match_breadth_first_search(spark, tables, graph_values):
     _, _, links = python_links(graph_values)
     want = python_hops(links, "1")
-    got = {r["id"]: r["hops"] for r in catalog.degrees_of_separation(spark, sf001).collect()}
+    got = {r["id"]: r["hops"] for r in catalog.degrees_of_separation(spark, tables).collect()}
     assert got == want
 
 
@@ -103,11 +108,11 @@ def test_start_outside_every_link(spark):
     assert [tuple(r) for r in g.hops_from(spark, links, "zz").collect()] == [("zz", 0)]
 
 
-def test_components_match_union_find(spark, sf001, graph_values):
+def test_components_match_union_find(spark, tables, graph_values):
     nodes, _, links = python_links(graph_values)
     want = python_components(nodes, links)
     got = {r["id"]: (r["component"], r["component_size"])
-           for r in catalog.connected_components(spark, sf001).collect()}
+           for r in catalog.connected_components(spark, tables).collect()}
     assert got == want
 
 
@@ -118,10 +123,10 @@ def test_components_of_a_small_graph(spark):
                    "d": ("d", 2), "e": ("d", 2)}
 
 
-def test_pagerank_matches_power_iteration(spark, sf001, graph_values):
+def test_pagerank_matches_power_iteration(spark, tables, graph_values):
     _, edges, _ = python_links(graph_values)
     want = python_pagerank(edges)
-    got = {r["id"]: r["rank"] for r in catalog.graph_pagerank(spark, sf001).collect()}
+    got = {r["id"]: r["rank"] for r in catalog.graph_pagerank(spark, tables).collect()}
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     worst = max(abs(got[v] - want[v]) / want[v] for v in want)
