@@ -7,14 +7,21 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from corvid import catalog
 from corvid.plans import text
 
 
-def test_distinct_viewers_within_bounds(spark, sf001):
-    ratings = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_distinct_viewers_within_bounds(spark, tables):
+    ratings = spark.read.parquet(os.path.join(tables, "movie_ratings.parquet"))
     exact = ratings.groupBy("movie_id").agg(F.count_distinct("user_id").alias("d"))
-    both = catalog.approx_distinct_viewers(spark, sf001).join(exact, "movie_id").collect()
+    both = catalog.approx_distinct_viewers(spark, tables).join(exact, "movie_id").collect()
     assert len(both) == exact.count()
     errors = [abs(r["approx_viewers"] - r["d"]) for r in both]
     assert all(e <= 0.10 * r["d"] for e, r in zip(errors, both))
@@ -22,12 +29,12 @@ def test_distinct_viewers_within_bounds(spark, sf001):
     assert close >= 0.99 * len(both)
 
 
-def test_quantiles_within_rank_error(spark, sf001):
-    ratings = spark.read.parquet(os.path.join(sf001, "movie_ratings.parquet"))
+def test_quantiles_within_rank_error(spark, tables):
+    ratings = spark.read.parquet(os.path.join(tables, "movie_ratings.parquet"))
     values = {}
     for r in ratings.where("rating IS NOT NULL").select("movie_id", "rating").collect():
         values.setdefault(r[0], []).append(float(r[1]))
-    got = {r[0]: (r[1], r[2]) for r in catalog.approx_rating_quantiles(spark, sf001).collect()}
+    got = {r[0]: (r[1], r[2]) for r in catalog.approx_rating_quantiles(spark, tables).collect()}
     for movie, vals in values.items():
         vals.sort()
         n = len(vals)
@@ -39,12 +46,12 @@ def test_quantiles_within_rank_error(spark, sf001):
     assert all(v == (None, None) for m, v in got.items() if m not in values)
 
 
-def test_top_words_within_error(spark, sf001):
-    lines = spark.read.parquet(os.path.join(sf001, "book_lines.parquet"))
+def test_top_words_within_error(spark, tables):
+    lines = spark.read.parquet(os.path.join(tables, "book_lines.parquet"))
     exact = {r[0]: r[1] for r in text.word_count(lines).collect()}
     total = sum(exact.values())
     e = 0.001 * total
-    got = {r[0]: r[1] for r in catalog.approx_top_words(spark, sf001).collect()}
+    got = {r[0]: r[1] for r in catalog.approx_top_words(spark, tables).collect()}
     assert len(got) == min(100, len(exact))
     c100 = sorted(exact.values(), reverse=True)[99]
     for w, c in got.items():
@@ -63,10 +70,10 @@ def test_frequent_items_with_tight_capacity(spark):
     assert true_hot - 20000 / 51 <= summary["hot"] <= true_hot
 
 
-def test_distinct_words_within_two_percent(spark, sf001):
-    lines = spark.read.parquet(os.path.join(sf001, "book_lines.parquet"))
+def test_distinct_words_within_two_percent(spark, tables):
+    lines = spark.read.parquet(os.path.join(tables, "book_lines.parquet"))
     exact = text.unicode_tokens(lines).select(F.count_distinct("word")).first()[0]
-    approx = catalog.approx_distinct_words(spark, sf001).first()[0]
+    approx = catalog.approx_distinct_words(spark, tables).first()[0]
     assert abs(approx - exact) <= 0.02 * exact
 
 
