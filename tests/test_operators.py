@@ -180,3 +180,9 @@ def test_global_rank_edges(spark):
     assert [r["rank"] for r in got] == [1, 2]
     tied = spark.createDataFrame([(i, 1.0) for i in range(5)], "id long, score double")
     assert {r["rank"] for r in ordering.global_rank(tied, [("score", False)], ties="rank").collect()} == {1}
+
+
+def test_group_summary(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", None)], "k string, v int")
+    got = agg.group_summary(df, ["k"], {"n": F.count("v"), "total": F.sum("v"), "mean": F.avg("v")})
+    assert bag(got) == [("a", 2, 4, 2.0), ("b", 0, None, None)]
