@@ -158,9 +158,11 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     """Label every node with the least node id (code-point order) of its
     connected component, and the component's size.
 
-    Minimum-label propagation: a node takes the least label among its
-    neighbours; only nodes whose label fell in a round send labels in the
-    next one, so later rounds touch only the still-changing part."""
+    Minimum-label propagation with pointer jumping: a node takes the least
+    label among its neighbours, and then the label of that label (another
+    member of the same component, never larger), so labels travel along long
+    chains in about logarithmically many rounds.  Only nodes whose label fell
+    in a round send labels in the next one."""
     spark = nodes.sparkSession
     rounds = _Rounds(spark, "components")
     adjacency = _adjacency(rounds, links)
@@ -169,9 +171,12 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         offers = (changed.join(adjacency, changed["id"] == adjacency["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
+        better = (offers.join(labels, "id").where(F.col("offer") < F.col("label"))
+                  .select("id", "offer"))
+        hop = labels.select(F.col("id").alias("offer"), F.col("label").alias("_hop"))
         improved = rounds.save(
-            offers.join(labels, "id").where(F.col("offer") < F.col("label"))
-            .select("id", F.col("offer").alias("label")))
+            better.join(hop, "offer", "left")
+            .select("id", F.least("offer", F.coalesce("_hop", "offer")).alias("label")))
         if improved.isEmpty():
             break
         labels = rounds.save(

@@ -147,3 +147,14 @@ def test_pagerank_without_edges(spark):
     assert graph.ranks(lines).count() == 0
     loops = spark.createDataFrame([("a a",), ("b b",)], "value string")
     assert sorted(tuple(r) for r in graph.ranks(loops).collect()) == [("a", 0.5), ("b", 0.5)]
+
+
+def test_components_of_a_long_chain(spark):
+    # A path 000-001-...-199 listed in scrambled order, plus a second short path.
+    ids = [f"{i:03d}" for i in range(200)]
+    order = list(range(199))
+    order = order[1::2] + order[::2]
+    lines = [(f"{ids[i + 1]} {ids[i]}",) for i in order] + [("x y",), ("y z",)]
+    got = {r["id"]: (r["component"], r["component_size"])
+           for r in graph.components(spark.createDataFrame(lines, "value string")).collect()}
+    assert got == {**{i: ("000", 200) for i in ids}, "x": ("x", 3), "y": ("x", 3), "z": ("x", 3)}
