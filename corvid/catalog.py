@@ -272,6 +272,11 @@ def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         movie_titles_clean(spark, tables_dir))
 
 
+def user_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of each user's first and latest ten current ratings."""
+    return ratings.user_rating_drift(ratings_latest_per_user_movie(spark, tables_dir), 10)
+
+
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.numeric import is_digits
 from corvid.functions.titles import release_year_int
-from corvid.operators.ordering import global_rank
+from corvid.operators.ordering import global_rank, top_k_per_group
 from corvid.sources.staging import stage
 
 # Half-star rating values, lowest first.
@@ -302,3 +302,35 @@ SELECT genre, count(DISTINCT v.movie_id) AS n_movies, count(*) AS n_ratings, avg
 FROM valid_ratings v JOIN g ON v.movie_id = g.movie_id
 WHERE genre <> '' GROUP BY genre
 """
+
+
+def user_rating_drift(current: DataFrame, k: int = 10) -> DataFrame:
+    """Per user over current ratings: the mean of their first ``k`` and of
+    their latest ``k`` ratings by time (ties by movie id), and the change.
+
+    Users with fewer than 2k ratings share ratings between the two ends.  The
+    first and latest rows come from a salted top-k, so a very active user
+    is not ranked in one task."""
+    earliest = top_k_per_group(current, ["user_id"], [F.asc("rated_at"), F.asc("movie_id")], k)
+    latest = top_k_per_group(current, ["user_id"], [F.desc("rated_at"), F.desc("movie_id")], k)
+    first = earliest.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_first"),
+                                            F.avg("rating").alias("first_avg"))
+    last = latest.groupBy("user_id").agg(F.avg("rating").alias("latest_avg"))
+    return (first.join(last, "user_id")
+            .select("user_id", "n_first", "first_avg", "latest_avg",
+                    (F.col("latest_avg") - F.col("first_avg")).alias("drift")))
+
+
+USER_RATING_DRIFT_SQL = f"""
+WITH {VALID_RATINGS_CTE},
+cur AS (SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS rating, max(rated_at) AS rated_at
+        FROM valid_ratings GROUP BY user_id, movie_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rated_at, movie_id) AS a,
+             row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, movie_id DESC) AS d
+      FROM cur)
+SELECT user_id, count(*) FILTER (WHERE a <= 10) AS n_first,
+       avg(rating) FILTER (WHERE a <= 10) AS first_avg,
+       avg(rating) FILTER (WHERE d <= 10) AS latest_avg,
+       avg(rating) FILTER (WHERE d <= 10) - avg(rating) FILTER (WHERE a <= 10) AS drift
+FROM r GROUP BY user_id
+"""

@@ -186,3 +186,15 @@ def test_group_summary(spark):
     df = spark.createDataFrame([("a", 1), ("a", 3), ("b", None)], "k string, v int")
     got = agg.group_summary(df, ["k"], {"n": F.count("v"), "total": F.sum("v"), "mean": F.avg("v")})
     assert bag(got) == [("a", 2, 4, 2.0), ("b", 0, None, None)]
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    rng = random.Random(5)
+    rows = [("hot" if i % 2 else f"g{i % 7}", rng.randint(0, 50), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, score int, id long").repartition(4)
+    got = ordering.top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 5, salts=8)
+    want = []
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:5]
+        want += [(g, s, i, rank) for rank, (_, s, i) in enumerate(members, start=1)]
+    assert bag(got) == sorted(want, key=repr)
