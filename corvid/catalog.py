@@ -201,6 +201,11 @@ def station_precipitation_totals(spark: SparkSession, tables_dir: str) -> DataFr
     return weather.station_precipitation_totals(weather_ingest_validate(spark, tables_dir))
 
 
+def station_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without checked readings inside each station's span."""
+    return weather.station_gap_days(weather_ingest_validate(spark, tables_dir))
+
+
 def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TMAX readings over three deviations from their station-month mean."""
     return weather.station_anomaly_days(weather_ingest_validate(spark, tables_dir))

@@ -8,7 +8,7 @@ read the output of ``weather_ingest_validate`` instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import tenths_to_units
@@ -328,3 +328,34 @@ SELECT t.station_id, t.obs_date, t.tmax_c, s.mean_c, s.std_c, (t.tmax_c - s.mean
 FROM t JOIN s ON t.station_id = s.station_id AND t.m = s.m
 WHERE s.std_c > 0 AND abs((t.tmax_c - s.mean_c) / s.std_c) > 3.0
 """
+
+
+def station_gap_days(valid: DataFrame) -> DataFrame:
+    """Per station over checked readings: first and last day, days with a
+    reading, days without one in between, and the longest run of such days.
+
+    Readings are first reduced to distinct (station, day) pairs; a station
+    has at most one row per calendar day of the fixed observation span, so
+    ordering a station's days in one window stays bounded however many
+    readings arrive."""
+    days = valid.select("station_id", "obs_date").distinct()
+    w = Window.partitionBy("station_id").orderBy("obs_date")
+    gaps = days.withColumn("_gap", F.datediff("obs_date", F.lag("obs_date").over(w)) - 1)
+    return gaps.groupBy("station_id").agg(
+        F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).cast("bigint").alias("n_gap_days"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap_days"))
+
+
+STATION_GAP_DAYS_SQL = f"""
+WITH {VALID_WEATHER_CTE},
+d AS (SELECT DISTINCT station_id, obs_date FROM valid_weather),
+g AS (SELECT station_id, obs_date,
+             date_diff('day', lag(obs_date) OVER (PARTITION BY station_id ORDER BY obs_date), obs_date) - 1 AS gap
+      FROM d)
+SELECT station_id, min(obs_date) AS first_date, max(obs_date) AS last_date, count(*) AS n_days,
+       CAST(coalesce(sum(gap), 0) AS BIGINT) AS n_gap_days,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
+FROM g GROUP BY station_id
+"""
