@@ -13,15 +13,22 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-CORE = ["movie_stats", "popular_movies", "movie_ratings_titled", "rating_histogram",
-        "avg_friends_by_age", "avg_friends_by_age_rounded", "teen_people", "customer_spend",
-        "station_extremes", "station_measure_extremes", "station_min_temp", "node_degrees",
-        "most_connected_node", "least_connected_nodes", "word_count", "word_count_unicode",
-        "token_total", "min_degree_summary", "ratings_ingest_validate", "ratings_latest_per_user_movie"]
+# Every batch analysis except the Misra-Gries sketch (pandas counts per task by
+# design) and those that run rounds while being built (graph iterations, the
+# rating model), which are checked elsewhere.
+SKIP = {"approx_top_words", "degrees_of_separation", "connected_components", "graph_pagerank",
+        "movie_recommendations"}
+BATCH = sorted(name for name, fn in vars(catalog).items()
+               if callable(fn) and not name.startswith(("_", "stream_")) and name not in SKIP
+               and getattr(fn, "__module__", "") == "corvid.catalog")
 
 
-@pytest.mark.parametrize("name", CORE)
-def test_core_plans_run_without_python(spark, sf001, name):
+def test_batch_analyses_are_listed():
+    assert len(BATCH) >= 60
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_plans_run_without_python(spark, sf001, name):
     text = plan(getattr(catalog, name)(spark, sf001))
     assert "Python" not in text and "ArrowEval" not in text
 
