@@ -75,7 +75,7 @@ def rating_histogram_job(spark: SparkSession, ratings_lines: str, out_dir: str)
     lines = lines.where(F.split(F.col("value"), ",", 4)[2] != "rating")
     parsed = parse_fields(lines, [("user_id", "string"), ("movie_id", "string"),
                                   ("rating", "float")])
-    write_csv(movies.rating_histogram(parsed), out_dir, mode="overwrite", single_file=True,
+    write_csv(movies.rating_histogram(parsed), out_dir, single_file=True,
               order_by=[F.col("rating").asc_nulls_first()])
 
 
@@ -94,9 +94,10 @@ def ratings_ingest_job(spark: SparkSession, ratings_csv: str, out_root: str) ->
     replaces all three."""
     raw = _ratings(spark, ratings_csv)
     valid, rejected = ratings.validate_ratings(raw)
-    write_table(valid.distinct(), f"{out_root}/ratings")
-    write_table(rejected, f"{out_root}/quarantine")
-    write_table(ratings.ratings_rejection_summary(raw), f"{out_root}/rejection_summary")
+    write_table(valid.distinct(), f"{out_root}/ratings", mode="overwrite")
+    write_table(rejected, f"{out_root}/quarantine", mode="overwrite")
+    write_table(ratings.ratings_rejection_summary(raw), f"{out_root}/rejection_summary",
+                mode="overwrite")
 
 
 # --- keyed tables merged batch by batch -------------------------------------------------
@@ -173,10 +174,10 @@ def teen_people_job(spark: SparkSession, people_csv: str, out_dir: str, lo: int
 
 def people_ingest_job(spark: SparkSession, people_csv: str, out_root: str) -> None:
     """Typed people to ``out_root/people``, rejects to ``out_root/quarantine``;
-    a rerun replaces both."""
+    a rerun replaces both (the only folders it overwrites)."""
     valid, rejected = people.validate_people(read_csv(spark, people_csv, PEOPLE_SCHEMA))
-    write_table(valid.dropDuplicates(["id"]), f"{out_root}/people")
-    write_table(rejected, f"{out_root}/quarantine")
+    write_table(valid.dropDuplicates(["id"]), f"{out_root}/people", mode="overwrite")
+    write_table(rejected, f"{out_root}/quarantine", mode="overwrite")
 
 
 def customer_spend_job(spark: SparkSession, purchase_lines: str, out_dir: str) -> None:
@@ -189,10 +190,10 @@ def customer_spend_job(spark: SparkSession, purchase_lines: str, out_dir: str) -
 
 def purchases_ingest_job(spark: SparkSession, purchases_csv: str, out_root: str) -> None:
     """Typed purchases to ``out_root/purchases``, rejects to
-    ``out_root/quarantine``."""
+    ``out_root/quarantine``; a rerun replaces both."""
     valid, rejected = purchases.validate_purchases(read_csv(spark, purchases_csv, PURCHASES_SCHEMA))
-    write_table(valid.distinct(), f"{out_root}/purchases")
-    write_table(rejected, f"{out_root}/quarantine")
+    write_table(valid.distinct(), f"{out_root}/purchases", mode="overwrite")
+    write_table(rejected, f"{out_root}/quarantine", mode="overwrite")
 
 
 # --- weather ---------------------------------------------------------------------
@@ -207,29 +208,29 @@ def station_extremes_job(spark: SparkSession, weather_lines: str, out_dir: str)
 def station_measure_extremes_job(spark: SparkSession, weather_lines: str, out_dir: str) -> None:
     """Least TMIN / greatest TMAX per station from text lines by position."""
     rows = parse_fields(read_lines(spark, weather_lines), WEATHER_FIELDS)
-    write_csv(weather.station_measure_extremes(rows), out_dir, mode="overwrite")
+    write_csv(weather.station_measure_extremes(rows), out_dir)
 
 
 def station_min_temp_job(spark: SparkSession, weather_csv: str, out_dir: str) -> None:
     """Least TMIN per station from the export under a fixed four-column
     schema (later fields are ignored)."""
     rows = read_csv(spark, weather_csv, WEATHER_SCHEMA)
-    write_csv(weather.station_min_temp(rows), out_dir, mode="overwrite")
+    write_csv(weather.station_min_temp(rows), out_dir)
 
 
 def weather_ingest_job(spark: SparkSession, weather_csv: str, out_root: str) -> None:
     """Checked observations to ``out_root/observations``, rejects to
-    ``out_root/quarantine``."""
+    ``out_root/quarantine``; a rerun replaces both."""
     valid, rejected = weather.validate_weather(read_csv(spark, weather_csv, WEATHER_FULL_SCHEMA))
-    write_table(valid.distinct(), f"{out_root}/observations")
-    write_table(rejected, f"{out_root}/quarantine")
+    write_table(valid.distinct(), f"{out_root}/observations", mode="overwrite")
+    write_table(rejected, f"{out_root}/quarantine", mode="overwrite")
 
 
 # --- graph and text --------------------------------------------------------------
 
 def node_degrees_job(spark: SparkSession, graph_lines: str, out_dir: str) -> None:
     """Degrees from the graph file read as text lines."""
-    write_csv(graph_ops.line_degrees(read_lines(spark, graph_lines)), out_dir, mode="overwrite")
+    write_csv(graph_ops.line_degrees(read_lines(spark, graph_lines)), out_dir)
 
 
 def most_connected_node_job(spark: SparkSession, graph_lines: str, names_file: str,
@@ -238,7 +239,7 @@ def most_connected_node_job(spark: SparkSession, graph_lines: str, names_file: s
     space-separated fields with quotes honoured."""
     names = read_csv(spark, names_file, NAMES_SCHEMA, sep=" ")
     most = graph.most_connected_node(graph_ops.line_degrees(read_lines(spark, graph_lines)), names)
-    write_csv(most, out_dir, mode="overwrite", single_file=True)
+    write_csv(most, out_dir, single_file=True)
 
 
 def graph_edge_list_job(spark: SparkSession, graph_lines: str, out_dir: str) -> None:
@@ -254,4 +255,4 @@ def word_count_job(spark: SparkSession, book: str, out_dir: str) -> None:
 
 def word_count_unicode_job(spark: SparkSession, book: str, out_dir: str) -> None:
     """Unicode token frequencies of a text file."""
-    write_csv(text.word_count_unicode(read_lines(spark, book)), out_dir, mode="overwrite")
+    write_csv(text.word_count_unicode(read_lines(spark, book)), out_dir)

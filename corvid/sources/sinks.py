@@ -56,7 +56,7 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "errorifexists", header:
 
 def write_report(df: DataFrame, path: str, headers: Sequence[str] | None = None, *,
                  order_by: Sequence[str | Column] | None = None,
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """A CSV report: CRLF line ends, one file, with the given header names
     (or the column names), or no header at all when ``headers`` is empty."""
     if headers is not None and len(headers) == 0:
@@ -67,9 +67,10 @@ def write_report(df: DataFrame, path: str, headers: Sequence[str] | None = None,
               line_sep="\r\n", headers=headers)
 
 
-def write_table(df: DataFrame, path: str, *, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, *, mode: str = "errorifexists",
                 partition_by: Sequence[str] | None = None) -> None:
-    """Write a Parquet table; by default a rerun replaces it."""
+    """Write a Parquet table; by default an existing one is refused, and
+    ``mode="overwrite"`` replaces it."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

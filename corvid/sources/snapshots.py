@@ -1,24 +1,30 @@
-"""Keyed tables that are updated by merging batches into them.
+"""Keyed tables updated by merging batches into them, and append-only
+histories, on plain Parquet.
 
 Plain Parquet has no MERGE, so a keyed table is a folder of numbered
-snapshots ``v=00000000000000000042``.  Merging batch ``n`` reads the newest
-complete snapshot older than ``n``, replaces the rows whose keys the batch
-carries, adds the new keys, and writes snapshot ``n``.  A snapshot counts
-only once Spark's ``_SUCCESS`` marker is in it, so a stopped write is never
-read, and replaying batch ``n`` rewrites the same snapshot from the same
-base: merging is idempotent per batch number.
-
-Older snapshots are kept; they are the table's history.
+snapshots.  Merging batch ``n`` reads the newest complete snapshot older
+than ``n``, replaces the rows whose keys the batch carries, adds the new
+keys, and writes snapshot ``n``.  A history is a folder of numbered batches,
+each holding the rows that batch added.
+
+Every write goes to a folder of its own (``v=<number>.<attempt>`` or
+``batch=<number>.<attempt>``) and counts only once Spark's ``_SUCCESS``
+marker is in it, so a stopped write is never read.  A number that is already
+complete is not written again: applying the same batch twice is a no-op, and
+nothing an earlier run wrote is ever replaced or removed.  Older snapshots
+are kept as the table's history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PREFIX = "v="
+_VERSION = "v="
+_BATCH = "batch="
 _WIDTH = 20
 
 
@@ -28,25 +34,34 @@ def _fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def snapshot_path(root: str, version: int) -> str:
-    """Folder of snapshot ``version`` under ``root``."""
-    return f"{root.rstrip('/')}/{_PREFIX}{version:0{_WIDTH}d}"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions of complete snapshots under ``root``, ascending."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Number -> folder of the complete writes under ``root`` (the first
+    complete attempt by name when a number has several)."""
     fs, path = _fs(spark, root)
     if not fs.exists(path):
-        return []
+        return {}
     jvm = spark.sparkContext._jvm
-    versions = []
-    for status in fs.listStatus(path):
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        number = int(name[len(prefix):].split(".", 1)[0])
+        found.setdefault(number, f"{root.rstrip('/')}/{name}")
+    return found
+
+
+def _new_attempt(root: str, prefix: str, number: int) -> str:
+    return f"{root.rstrip('/')}/{prefix}{number:0{_WIDTH}d}.{uuid.uuid4().hex}"
+
+
+# --- keyed snapshots ------------------------------------------------------------
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions of complete snapshots under ``root``, ascending."""
+    return sorted(_committed(spark, root, _VERSION))
 
 
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -59,11 +74,12 @@ def read_snapshot(spark: SparkSession, root: str, schema=None,
                   before: int | None = None) -> DataFrame | None:
     """The newest complete snapshot (older than ``before`` when given), or
     ``None`` when there is none."""
-    version = latest_version(spark, root, before=before)
-    if version is None:
+    committed = _committed(spark, root, _VERSION)
+    versions = [v for v in sorted(committed) if before is None or v < before]
+    if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(snapshot_path(root, version))
+    return reader.parquet(committed[versions[-1]])
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -71,57 +87,55 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                   version: int) -> None:
+                   version: int) -> bool:
     """Upsert ``updates`` (one row per key) into the keyed table at ``root``
-    as snapshot ``version``.  Keys match null-safely, so a null key is a key."""
-    base_version = latest_version(spark, root, before=version)
-    if base_version is None:
+    as snapshot ``version``; keys match null-safely, so a null key is a key.
+    Returns False, writing nothing, when that version is already complete."""
+    if version in _committed(spark, root, _VERSION):
+        return False
+    base = read_snapshot(spark, root, updates.schema, before=version)
+    if base is None:
         merged = updates
     else:
-        base = spark.read.schema(updates.schema).parquet(snapshot_path(root, base_version))
         update_keys = updates.select(*keys)
         keep = base.join(update_keys, _key_match(base, update_keys, keys), "left_anti")
         merged = keep.unionByName(updates)
-    merged.write.mode("overwrite").parquet(snapshot_path(root, version))
+    merged.write.mode("errorifexists").parquet(_new_attempt(root, _VERSION, version))
+    return True
 
 
-# --- append-only history -------------------------------------------------------
+# --- append-only history -----------------------------------------------------------
 # Rows that are only ever added (for example every distinct valid rating seen)
-# are kept as one folder per batch, ``batch=00000000000000000042``.  Writing a
-# batch replaces only its own folder, so a replayed batch rewrites the same
-# rows, and each batch costs what it adds, not the size of the history.
-
-_BATCH_PREFIX = "batch="
-
-
-def batch_path(root: str, batch_id: int) -> str:
-    """Folder of history batch ``batch_id`` under ``root``."""
-    return f"{root.rstrip('/')}/{_BATCH_PREFIX}{batch_id:0{_WIDTH}d}"
-
+# are kept as one folder per batch, so each batch costs what it adds, not the
+# size of the history.
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose folder is complete, ascending."""
-    fs, path = _fs(spark, root)
-    if not fs.exists(path):
-        return []
-    jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_BATCH_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(_BATCH_PREFIX):]))
-    return sorted(found)
+    """Batch numbers whose folder is complete, ascending."""
+    return sorted(_committed(spark, root, _BATCH))
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as batch ``batch_id`` of the history at ``root``."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def append_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Add ``df`` as batch ``batch_id`` of the history at ``root``; returns
+    False, writing nothing, when that batch is already complete."""
+    spark = df.sparkSession
+    if batch_id in _committed(spark, root, _BATCH):
+        return False
+    df.write.mode("errorifexists").parquet(_new_attempt(root, _BATCH, batch_id))
+    return True
 
 
 def read_history(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
     """All complete batches (older than ``before`` when given), or ``None``."""
-    ids = [b for b in committed_batches(spark, root) if before is None or b < before]
-    if not ids:
+    committed = _committed(spark, root, _BATCH)
+    paths = [committed[b] for b in sorted(committed) if before is None or b < before]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_latest_batch(spark: SparkSession, root: str, schema) -> DataFrame | None:
+    """The newest complete batch alone, or ``None``."""
+    committed = _committed(spark, root, _BATCH)
+    if not committed:
         return None
-    return spark.read.schema(schema).parquet(*[batch_path(root, b) for b in ids])
+    return spark.read.schema(schema).parquet(committed[max(committed)])

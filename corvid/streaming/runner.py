@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from corvid.sources.snapshots import merge_snapshot, read_snapshot
+from corvid.sources.snapshots import (append_batch, committed_batches, merge_snapshot,
+                                      read_latest_batch, read_snapshot)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType, *,
@@ -84,25 +84,28 @@ def read_result(spark: SparkSession, table_root: str, schema: StructType) -> Dat
 
 
 def run_closing_windows(windows: DataFrame, raw_folder_batch: DataFrame, batch_windows,
-                        out_root: str, checkpoint: str, window_col: str = "window_start",
-                        width_seconds: int = 3600) -> DataFrame:
+                        out_root: str, checkpoint: str, window_col: str = "window_start") -> DataFrame:
     """Run a watermarked window aggregate in append mode, so each window is
     written once, when the watermark passes its end; then, at the end of the
-    input processed now, emit the windows still open from one batch pass
-    over the landed rows (``batch_windows(raw_folder_batch)``).
-
-    Closed windows accumulate in ``out_root/closed`` (exactly-once file sink);
-    the end-of-input emission replaces ``out_root/open``.  Returns both,
-    which together hold every window once."""
+    input processed now, emit the windows still open: those of one batch
+    pass over the landed rows (``batch_windows(raw_folder_batch)``) that are
+    not among the closed ones.
+
+    Closed windows accumulate in ``out_root/closed`` (exactly-once file sink).
+    Each end-of-input emission is written once under ``out_root/open``,
+    numbered after the last micro-batch; the newest one is current.  Returns
+    the closed windows and the current open ones, which together hold every
+    window once."""
     spark = windows.sparkSession
     query = run_appending(windows, f"{out_root}/closed", checkpoint)
     progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    open_windows = batch_windows(raw_folder_batch)
-    if watermark:
-        limit = F.to_timestamp(F.lit(watermark))
-        end = F.col(window_col) + F.expr(f"INTERVAL {int(width_seconds)} SECONDS")
-        open_windows = open_windows.where(end > limit)
-    open_windows.write.mode("overwrite").parquet(f"{out_root}/open")
     closed = spark.read.schema(windows.schema).parquet(f"{out_root}/closed")
-    return closed.unionByName(spark.read.parquet(f"{out_root}/open"))
+    open_root = f"{out_root}/open"
+    # A run that processed input numbers its emission after its last
+    # micro-batch; a run without new input reuses the newest emission.
+    number = int(progress["batchId"]) + 1 if progress else None
+    if number is not None or not committed_batches(spark, open_root):
+        still_open = batch_windows(raw_folder_batch).join(closed.select(window_col), window_col,
+                                                          "left_anti")
+        append_batch(still_open, open_root, 0 if number is None else number)
+    return closed.unionByName(read_latest_batch(spark, open_root, windows.schema))
