@@ -206,6 +206,11 @@ def station_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.station_gap_days(weather_ingest_validate(spark, tables_dir))
 
 
+def station_yearly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slope of each station's yearly mean TMAX."""
+    return weather.station_yearly_trend(weather_ingest_validate(spark, tables_dir))
+
+
 def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TMAX readings over three deviations from their station-month mean."""
     return weather.station_anomaly_days(weather_ingest_validate(spark, tables_dir))

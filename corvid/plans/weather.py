@@ -359,3 +359,27 @@ SELECT station_id, min(obs_date) AS first_date, max(obs_date) AS last_date, coun
        CAST(coalesce(max(gap), 0) AS INTEGER) AS longest_gap_days
 FROM g GROUP BY station_id
 """
+
+
+def station_yearly_trend(valid: DataFrame) -> DataFrame:
+    """Per station over checked TMAX readings: the years covered and the
+    least-squares slope of the yearly mean TMAX in degrees Celsius per year
+    (null with a single year).  Readings are averaged per (station, year)
+    first, so the per-station fit reads one row per year."""
+    yearly = (valid.where(F.col("measure") == "TMAX")
+              .groupBy("station_id", F.year("obs_date").alias("year"))
+              .agg(F.avg(tenths_to_units(F.col("value"))).alias("mean_c")))
+    return yearly.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope("mean_c", F.col("year").cast("double")).alias("slope_c_per_year"))
+
+
+STATION_YEARLY_TREND_SQL = f"""
+WITH {VALID_WEATHER_CTE},
+y AS (SELECT station_id, CAST(year(obs_date) AS INTEGER) AS year, avg(CAST(value AS DOUBLE) / 10) AS mean_c
+      FROM valid_weather WHERE measure = 'TMAX' GROUP BY 1, 2)
+SELECT station_id, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(mean_c, CAST(year AS DOUBLE)) AS slope_c_per_year
+FROM y GROUP BY station_id
+"""
