@@ -282,6 +282,11 @@ def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         movie_titles_clean(spark, tables_dir))
 
 
+def movie_title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids sharing one cleaned title and release year."""
+    return ratings.movie_title_duplicates(movie_titles_clean(spark, tables_dir))
+
+
 def user_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each user's first and latest ten current ratings."""
     return ratings.user_rating_drift(ratings_latest_per_user_movie(spark, tables_dir), 10)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import is_digits
-from corvid.functions.titles import release_year_int
+from corvid.functions.titles import clean_title, release_year_int
 from corvid.operators.ordering import global_rank, top_k_per_group
 from corvid.sources.staging import stage
 
@@ -334,3 +334,32 @@ SELECT user_id, count(*) FILTER (WHERE a <= 10) AS n_first,
        avg(rating) FILTER (WHERE d <= 10) - avg(rating) FILTER (WHERE a <= 10) AS drift
 FROM r GROUP BY user_id
 """
+
+
+def movie_title_duplicates(titles_clean: DataFrame) -> DataFrame:
+    """Groups of movie ids listed under the same cleaned title and release
+    year (years removed, white space collapsed and trimmed; null years equal):
+    the title, year, number of ids and the least and greatest id.  Only
+    groups of two or more ids; untitled movies are left out.  A group is
+    summarised by counts, never listed, so a very common title stays one
+    small row."""
+    keyed = (titles_clean.where(F.col("title").isNotNull())
+             .select(clean_title(F.col("title")).alias("title"),
+                     release_year_int(F.col("title")).alias("release_year"), "movie_id"))
+    return (keyed.groupBy("title", "release_year")
+            .agg(F.count_distinct("movie_id").alias("n_ids"), F.min("movie_id").alias("first_id"),
+                 F.max("movie_id").alias("last_id"))
+            .where(F.col("n_ids") >= 2))
+
+
+MOVIE_TITLE_DUPLICATES_SQL = r"""
+WITH t AS (SELECT movie_id, max(title) AS title FROM movie_titles GROUP BY movie_id),
+k AS (SELECT movie_id,
+             regexp_replace(regexp_replace(regexp_replace(title, '\(\d{4}\)', '', 'g'),
+                                           '[ \t\n\r\f\v]+', ' ', 'g'), '^ | $', '', 'g') AS title,
+             CAST(NULLIF(regexp_extract(title, '\((\d{4})\)', 1), '') AS INTEGER) AS release_year
+      FROM t WHERE title IS NOT NULL)
+SELECT title, release_year, count(DISTINCT movie_id) AS n_ids, min(movie_id) AS first_id,
+       max(movie_id) AS last_id
+FROM k GROUP BY title, release_year HAVING count(DISTINCT movie_id) >= 2
+"""
