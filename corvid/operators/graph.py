@@ -127,19 +127,22 @@ def _adjacency(rounds: "_Rounds", links: DataFrame) -> DataFrame:
     return rounds.save(both_directions(links))
 
 
-def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def hops_from(spark: SparkSession, links: DataFrame, start: str) -> DataFrame:
     """Breadth-first search over undirected ``links`` from ``start``: the least
     number of links to every reachable node (``start`` itself at 0).
 
     Each round joins only the newest frontier to the adjacency and removes
-    nodes already reached.  Every frontier is written once, as its own
-    folder; the nodes reached so far are read as the union of those folders,
-    so a round writes only what it newly reaches."""
+    nodes already reached; the search ends when a round reaches no new node.
+    Every frontier is written once, as its own folder; the nodes reached so
+    far are read as the union of those folders, so a round writes only what
+    it newly reaches."""
     rounds = _Rounds(spark, "hops")
     adjacency = _adjacency(rounds, links)
     frontier = rounds.save(spark.createDataFrame([(start, 0)], "id string, hops int"))
     layers = [rounds.live[-1]]
-    for hop in range(1, max_rounds + 1):
+    hop = 0
+    while True:
+        hop += 1
         visited = spark.read.parquet(*layers)
         reached = (frontier.join(adjacency, frontier["id"] == adjacency["src"])
                    .select(F.col("dst").alias("id")).distinct()
@@ -154,47 +157,64 @@ def hops_from(spark: SparkSession, links: DataFrame, start: str, max_rounds: int
     return result
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Label every node with the least node id (code-point order) of its
-    connected component, and the component's size.
-
-    Minimum-label propagation with pointer jumping: a node takes the least
-    label among its neighbours, and then the label of that label (another
-    member of the same component, never larger), so labels travel along long
-    chains in about logarithmically many rounds.  Only nodes whose label fell
-    in a round send labels in the next one."""
-    spark = nodes.sparkSession
-    rounds = _Rounds(spark, "components")
-    adjacency = _adjacency(rounds, links)
-    labels = rounds.save(nodes.select("id", F.col("id").alias("label")))
-    changed = labels
-    for _ in range(max_rounds):
-        offers = (changed.join(adjacency, changed["id"] == adjacency["src"])
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        better = (offers.join(labels, "id").where(F.col("offer") < F.col("label"))
-                  .select("id", "offer"))
-        hop = labels.select(F.col("id").alias("offer"), F.col("label").alias("_hop"))
-        improved = rounds.save(
-            better.join(hop, "offer", "left")
-            .select("id", F.least("offer", F.coalesce("_hop", "offer")).alias("label")))
-        if improved.isEmpty():
+def component_stars(links: DataFrame) -> tuple[DataFrame, int]:
+    """The least node of the connected component of every node that has a
+    link to another node, as rows (id, component), and the number of rounds.
+
+    ``links`` holds columns a and b in any order; loops and repeats are
+    ignored.  Each round rewires links in two steps: every node points its
+    larger neighbours at the least node it knows (large star), then every
+    node points its smaller neighbours and itself at the least of them
+    (small star).  Components shrink to stars around their least node in a
+    number of rounds logarithmic in their size, whatever order the ids have
+    along a path.  The loop ends when a round changes nothing."""
+    rounds = _Rounds(links.sparkSession, "stars")
+
+    def oriented(df: DataFrame) -> DataFrame:
+        return (df.where(F.col("a") != F.col("b"))
+                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+    def state(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)),
+                            F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    stars = rounds.save(oriented(links))
+    before, done = state(stars), 0
+    while before[0]:
+        done += 1
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("_least"))
+        large = rounds.save(oriented(both.join(least, "a").where(F.col("b") > F.col("a"))
+                                     .select(F.col("b").alias("a"), F.col("_least").alias("b"))))
+        least = large.groupBy("a").agg(F.min("b").alias("_least"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("_least").alias("b"))
+        stars = rounds.save(oriented(
+            small.unionByName(least.select("a", F.col("_least").alias("b")))))
+        rounds.release(stars)
+        after = state(stars)
+        if after == before:
             break
-        labels = rounds.save(
-            labels.join(improved.withColumnRenamed("label", "_new"), "id", "left")
-            .select("id", F.coalesce("_new", "label").alias("label")))
-        changed = improved
-        rounds.release(labels, changed, adjacency)
-    rounds.release(labels)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "label")
-            .select("id", F.col("label").alias("component"), "component_size"))
+        before = after
+    return stars.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        stars.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()), done
+
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Label every node with the least node id (code-point order) of its
+    connected component, and the component's size; a node without links is a
+    component of its own."""
+    linked, _ = component_stars(links)
+    labels = (nodes.join(linked, "id", "left")
+              .select("id", F.coalesce("component", "id").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_rounds: int = 500) -> DataFrame:
     """PageRank over ``edges`` (src, dst) among ``nodes``, dangling nodes
     spreading their rank evenly; iterates until no rank changes by more than
-    ``tol`` relative.
+    ``tol`` relative, and raises if ``max_rounds`` rounds do not get there.
 
     Edges carry 1 / out-degree of their source and are written once; each
     round joins them to the ranks (a shuffle in which adaptive execution
@@ -231,5 +251,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         rounds.release(ranks, weighted)
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_rounds} rounds "
+                           f"(last relative change {change:.3g})")
     rounds.release(ranks)
     return ranks.select("id", "rank")

@@ -147,8 +147,10 @@ def components(lines: DataFrame) -> DataFrame:
 
 
 def ranks(lines: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of every node of the directed graph (nodes: edge ends)."""
-    edges = g.edge_list(lines)
+    """PageRank of every node of the directed graph (nodes: edge ends).
+
+    The edge list is written once, since nodes, weights and degrees all read it."""
+    edges = stage(g.edge_list(lines), "edges")
     nodes = edges.select(F.col("src").alias("id")).unionByName(
         edges.select(F.col("dst").alias("id"))).distinct()
     return g.pagerank(nodes, edges, damping)
