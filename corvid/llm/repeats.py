@@ -2,12 +2,14 @@
 that also starts elsewhere in the corpus.
 
 Finding candidates.  Each window of ``length`` bytes is named after the least
-hash among its ``ANCHOR``-byte pieces.  Equal windows have equal names at equal
+hash among its pieces of a fixed length.  Equal windows have equal names at equal
 offsets, so windows can only match under the same name.  Neighbouring windows
 share their name, so a text falls into a few contexts: the bytes under the
 windows of one name.  Equal contexts repeat in all their windows, whatever the
 number of copies; only where one name has different contexts do bytes need to
-be compared, one copy of each.
+be compared, one copy of each.  A name with very many contexts (a passage that
+countless documents embed) is taken apart first, by naming its windows anew
+after longer pieces; pieces as long as the window leave nothing to compare.
 
 Comparing them.  Contexts are gathered by name, their run-length compressed
 Burrows-Wheeler transform is built, and for the first and last row of each run
@@ -30,11 +32,11 @@ from corvid.llm.texts import Texts, span_hashes, text_blocks
 from corvid.sources.staging import stage
 from corvid.sources.tables import load_table
 
-ANCHOR = 64
+# Lengths of the pieces that name a window, as shares of the window.
+PIECES = (0.16, 0.92, 1.0)
 # Context bytes indexed by one task at a time.
-INDEX_BYTES = 2 << 20
-# Different contexts under one name up to which they are indexed together;
-# the windows of a more crowded name are counted one by one instead.
+INDEX_BYTES = 1 << 20
+# Different contexts under one name up to which they are indexed together.
 CROWDED = 1000
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -58,15 +60,15 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n - width + 1], ahead[width - 1:n])
 
 
-def contexts(block: Texts, length: int) -> tuple[np.ndarray, ...]:
+def contexts(block: Texts, length: int, piece: int) -> tuple[np.ndarray, ...]:
     """Text number, name, content hash, first and last window start (in the
     text) of every context."""
     starts_of = block.offsets
-    pieces = rolling_hashes(block.data, ANCHOR)
+    pieces = rolling_hashes(block.data, piece)
     if len(block.data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.uint64, np.uint64, np.int64, np.int64))
     place = np.arange(len(pieces), dtype=np.uint64)
-    least = sliding_least((pieces & ~_PLACE) | (place & _PLACE), length - ANCHOR + 1)
+    least = sliding_least((pieces & ~_PLACE) | (place & _PLACE), length - piece + 1)
     window = np.arange(len(least))
     owner = np.repeat(np.arange(len(block)), np.diff(starts_of))[:len(least)]
     good = window + length <= starts_of[owner + 1]
@@ -160,41 +162,36 @@ _RANGES = "array<struct<first int, last int>>"
 
 
 def _indexed(rows: pa.Table, length: int) -> pa.Table:
-    """Windows of each context that occur in another one, by their run index."""
-    names, bodies = rows.column("content").to_pylist(), rows.column("body").to_pylist()
-    order = np.argsort(rows.column("name").to_numpy(), kind="stable")
-    named = rows.column("name").to_numpy()[order]
-    found, group, size = [], [], 0
-    for k, at in enumerate(order):
-        group.append(int(at))
-        size += len(bodies[at])
-        closed = k + 1 == len(order) or named[k + 1] != named[k]
-        if closed and (size >= INDEX_BYTES or k + 1 == len(order)):
-            index = RunIndex([bodies[i] for i in group])
-            long = index.matching_statistics() >= length
-            found += [(i, _ranges(long[a:b])) for i, a, b in zip(group, index.bounds, index.bounds[1:])]
-            group, size = [], 0
-    found = [(i, r) for i, r in found if r]
+    """Windows of each context that occur in another one, by their run index.
+    Names stay together; an index takes as many as fit ``INDEX_BYTES``."""
+    names = rows.column("name").to_numpy()
+    order = np.argsort(names, kind="stable")
+    rows, names = rows.take(pa.array(order)), names[order]
+    sizes = np.cumsum(rows.column("size").to_numpy())
+    found, start = [], 0
+    while start < len(names):
+        end = int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + INDEX_BYTES)) + 1
+        end = int(np.searchsorted(names, names[min(end, len(names)) - 1], side="right"))
+        index = RunIndex(rows.column("body").slice(start, end - start).to_pylist())
+        long = index.matching_statistics() >= length
+        found += [(start + k, _ranges(long[a:b])) for k, (a, b) in enumerate(zip(index.bounds, index.bounds[1:]))
+                  if long[a:b].any()]
+        start = end
     ranges = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    return pa.table({"name": rows.column("name").take(pa.array([i for i, _ in found], pa.int64())),
-                     "content": pa.array([names[i] for i, _ in found], pa.int64()),
+    return pa.table({"content": rows.column("content").take(pa.array([k for k, _ in found], pa.int64())),
                      "ranges": pa.array([r for _, r in found], ranges)})
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-                   length: int = 400) -> DataFrame:
-    """Repeated passages of every document that has some, as (``id_col``,
-    spans): sorted, disjoint byte ranges (start, end exclusive) of the UTF-8
-    text.  Matches never cross documents; occurrences within one count, also
-    overlapping ones.  Null texts and texts shorter than ``length`` have none.
-    Ids must be unique."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    kind = docs.schema[id_col].dataType.simpleString()
+def _repeated_windows(texts: DataFrame, length: int, pieces: tuple[int, ...]) -> DataFrame:
+    """Starts of repeated windows in ``texts`` (id, bytes), as rows (id, first,
+    last) of neighbouring starts."""
+    kind = texts.schema["id"].dataType.simpleString()
+    piece, longer = pieces[0], pieces[1:]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                owner, name, content, lo, hi = contexts(block, length)
+                owner, name, content, lo, hi = contexts(block, length, piece)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner + block.first)), pa.array(name.view(np.int64)),
                      pa.array(content.view(np.int64)), pa.array(lo.astype(np.int32)),
@@ -206,61 +203,65 @@ def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     shared = stage(distinct.groupBy("name").agg(F.count(F.lit(1)).alias("variants"), F.max("copies").alias("most"))
                    .where((F.col("variants") > 1) | (F.col("most") > 1)), "shared-names")
     known = stage(distinct.join(shared.select("name", "variants"), "name"), "shared-contexts")
-
-    wanted = (known.where(F.col("variants") > 1).groupBy("one.id")
-              .agg(F.collect_list(F.struct("name", "content", "copies", "variants", "one.lo", "one.hi")).alias("parts")))
-    body = F.col("text").cast("binary")
-    bodies = stage(wanted.join(texts, "id").select(body.alias("bytes"), F.inline("parts"))
-                   .select("name", "content", "copies", "variants",
-                           F.substring("bytes", F.col("lo") + 1, F.col("hi") - F.col("lo") + length).alias("body")),
-                   "context-bytes")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                (bodies.agg(F.sum(F.length("body"))).first()[0] or 0) // INDEX_BYTES)
-    compared = (bodies.where(F.col("variants") <= CROWDED)
-                .groupBy(F.pmod(F.xxhash64("name"), F.lit(tasks)).alias("part"))
-                .applyInArrow(lambda rows: _indexed(rows, length), f"name bigint, content bigint, ranges {_RANGES}"))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                hashes = rolling_hashes(np.frombuffer(row["body"], np.uint8), length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["name"]] * len(hashes), pa.int64()), pa.array([row["content"]] * len(hashes), pa.int64()),
-                     pa.array(np.arange(len(hashes), dtype=np.int32)), pa.array(hashes.view(np.int64))],
-                    ["name", "content", "at", "window"])
-
-    single = bodies.where(F.col("variants") > CROWDED).select("name", "content", "body").mapInArrow(
-        windows, "name bigint, content bigint, at int, window bigint")
-    often = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    counted = (single.join(often, "window").groupBy("name", "content")
-               .agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("ranges")))
-
-    partly = compared.unionByName(counted)
-    whole = (known.where(F.col("copies") > 1)
-             .select("name", "content", F.lit(None).cast(_RANGES).alias("ranges")))
-    marks = stage(whole.unionByName(partly.join(whole.select("name", "content"), ["name", "content"], "left_anti")),
-                  "repeats")
     everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("hi") - F.col("lo")).alias("last")))
-    spans = (found.join(marks, ["name", "content"])
-             .select("id", "lo", F.inline(F.coalesce("ranges", everything)))
-             .groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
-                 (F.col("lo") + F.col("first")).alias("start"),
-                 (F.col("lo") + F.col("last") + length).alias("end")))).alias("ranges")))
+    marks = known.where(F.col("copies") > 1).select("content", F.lit(None).cast(_RANGES).alias("ranges"))
+
+    if longer:
+        wanted = (known.where(F.col("variants") > 1).groupBy("one.id").agg(F.collect_list(
+            F.struct("name", "content", "copies", "variants", "one.lo", "one.hi")).alias("parts")))
+        size = F.col("hi") - F.col("lo") + length
+        # Texts are large beside anything else here: their side is always dealt
+        # out by id, never gathered where the other side happens to lie.
+        bodies = stage(wanted.hint("merge").join(texts, "id").select("bytes", F.inline("parts"))
+                       .select("name", "content", "copies", "variants", size.alias("size"),
+                               F.substring("bytes", F.col("lo") + 1, size).alias("body")), "context-bytes")
+        total = bodies.agg(F.sum("size")).first()[0] or 0
+        tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // INDEX_BYTES)
+        compared = (bodies.where(F.col("variants") <= CROWDED)
+                    .groupBy(F.pmod(F.xxhash64("name"), F.lit(tasks)).alias("part"))
+                    .applyInArrow(lambda rows: _indexed(rows, length), f"content bigint, ranges {_RANGES}"))
+        crowded = bodies.where(F.col("variants") > CROWDED)
+        if not crowded.isEmpty():
+            apart = _repeated_windows(crowded.select(F.col("content").alias("id"), F.col("body").alias("bytes")),
+                                      length, longer)
+            compared = compared.unionByName(apart.groupBy(F.col("id").alias("content")).agg(
+                F.collect_list(F.struct("first", "last")).alias("ranges")))
+        # What has copies is marked as a whole already.
+        marks = marks.unionByName(compared.join(marks.select("content"), "content", "left_anti"))
+
+    return (found.join(stage(marks, "repeats"), "content")
+            .select("id", "lo", F.inline(F.coalesce("ranges", everything)))
+            .select("id", (F.col("lo") + F.col("first")).alias("first"), (F.col("lo") + F.col("last")).alias("last")))
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted ranges joined where they touch or overlap."""
+    for batch in batches:
+        rows = []
+        for ranges in batch.column(1).to_pylist():
+            joined: list[dict] = []
+            for r in ranges:
+                if joined and r["start"] <= joined[-1]["end"]:
+                    joined[-1]["end"] = max(joined[-1]["end"], r["end"])
+                else:
+                    joined.append(r)
+            rows.append(joined)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, batch.column(1).type)], batch.schema.names)
 
-    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for ranges in batch.column(1).to_pylist():
-                joined: list[dict] = []
-                for r in ranges:
-                    if joined and r["start"] <= joined[-1]["end"]:
-                        joined[-1]["end"] = max(joined[-1]["end"], r["end"])
-                    else:
-                        joined.append(r)
-                rows.append(joined)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, batch.column(1).type)], [id_col, "spans"])
 
-    return spans.mapInArrow(merged, f"`{id_col}` {kind}, spans array<struct<start int, end int>>")
+def repeated_spans(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
+                   length: int = 400) -> DataFrame:
+    """Repeated passages of every document that has some, as (``id_col``,
+    spans): sorted, disjoint byte ranges (start, end exclusive) of the UTF-8
+    text.  Matches never cross documents; occurrences within one count, also
+    overlapping ones.  Null texts and texts shorter than ``length`` have none.
+    Ids must be unique."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).cast("binary").alias("bytes"))
+    windows = _repeated_windows(texts, length, tuple(max(int(length * p), 1) for p in PIECES))
+    spans = windows.groupBy(F.col("id").alias(id_col)).agg(F.array_sort(F.collect_list(F.struct(
+        F.col("first").alias("start"), (F.col("last") + length).alias("end")))).alias("spans"))
+    return spans.mapInArrow(_merged, f"`{id_col}` {kind}, spans array<struct<start int, end int>>")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -269,7 +270,7 @@ def without_spans(docs: DataFrame, spans: DataFrame, text: str = "text", id_col:
     starts = F.concat(F.array(F.lit(0)), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.octet_length("body")))
     kept = F.zip_with(starts, ends, lambda a, b: F.substring("body", a + 1, b - a))
-    return (docs.select(id_col, body.alias("body")).join(spans, id_col, "left")
+    return (docs.select(id_col, body.alias("body")).join(spans.hint("merge"), id_col, "left")
             .withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start int, end int>>")))
             .select(id_col, "spans", F.octet_length("body").alias("n_bytes"),
                     F.aggregate(kept, F.lit(b""), lambda a, b: F.concat(a, b)).alias("kept")))

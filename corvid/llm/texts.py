@@ -134,12 +134,12 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def arrow_texts(column: pa.Array | pa.ChunkedArray) -> Texts:
-    """All texts of an Arrow string column, nulls as empty texts."""
+    """All texts of an Arrow string or binary column, nulls as empty texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string())
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     if not len(column):
         return Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64))
     _, where, body = column.buffers()
