@@ -203,7 +203,10 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
             source.close()
 
     stretch = F.floor(F.col("place") / READ_BYTES)
-    return (index.repartition(F.col("file"), stretch).sortWithinPartitions("file", "place")
+    total = index.agg(F.sum("size")).first()[0] or 0
+    # The index is tiny beside the archives: tasks are counted by archive bytes.
+    tasks = max(total // READ_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return (index.repartition(tasks, F.col("file"), stretch).sortWithinPartitions("file", "place")
             .mapInArrow(run, RECORD_SCHEMA))
 
 
