@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from corvid.llm.texts import arrow_texts, text_blocks, window_hashes, window_starts
 from corvid.sources.tables import load_table
@@ -150,7 +151,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     types = [docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()]
     schema = (f"`{id_col}` {types[0]}, `{item_id}` {types[1]}, similarity double, "
               "first_word bigint, n_words bigint")
-    item_type = pa.array([r[0] for r in benchmark.select(item_id).limit(1).collect()]).type
+    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
 
     def scan(ids: list, texts: list[str]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

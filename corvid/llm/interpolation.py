@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.texts import mix, text_blocks
+from corvid.llm.texts import Texts, mix, text_blocks
 from corvid.sources.staging import stage
 from corvid.sources.tables import load_table
 
@@ -47,6 +47,14 @@ def unpack(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, n).T).view("<u8").ravel().astype(np.uint64)
 
 
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens per text, and the hashes of all tokens in order."""
+    words = texts.lower().words()
+    stream = np.full(len(words.starts) + len(texts), END, dtype=np.uint64)
+    stream[np.arange(len(words.starts)) + words.text_of()] = words.hashes()
+    return np.diff(words.bounds) + 1, stream
+
+
 def _coded_blocks(docs: DataFrame, text: str, id_col: str, train: str) -> DataFrame:
     """Blocks of texts: per text its id, its part in training and its number of
     tokens; the block's distinct word hashes by falling frequency; and every
@@ -57,10 +65,8 @@ def _coded_blocks(docs: DataFrame, text: str, id_col: str, train: str) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(2), BLOCK_BYTES):
-                words = block.lower().words()
-                sizes = np.diff(words.bounds) + 1
-                stream = np.full(len(words.starts) + len(block), END, dtype=np.uint64)
-                stream[np.arange(len(words.starts)) + words.text_of()] = words.hashes()
+                part = batch.column(2).slice(block.first, len(block))
+                sizes, stream = map(np.concatenate, zip(*map(_tokens, text_blocks(part))))
                 distinct, token, counts = np.unique(stream, return_inverse=True, return_counts=True)
                 order = np.argsort(-counts, kind="stable")
                 place = np.empty_like(order)
