@@ -1,18 +1,23 @@
 """The analyses bound to the raw tables.
 
 Every function here takes a session and the folder holding the raw Parquet
-tables (``movie_ratings.parquet`` and so on) and returns the lazy result of
-one analysis over the whole tables.  Nothing runs until the caller acts on
-the result.
+tables (``movie_ratings.parquet`` and so on) and returns the result of one
+analysis over the whole tables.  Most run only when the caller acts on the
+result; ranks, size-checked lookups, graph rounds, the rating model, merged
+tables and streams run jobs on the way.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corvid.jobs.batch import merge_latest_ratings, merge_movie_stats
 from corvid.operators import graph as graph_ops
 from corvid.plans import graph, movies, people, purchases, ratings, recommend, text, weather
 from corvid.session import scratch_path
+from corvid.sources.snapshots import read_snapshot
+from corvid.sources.staging import stage
 from corvid.sources.tables import load_table
 from corvid.streaming import analyses as streams
 from corvid.streaming.runner import (read_result, run_appending, run_closing_windows,
@@ -228,12 +233,27 @@ def ratings_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return ratings.ratings_rejection_summary(_t(spark, tables_dir, "movie_ratings"))
 
 
-def ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current rating of every (user, movie)."""
+def _current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid, _ = ratings.validate_ratings(_t(spark, tables_dir, "movie_ratings"))
     return ratings.latest_ratings(valid)
 
 
+def _merged_table(spark: SparkSession, tables_dir: str, merge, table: str, batches: int = 3) -> DataFrame:
+    """The keyed table that merging the checked ratings batch by batch leaves."""
+    valid = stage(ratings_ingest_validate(spark, tables_dir), "valid-ratings")
+    root = scratch_path(spark, "merged")
+    part = F.pmod(F.xxhash64(*valid.columns), F.lit(batches))
+    for k in range(batches):
+        merge(spark, valid.where(part == k), root, k)
+    return read_snapshot(spark, f"{root}/{table}")
+
+
+def ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current rating of every (user, movie), as merging the ratings in
+    batches into a stored table leaves it."""
+    return _merged_table(spark, tables_dir, merge_latest_ratings, "current")
+
+
 def movie_titles_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One title row per movie id."""
     return ratings.movie_titles_clean(_t(spark, tables_dir, "movie_titles"))
@@ -262,7 +282,7 @@ def top_movies_min_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_bias_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped per-movie rating bias over current ratings."""
-    return ratings.movie_bias_baseline(ratings_latest_per_user_movie(spark, tables_dir), 25.0)
+    return ratings.movie_bias_baseline(_current_ratings(spark, tables_dir), 25.0)
 
 
 def ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,7 +293,7 @@ def ratings_by_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten unrated movies per user from a low-rank model of current ratings."""
-    return recommend.movie_recommendations(ratings_latest_per_user_movie(spark, tables_dir), 10)
+    return recommend.movie_recommendations(_current_ratings(spark, tables_dir), 10)
 
 
 def genre_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,13 +309,13 @@ def movie_title_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each user's first and latest ten current ratings."""
-    return ratings.user_rating_drift(ratings_latest_per_user_movie(spark, tables_dir), 10)
+    return ratings.user_rating_drift(_current_ratings(spark, tables_dir), 10)
 
 
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""
-    return ratings.movie_stats_summary(ratings_ingest_validate(spark, tables_dir))
+    return _merged_table(spark, tables_dir, merge_movie_stats, "summary")
 
 
 # --- co-appearance graph ----------------------------------------------------------
@@ -396,7 +416,7 @@ def word_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred most frequent words with approximate counts."""
-    return text.approx_top_words(_t(spark, tables_dir, "book_lines"), 100, 0.001)
+    return text.approx_top_words(_t(spark, tables_dir, "book_lines"), 100)
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:

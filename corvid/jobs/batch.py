@@ -113,18 +113,17 @@ def merge_latest_ratings(spark: SparkSession, valid_batch: DataFrame, table_root
 
     Newer rows replace the current one, older rows leave it unchanged, and a
     batch applied twice changes nothing (its rows are already in the
-    history).  The history grows by the batch's new rows only; the current
-    table is rewritten as a snapshot numbered by the batch, from the state
-    before that number, so a batch cut short is simply run again."""
+    history).  The history grows by the batch's new rows only; the keys the
+    batch touches are recomputed from all of it, so batches may come in any
+    order and a batch cut short is simply run again."""
     batch = valid_batch.distinct()
     history_root, current_root = f"{table_root}/versions", f"{table_root}/current"
-    # State as it was before this batch number, also when the batch is replayed.
-    history = read_history(spark, history_root, batch.schema, before=batch_id)
+    history = read_history(spark, history_root, batch.schema)
     fresh = batch if history is None else batch.join(history, batch.columns, "left_anti")
     append_batch(fresh, history_root, batch_id)
-    fresh = read_history(spark, history_root, batch.schema, before=batch_id + 1)
     touched = batch.select(*LATEST_KEYS).distinct()
-    history_rows = fresh.join(touched, LATEST_KEYS, "left_semi")
+    history_rows = (read_history(spark, history_root, batch.schema)
+                    .join(touched, LATEST_KEYS, "left_semi"))
     merge_snapshot(spark, current_root, ratings.latest_ratings(history_rows), LATEST_KEYS, batch_id)
 
 
@@ -136,10 +135,10 @@ def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: s
     recomputed, from their stored rows; a replayed batch adds nothing new."""
     batch = valid_batch.distinct()
     rows_root, summary_root = f"{table_root}/rows", f"{table_root}/summary"
-    stored = read_history(spark, rows_root, batch.schema, before=batch_id)
+    stored = read_history(spark, rows_root, batch.schema)
     fresh = batch if stored is None else batch.join(stored, batch.columns, "left_anti")
     append_batch(fresh, rows_root, batch_id)
-    all_rows = read_history(spark, rows_root, batch.schema, before=batch_id + 1)
+    all_rows = read_history(spark, rows_root, batch.schema)
     touched = batch.select("movie_id").distinct()
     summary = ratings.movie_stats_summary(all_rows.join(touched, "movie_id", "left_semi"))
     merge_snapshot(spark, summary_root, summary, ["movie_id"], batch_id)

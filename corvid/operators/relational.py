@@ -33,11 +33,12 @@ def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
 
 
 def any_field_in(fields: Sequence[str], values: Iterable) -> Column:
-    """True when at least one of ``fields`` equals one of ``values``.  Built as
-    an OR of IN lists so the scan can use it to skip row groups."""
+    """True when at least one of ``fields`` equals one of ``values``; otherwise
+    false, or null if a field is null, which a filter drops alike.  Plain IN
+    lists joined by OR, which Spark pushes into the scan."""
     values = list(values)
     return reduce(lambda a, b: a | b,
-                  [F.coalesce(F.col(f).isin(values), F.lit(False)) for f in fields])
+                  [F.col(f).isin(values) for f in fields])
 
 
 def filter_any_field(df: DataFrame, fields: Sequence[str], values: Iterable) -> DataFrame:

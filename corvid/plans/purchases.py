@@ -71,7 +71,7 @@ def customer_spend_ranked(valid: DataFrame) -> DataFrame:
     ranked = global_rank(totals, [("total_spend", False)], name="spend_rank", ties="rank",
                          stage_input=False)
     return (ranked.select("customer_id", "total_spend", "spend_rank",
-                          (F.col("total_spend").cast("double") / grand).alias("share"))
+                          F.try_divide(F.col("total_spend").cast("double"), grand).alias("share"))
             .orderBy("spend_rank", "customer_id"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import (ASCII_SEPARATOR, STOP_WORDS, UNICODE_SEPARATOR,
                                    strip_non_ascii, tokenize_unicode)
+from corvid.sources.staging import stage
 
 
 def ascii_words(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -99,55 +100,29 @@ FROM word_counts GROUP BY 1
 def approx_distinct_words(lines: DataFrame, value: str = "value", lg_k: int = 16) -> DataFrame:
     """HyperLogLog estimate of the number of distinct Unicode tokens (empty
     token included): one bounded sketch per task, merged; relative standard
-    error about 1.04 / sqrt(2^lg_k), 0.41% for the default."""
+    error about 1.04 / sqrt(2^lg_k), 0.41% for the default.  Sketches skip empty
+    strings, hence the mark before each token."""
     return unicode_tokens(lines, value).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("bigint").alias("approx_words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("_"), "word"), lg_k)).cast("bigint").alias("approx_words"))
 
 
-def frequent_items(items: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Misra-Gries summary of ``column``: (item, approx_count) for at most
-    ``capacity`` items per task, merged by item.
-
-    Each task counts Arrow batches of its items with pandas and, whenever it
-    holds more than ``capacity`` counters, subtracts the (capacity+1)-th
-    largest count from all of them and drops those that reach zero.  Each
-    such cut lowers any estimate by at most 1/(capacity+1) of the mass it
-    removes, so every merged estimate lies at most total/(capacity+1) below
-    the true count, and no task shuffles more than ``capacity`` rows.
-
-    The task function is self-contained (it imports what it needs), so
-    executors need nothing of this package."""
-
-    def summarize(batches):
-        import pandas
-
-        def shrink(counts):
-            if len(counts) <= capacity:
-                return counts
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            reduced = counts - cut
-            return reduced[reduced > 0]
-
-        counts = pandas.Series(dtype="int64")
-        for batch in batches:
-            vc = batch[column].value_counts()
-            counts = vc if counts.empty else counts.add(vc, fill_value=0).astype("int64")
-            counts = shrink(counts)
-        if not counts.empty:
-            yield pandas.DataFrame({"item": counts.index.astype(str), "count": counts.values})
-
-    partial = items.select(column).mapInPandas(summarize, "item string, count long")
-    return partial.groupBy("item").agg(F.sum("count").alias("approx_count"))
-
-
-def approx_top_words(lines: DataFrame, k: int = 100, error: float = 0.001,
+def approx_top_words(lines: DataFrame, k: int = 100, tracked: int = 10_000,
                      value: str = "value") -> DataFrame:
-    """The ``k`` most frequent ASCII words with counts at most ``error`` times
-    the total number of words below the true counts."""
-    capacity = max(int(1.0 / error), k)
-    summary = frequent_items(ascii_words(lines, value), "word", capacity)
-    return (summary.orderBy(F.desc("approx_count"), F.asc("item")).limit(k)
-            .select(F.col("item").alias("word"), "approx_count"))
+    """The ``k`` most frequent ASCII words with approximate counts.
+
+    Every task keeps a sketch of at most ``tracked`` words, and sketches merge;
+    the error of a count shrinks in proportion to ``tracked``.  Where words are
+    too evenly spread for the sketch to name ``k`` of them, other words of the
+    text fill the list with count 0, which is within the same error."""
+    words = ascii_words(lines, value).select("word")
+    top = stage(words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+                .select(F.inline("top")).select(F.col("item").alias("word"),
+                                                F.col("count").alias("approx_count")), "top-words")
+    if top.count() < k:
+        others = (words.distinct().join(top, "word", "left_anti").orderBy("word").limit(k)
+                  .select("word", F.lit(0).cast("bigint").alias("approx_count")))
+        top = top.unionByName(others)
+    return top.orderBy(F.desc("approx_count"), F.asc("word")).limit(k)
 
 
 _UNICODE_TOKENS_CTE = r"""

@@ -2,12 +2,13 @@
 histories, on plain Parquet.
 
 Plain Parquet has no MERGE, so a keyed table is a folder of numbered
-snapshots.  Merging batch ``n`` reads the newest complete snapshot older
-than ``n``, replaces the rows whose keys the batch carries, adds the new
-keys, and writes snapshot ``n``.  A history is a folder of numbered batches,
+snapshots.  Merging a batch reads the newest complete snapshot, replaces the
+rows whose keys the batch carries, adds the new keys, and writes the next
+snapshot, whose name also records the batch; so batches may arrive in any
+order and each is applied once.  A history is a folder of numbered batches,
 each holding the rows that batch added.
 
-Every write goes to a folder of its own (``v=<number>.<attempt>`` or
+Every write goes to a folder of its own (``v=<number>.<batch>.<attempt>`` or
 ``batch=<number>.<attempt>``) and counts only once Spark's ``_SUCCESS``
 marker is in it, so a stopped write is never read.  A number that is already
 complete is not written again: applying the same batch twice is a no-op, and
@@ -53,8 +54,8 @@ def _committed(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     return found
 
 
-def _new_attempt(root: str, prefix: str, number: int) -> str:
-    return f"{root.rstrip('/')}/{prefix}{number:0{_WIDTH}d}.{uuid.uuid4().hex}"
+def _new_attempt(root: str, prefix: str, number: int, note: str = "") -> str:
+    return f"{root.rstrip('/')}/{prefix}{number:0{_WIDTH}d}.{note}{uuid.uuid4().hex}"
 
 
 # --- keyed snapshots ------------------------------------------------------------
@@ -64,6 +65,12 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(_committed(spark, root, _VERSION))
 
 
+def applied_batches(spark: SparkSession, root: str) -> set[int]:
+    """Batches merged into the keyed table at ``root`` so far."""
+    folders = _committed(spark, root, _VERSION).values()
+    return {int(folder.rsplit("/", 1)[1].split(".")[1]) for folder in folders}
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Newest complete snapshot version (older than ``before`` when given)."""
     versions = [v for v in committed_versions(spark, root) if before is None or v < before]
@@ -87,20 +94,23 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                   version: int) -> bool:
-    """Upsert ``updates`` (one row per key) into the keyed table at ``root``
-    as snapshot ``version``; keys match null-safely, so a null key is a key.
-    Returns False, writing nothing, when that version is already complete."""
-    if version in _committed(spark, root, _VERSION):
+                   batch_id: int) -> bool:
+    """Upsert ``updates`` (one row per key) as batch ``batch_id`` into the newest
+    snapshot of the keyed table at ``root``; keys match null-safely, so a null
+    key is a key.  Returns False, writing nothing, when that batch has been
+    merged before."""
+    if batch_id in applied_batches(spark, root):
         return False
-    base = read_snapshot(spark, root, updates.schema, before=version)
+    newest = latest_version(spark, root)
+    base = read_snapshot(spark, root, updates.schema)
     if base is None:
         merged = updates
     else:
         update_keys = updates.select(*keys)
         keep = base.join(update_keys, _key_match(base, update_keys, keys), "left_anti")
         merged = keep.unionByName(updates)
-    merged.write.mode("errorifexists").parquet(_new_attempt(root, _VERSION, version))
+    merged.write.mode("errorifexists").parquet(_new_attempt(
+        root, _VERSION, 0 if newest is None else newest + 1, f"{batch_id}."))
     return True
 
 

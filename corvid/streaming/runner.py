@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from corvid.session import is_folder
 from corvid.sources.snapshots import (append_batch, committed_batches, merge_snapshot,
                                       read_latest_batch, read_snapshot)
 
@@ -29,9 +30,12 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType, *,
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, *,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream table ``name`` of a tables folder; its schema is read from the
-    Parquet footer."""
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").schema
+    """Stream table ``name`` of a tables folder, whether it is one file or a
+    folder of part files; its schema is read from the Parquet footer."""
+    table = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    if is_folder(spark, table):
+        return parquet_stream(spark, table, schema, files_per_batch=files_per_batch)
     return parquet_stream(spark, tables_dir, schema, glob=f"{name}.parquet",
                           files_per_batch=files_per_batch)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from corvid import catalog
-from corvid.plans import text
+from corvid.plans import movies, text
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -62,12 +62,19 @@ def test_top_words_within_error(spark, tables):
             assert w in got
 
 
-def test_frequent_items_with_tight_capacity(spark):
-    # Many distinct items and a small capacity force the counters to shrink.
-    items = spark.createDataFrame([(f"w{i % 500}" if i % 3 else "hot",) for i in range(20000)], "w string")
-    summary = {r[0]: r[1] for r in text.frequent_items(items.repartition(4), "w", 50).collect()}
-    true_hot = sum(1 for i in range(20000) if i % 3 == 0)
-    assert true_hot - 20000 / 51 <= summary["hot"] <= true_hot
+def test_top_words_of_evenly_spread_text(spark):
+    """5,000 words once each still give a full list; counts are within the error."""
+    lines = spark.createDataFrame([(" ".join(f"w{k}" for k in range(5000)),)], "value string")
+    found = text.approx_top_words(lines).collect()
+    assert len({r["word"] for r in found}) == 100
+    assert all(0 <= r["approx_count"] <= 6 for r in found)
+
+
+def test_sketches_count_empty_strings(spark):
+    blank = spark.createDataFrame([("",), ("",)], "value string")
+    assert text.approx_distinct_words(blank).first()[0] == 1
+    seen = spark.createDataFrame([("1", ""), ("1", "a"), ("1", None)], "movie_id string, user_id string")
+    assert movies.approx_distinct_viewers(seen).first()["approx_viewers"] == 2
 
 
 def test_distinct_words_within_two_percent(spark, tables):

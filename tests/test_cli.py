@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 
@@ -29,7 +30,7 @@ def test_batch_and_stream_jobs_by_name(spark, data_root, tmp_out):
 
     landing = os.path.join(tmp_out, "landing")
     os.makedirs(landing)
-    os.link(os.path.join(tables, "book_lines.parquet"), os.path.join(landing, "a.parquet"))
+    shutil.copyfile(os.path.join(tables, "book_lines.parquet"), os.path.join(landing, "a.parquet"))
     streamed = os.path.join(tmp_out, "streamed")
     main(["stream", "word-count", landing, streamed])
     assert bag(read_snapshot(spark, os.path.join(streamed, "table"))) == bag(catalog.word_count(spark, tables))

@@ -158,3 +158,13 @@ def test_components_of_a_long_chain(spark):
     got = {r["id"]: (r["component"], r["component_size"])
            for r in graph.components(spark.createDataFrame(lines, "value string")).collect()}
     assert got == {**{i: ("000", 200) for i in ids}, "x": ("x", 3), "y": ("x", 3), "z": ("x", 3)}
+
+
+def test_components_of_a_badly_numbered_path(spark):
+    """A path 0, n-1, ..., 1 settles in a few rounds, not one per node."""
+    n = 400
+    path = [0, *range(n - 1, 0, -1)]
+    links = spark.createDataFrame(list(zip(path, path[1:])), "a bigint, b bigint")
+    found, rounds = g.component_stars(links)
+    assert {tuple(r) for r in found.collect()} == {(k, 0) for k in range(n)}
+    assert rounds <= 15

@@ -193,6 +193,20 @@ def test_merges_match_one_batch(spark, exported, tmp_out, slices, order):
         bag(want.select("movie_id", "ratings_count", "distinct_viewers", "last_rated_at"))
 
 
+def test_merges_with_a_late_batch_number(spark, tmp_out):
+    """Batches numbered 0, 2, 1 leave the table that one batch leaves."""
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+    rows = spark.sql("SELECT id % 5 AS user_id, id % 7 AS movie_id, CAST(id % 10 + 1 AS DOUBLE) / 2 AS rating,"
+                     " timestamp_seconds(id) AS rated_at FROM range(60)")
+    rows = spark.createDataFrame(rows.collect(), schema)
+    for k in (0, 2, 1):
+        part = rows.where(F.second("rated_at") % 3 == k)
+        batch.merge_latest_ratings(spark, part, f"{tmp_out}/late", k)
+        batch.merge_movie_stats(spark, part, f"{tmp_out}/late", k)
+    assert bag(read_snapshot(spark, f"{tmp_out}/late/current")) == bag(ratings.latest_ratings(rows))
+    assert bag(read_snapshot(spark, f"{tmp_out}/late/summary")) == bag(ratings.movie_stats_summary(rows))
+
+
 def test_people_purchases_weather_ingest_jobs(spark, exported, tmp_out):
     from corvid.plans import people, purchases, weather
     tables = exported["tables"]

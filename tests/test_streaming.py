@@ -152,3 +152,12 @@ def test_stream_job_over_a_landing_folder(spark, small, tmp_out):
         run_stream_job(spark, "word-count", landing, out)
     raw = spark.read.parquet(os.path.join(small, "book_lines.parquet"))
     assert bag(read_snapshot(spark, os.path.join(out, "table"))) == bag(text.word_count(raw))
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_out):
+    from corvid import catalog
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "movie_ratings.parquet"))
+    source.repartition(3).write.parquet(os.path.join(tmp_out, "movie_ratings.parquet"))
+    got = catalog.stream_rating_histogram(spark, tmp_out)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        map(tuple, catalog.rating_histogram(spark, tmp_out).collect()), key=repr)
