@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...], te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _languages(samples)
         for batch in batches:
-            for block in text_blocks(batch.column(1), 1 << 22):
+            for block in text_blocks(batch.column(1), 1 << 21):
                 letters, phrases = known.phrases(block)
                 some = letters > 0
                 best = phrases.argmin(0)

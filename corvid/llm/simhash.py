@@ -61,7 +61,7 @@ def shingle_values(block: Texts, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((digest(line[a:b], 42) for a, b in spans), np.uint64, len(first)), bounds
 
 
-def majority_bits(values: np.ndarray, bounds: np.ndarray, at_once: int = 1 << 18) -> np.ndarray:
+def majority_bits(values: np.ndarray, bounds: np.ndarray, at_once: int = 1 << 15) -> np.ndarray:
     """Per text the 64-bit value of bits set in more than half of its values;
     zero for a text without values."""
     votes = np.zeros((len(bounds) - 1, BITS), dtype=np.int64)
