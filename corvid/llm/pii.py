@@ -214,7 +214,7 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data(load_table(spark, tables_dir, "documents"))
     joined = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("bigint")
-              .alias(f"n_{kind}") for kind in KINDS]
+    of_kind = lambda kind: F.filter("plain", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(joined("plain"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))

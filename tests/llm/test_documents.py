@@ -213,3 +213,13 @@ def test_archive_round_trip(spark, tmp_out, none):
             assert got[i]["record_type"] == "revisit" and got[i]["refers_to"] == "urn:page:3"
         else:
             assert got[i]["record_type"] == "response" and bytes(got[i]["payload"]) == body
+
+
+def test_personal_data_report(spark, tmp_out):
+    texts = ["é a@b.co or c at d dot org, 10.0.0.1", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(
+        f"{tmp_out}/documents.parquet")
+    got = {r["doc_id"]: tuple(r)[1:] for r in pii.personal_data_report(spark, tmp_out).collect()}
+    digest = lambda spans: hashlib.sha256(spans.encode()).hexdigest()
+    assert got == {0: (1, 1, 0, 0, digest("email:2:8,ip:28:36"), "email:2:8,email:12:26,ip:28:36"),
+                   1: (0, 0, 0, 0, digest(""), "")}
