@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from corvid.jobs.batch import merge_latest_ratings, merge_movie_stats
 from corvid.operators import graph as graph_ops
-from corvid.plans import graph, movies, people, purchases, ratings, recommend, text, weather
+from corvid.plans import (customers, graph, movies, people, purchases, ratings, recommend, text, viewers,
+                          weather)
 from corvid.session import scratch_path
-from corvid.sources.snapshots import read_snapshot
+from corvid.sources.snapshots import merge_snapshot, read_snapshot
 from corvid.sources.staging import stage
 from corvid.sources.tables import load_table
 from corvid.streaming import analyses as streams
@@ -90,6 +91,12 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movies.approx_rating_quantiles(_t(spark, tables_dir, "movie_ratings"))
 
 
+def unmatched_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie ids found only in the ratings or only in the movie list."""
+    return movies.unmatched_movies(_t(spark, tables_dir, "movie_ratings"),
+                                   _t(spark, tables_dir, "movie_titles"))
+
+
 # --- people ---------------------------------------------------------------------
 
 def avg_friends_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +151,21 @@ def customer_item_concentration(spark: SparkSession, tables_dir: str) -> DataFra
     return purchases.customer_item_concentration(purchases_ingest_validate(spark, tables_dir))
 
 
+def purchase_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases over a hundred times what the customer usually pays."""
+    return purchases.purchase_outliers(purchases_ingest_validate(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four groups of customers by how often they buy and how much they spend."""
+    return customers.customer_segments(purchases_ingest_validate(spark, tables_dir))
+
+
+def item_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which items customers tend to buy who also bought certain others."""
+    return customers.item_association_rules(purchases_ingest_validate(spark, tables_dir))
+
+
 # --- weather --------------------------------------------------------------------
 
 def station_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,6 +243,15 @@ def station_anomaly_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.station_anomaly_days(weather_ingest_validate(spark, tables_dir))
 
 
+def station_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All measures of a station's day side by side, merged into a stored table
+    keyed by station and day."""
+    daily = weather.station_daily_table(weather_ingest_validate(spark, tables_dir))
+    root = scratch_path(spark, "station-days")
+    merge_snapshot(spark, root, daily, ["station_id", "obs_date"], 0)
+    return read_snapshot(spark, root)
+
+
 # --- movie ratings, checked ------------------------------------------------------
 
 def ratings_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,6 +349,28 @@ def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged_table(spark, tables_dir, merge_movie_stats, "summary")
 
 
+def rating_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the rating model on each user's latest ratings, beside two
+    simple baselines."""
+    return recommend.rating_model_evaluation(_current_ratings(spark, tables_dir))
+
+
+def user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ratings per genre against their own mean."""
+    return viewers.user_genre_profile(_current_ratings(spark, tables_dir),
+                                      movie_titles_clean(spark, tables_dir))
+
+
+def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new users who still rate in later months."""
+    return viewers.user_cohort_retention(ratings_ingest_validate(spark, tables_dir))
+
+
+def user_rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sittings in which a user rates movies one after another."""
+    return viewers.user_rating_sessions(ratings_ingest_validate(spark, tables_dir))
+
+
 # --- co-appearance graph ----------------------------------------------------------
 
 def node_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -382,6 +435,11 @@ def graph_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.ranks(_t(spark, tables_dir, "graph_lines"))
 
 
+def graph_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Triangles around every node and how closely its neighbours are linked."""
+    return graph.triangles(_t(spark, tables_dir, "graph_lines"))
+
+
 # --- book text --------------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.session import scratch_path
+from corvid.sources.staging import stage
 
 
 class _Rounds:
@@ -117,6 +118,40 @@ def undirected_degree(links: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count(F.lit(1)).alias("degree"))
 
 
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """Per linked node its degree, the triangles it is a corner of, and the
+    share of its pairs of neighbours that are linked (null with one neighbour).
+
+    Every link points from the end with fewer links to the end with more.  Each
+    node then points at no more than the square root of twice the links, hubs
+    included, and a triangle is found once: where both ends of a link point at
+    the same third node."""
+    links = stage(links, "links")
+    degrees = stage(undirected_degree(links), "degrees")
+    a, b = (degrees.select(F.col("id").alias(end), F.col("degree").alias(f"_{end}")) for end in "ab")
+    ends = F.array_sort(F.array(F.struct(F.col("_a").alias("d"), F.col("a").alias("id")),
+                                F.struct(F.col("_b").alias("d"), F.col("b").alias("id"))))
+    pointed = stage(links.join(a, "a").join(b, "b").select(ends.alias("_e"))
+                    .select(F.col("_e")[0]["id"].alias("low"), F.col("_e")[1]["id"].alias("high")), "pointed")
+    out = pointed.groupBy("low").agg(F.collect_set("high").alias("_out"))
+    common = (pointed.join(out, "low")
+              .join(out.select(F.col("low").alias("high"), F.col("_out").alias("_far")), "high")
+              .select("low", "high", F.array_intersect("_out", "_far").alias("_third"))
+              .where(F.size("_third") > 0))
+
+    def corner(node, n):
+        return F.struct(node.alias("id"), n.cast("bigint").alias("n"))
+
+    met = F.size("_third")
+    corners = F.concat(F.array(corner(F.col("low"), met), corner(F.col("high"), met)),
+                       F.transform("_third", lambda node: corner(node, F.lit(1))))
+    counts = common.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("_n"))
+    n = F.coalesce("_n", F.lit(0)).cast("bigint")
+    pairs = F.col("degree") * (F.col("degree") - 1) / 2
+    return degrees.join(counts, "id", "left").select(
+        "id", "degree", n.alias("triangles"), F.try_divide(n.cast("double"), pairs).alias("clustering"))
+
+
 def _adjacency(rounds: "_Rounds", links: DataFrame) -> DataFrame:
     """Both directions of every link, written once as Parquet.
 

@@ -154,3 +154,24 @@ def ranks(lines: DataFrame, damping: float = 0.85) -> DataFrame:
     nodes = edges.select(F.col("src").alias("id")).unionByName(
         edges.select(F.col("dst").alias("id"))).distinct()
     return g.pagerank(nodes, edges, damping)
+
+
+def triangles(lines: DataFrame) -> DataFrame:
+    """Per linked node: degree, triangles it belongs to, and the share of its
+    pairs of neighbours that are linked (null with one neighbour)."""
+    return g.triangle_counts(g.undirected_links(g.edge_list(lines)))
+
+
+GRAPH_TRIANGLES_SQL = f"""
+WITH {_EDGES_CTE},
+links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst),
+degrees AS (SELECT id, count(*) AS degree FROM (SELECT a AS id FROM links UNION ALL SELECT b FROM links)
+            GROUP BY id),
+found AS (SELECT x.a AS p, x.b AS q, y.b AS r FROM links x JOIN links y ON x.b = y.a
+          JOIN links z ON z.a = x.a AND z.b = y.b),
+corners AS (SELECT id, count(*) AS n FROM (SELECT p AS id FROM found UNION ALL SELECT q FROM found
+                                           UNION ALL SELECT r FROM found) GROUP BY id)
+SELECT d.id, degree, coalesce(n, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(n, 0) / (degree * (degree - 1) / 2) END AS clustering
+FROM degrees d LEFT JOIN corners c ON c.id = d.id
+"""

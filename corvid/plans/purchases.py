@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import exact_sum, is_digits, to_cents
@@ -117,3 +117,49 @@ SELECT customer_id, count(*) AS n_items, CAST(sum(spend) AS DECIMAL(38, 2)) AS t
          AS top_item_share
 FROM r GROUP BY customer_id
 """
+
+
+def _usual_amounts(valid: DataFrame) -> DataFrame:
+    """Exact median of each customer's amounts above zero.
+
+    Amounts are counted in narrow ranges first (about 0.3% wide), and only the
+    range that holds the middle is put in order: no task sorts all amounts of a
+    customer."""
+    amounts = (valid.where(F.col("amount") > 0).groupBy("customer_id", "amount")
+               .agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("_range", F.floor(F.log2(F.col("amount").cast("double") * 100) * 256)))
+    customer = Window.partitionBy("customer_id")
+    ranges = (amounts.groupBy("customer_id", "_range").agg(F.sum("n").alias("_in"))
+              .withColumn("_upto", F.sum("_in").over(customer.orderBy("_range")))
+              .withColumn("_all", F.sum("_in").over(customer))
+              .withColumn("_low", F.floor((F.col("_all") + 1) / 2))
+              .withColumn("_high", F.floor(F.col("_all") / 2) + 1)
+              .withColumn("_before", F.col("_upto") - F.col("_in"))
+              .where((F.col("_upto") >= F.col("_low")) & (F.col("_before") < F.col("_high"))))
+    in_range = Window.partitionBy("customer_id", "_range").orderBy("amount")
+    middle = (amounts.join(ranges.select("customer_id", "_range", "_before", "_low", "_high"),
+                           ["customer_id", "_range"])
+              .withColumn("_at", F.col("_before") + F.sum("n").over(in_range))
+              .where((F.col("_at") >= F.col("_low")) & (F.col("_at") - F.col("n") < F.col("_high"))))
+    value = F.col("amount").cast("double")
+    return middle.groupBy("customer_id").agg(((F.min(value) + F.max(value)) / 2).alias("usual_amount"))
+
+
+def purchase_outliers(valid: DataFrame, factor: float = 100.0) -> DataFrame:
+    """Purchases over ``factor`` times what their customer usually pays (the
+    median of the amounts above zero), as a misplaced decimal point gives."""
+    stored = stage(valid, "checked-purchases")
+    amount = F.col("amount").cast("double")
+    return (stored.join(_usual_amounts(stored), "customer_id")
+            .where(amount > factor * F.col("usual_amount"))
+            .select("customer_id", "item_id", "amount", "usual_amount",
+                    (amount / F.col("usual_amount")).alias("ratio")))
+
+
+PURCHASE_OUTLIERS_SQL = f"""
+WITH {VALID_PURCHASES_CTE},
+u AS (SELECT customer_id, median(CAST(amount AS DOUBLE)) AS usual_amount
+      FROM valid_purchases WHERE amount > 0 GROUP BY customer_id)
+SELECT customer_id, item_id, amount, usual_amount, CAST(amount AS DOUBLE) / usual_amount AS ratio
+FROM valid_purchases JOIN u USING (customer_id) WHERE CAST(amount AS DOUBLE) > 100 * usual_amount
+"""

@@ -383,3 +383,34 @@ SELECT station_id, count(*) AS n_years, min(year) AS first_year, max(year) AS la
        regr_slope(mean_c, CAST(year AS DOUBLE)) AS slope_c_per_year
 FROM y GROUP BY station_id
 """
+
+
+# Column of the daily table, and what its readings are divided by, per measure.
+DAILY_COLUMNS = {"TMAX": ("tmax_c", 10), "TMIN": ("tmin_c", 10), "TAVG": ("tavg_c", 10),
+                 "PRCP": ("prcp_mm", 10), "SNOW": ("snow_mm", 1), "SNWD": ("snwd_mm", 1)}
+
+
+def station_daily_table(valid: DataFrame) -> DataFrame:
+    """One row per station and day, each measure in a column of its own in
+    Celsius or millimetres.  Of several readings TMIN takes the least, every
+    other measure the greatest."""
+    v = F.col("value").cast("double")
+    columns = []
+    for measure, (name, scale) in DAILY_COLUMNS.items():
+        extreme = F.min if measure == "TMIN" else F.max
+        columns.append((extreme(F.when(F.col("measure") == measure, v)) / scale).alias(name))
+    return valid.groupBy("station_id", "obs_date").agg(*columns)
+
+
+STATION_DAILY_TABLE_SQL = f"""
+WITH {VALID_WEATHER_CTE},
+v AS (SELECT station_id, obs_date, measure, CAST(value AS DOUBLE) AS value FROM valid_weather)
+SELECT station_id, obs_date,
+       max(value) FILTER (WHERE measure = 'TMAX') / 10 AS tmax_c,
+       min(value) FILTER (WHERE measure = 'TMIN') / 10 AS tmin_c,
+       max(value) FILTER (WHERE measure = 'TAVG') / 10 AS tavg_c,
+       max(value) FILTER (WHERE measure = 'PRCP') / 10 AS prcp_mm,
+       max(value) FILTER (WHERE measure = 'SNOW') AS snow_mm,
+       max(value) FILTER (WHERE measure = 'SNWD') AS snwd_mm
+FROM v GROUP BY station_id, obs_date
+"""
