@@ -241,6 +241,22 @@ def most_connected_node_job(spark: SparkSession, graph_lines: str, names_file: s
     write_csv(most, out_dir, single_file=True)
 
 
+def most_connected_message_job(spark: SparkSession, graph_lines: str, names_file: str,
+                               out_dir: str) -> None:
+    """The announcement line of the most connected node, as a text file."""
+    names = read_csv(spark, names_file, NAMES_SCHEMA, sep=" ")
+    most = graph.most_connected_node(graph_ops.line_degrees(read_lines(spark, graph_lines)), names)
+    graph.most_connected_message(most).coalesce(1).write.text(out_dir)
+
+
+def least_connected_nodes_job(spark: SparkSession, graph_lines: str, names_file: str,
+                              out_dir: str) -> None:
+    """All nodes at the lowest degree with their names, by name descending."""
+    names = read_csv(spark, names_file, NAMES_SCHEMA, sep=" ")
+    least = graph.least_connected_nodes(graph_ops.line_degrees(read_lines(spark, graph_lines)), names)
+    write_csv(least, out_dir)
+
+
 def graph_edge_list_job(spark: SparkSession, graph_lines: str, out_dir: str) -> None:
     """The directed edge list, written as a Parquet table."""
     write_table(graph_ops.edge_list(read_lines(spark, graph_lines)), out_dir)
@@ -255,3 +271,8 @@ def word_count_job(spark: SparkSession, book: str, out_dir: str) -> None:
 def word_count_unicode_job(spark: SparkSession, book: str, out_dir: str) -> None:
     """Unicode token frequencies of a text file."""
     write_csv(text.word_count_unicode(read_lines(spark, book)), out_dir)
+
+
+def token_total_job(spark: SparkSession, book: str, out_dir: str) -> None:
+    """Number of Unicode tokens of a text file, empty ones included."""
+    write_csv(text.token_total(read_lines(spark, book)), out_dir, single_file=True)

@@ -1,4 +1,4 @@
-"""Row filters and re-keying."""
+"""Row filters."""
 
 from __future__ import annotations
 
@@ -9,29 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def nest_fields(df: DataFrame, keys: Sequence[str], fields: Sequence[str],
-                name: str = "value") -> DataFrame:
-    """Re-key rows: the key columns plus one struct column holding ``fields``.
-    Read a nested field back with ``F.col(name).getField(f)`` and replace one
-    with ``F.col(name).withField(f, expr)``."""
-    return df.select(*keys, F.struct(*fields).alias(name))
-
-
-def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose value differs from ''; nulls are dropped too."""
-    return df.where(F.col(column) != "")
-
-
-def filter_not_in(df: DataFrame, column: str, values: Iterable) -> DataFrame:
-    """Rows whose value is not in ``values``; nulls are dropped too."""
-    return df.where(~F.col(column).isin(list(values)))
-
-
-def filter_range(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Rows with ``lo <= value <= hi``; null values are dropped."""
-    return df.where(F.col(column).between(lo, hi))
-
-
 def any_field_in(fields: Sequence[str], values: Iterable) -> Column:
     """True when at least one of ``fields`` equals one of ``values``; otherwise
     false, or null if a field is null, which a filter drops alike.  Plain IN

@@ -1,28 +1,12 @@
-"""SQL over registered views, and reuse of an intermediate result."""
+"""SQL over registered views."""
 
 from __future__ import annotations
 
 import uuid
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def sql_filter(spark: SparkSession, df: DataFrame, view: str, condition: str) -> DataFrame:
-    """Register ``df`` as a new temporary view (an error if the name is taken)
-    and select its rows matching the SQL ``condition``."""
-    df.createTempView(view)
-    return spark.sql(f"SELECT * FROM {view} WHERE {condition}")
-
-
-def sql_query(spark: SparkSession, df: DataFrame, view: str, query: str) -> DataFrame:
-    """Register (or replace) ``df`` as a temporary view and run ``query``,
-    which refers to it by name."""
-    df.createOrReplaceTempView(view)
-    return spark.sql(query)
-
-
 def unique_view_name(prefix: str) -> str:
     """A temporary-view name no other caller uses."""
     return f"{prefix}_{uuid.uuid4().hex}"
@@ -39,15 +23,3 @@ def sql_over_view(spark: SparkSession, df: DataFrame, view: str, query: str) ->
     finally:
         spark.catalog.dropTempView(view)
     return result
-
-
-@contextmanager
-def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
-    """Keep ``df`` for several consumers inside a ``with`` block, then release
-    it.  Cached blocks spill to disk, and a lost block is recomputed from the
-    plan."""
-    df.persist(level)
-    try:
-        yield df
-    finally:
-        df.unpersist()

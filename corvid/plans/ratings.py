@@ -8,12 +8,12 @@ id are 1 to 18 ASCII digits, the rating is a whole multiple of 0.5 in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import is_digits
 from corvid.functions.titles import clean_title, release_year_int
-from corvid.operators.ordering import global_rank, top_k_per_group
+from corvid.operators.ordering import global_rank
 from corvid.sources.staging import stage
 
 # Half-star rating values, lowest first.
@@ -308,17 +308,17 @@ def user_rating_drift(current: DataFrame, k: int = 10) -> DataFrame:
     """Per user over current ratings: the mean of their first ``k`` and of
     their latest ``k`` ratings by time (ties by movie id), and the change.
 
-    Users with fewer than 2k ratings share ratings between the two ends.  The
-    first and latest rows come from a salted top-k, so a very active user
-    is not ranked in one task."""
-    earliest = top_k_per_group(current, ["user_id"], [F.asc("rated_at"), F.asc("movie_id")], k)
-    latest = top_k_per_group(current, ["user_id"], [F.desc("rated_at"), F.desc("movie_id")], k)
-    first = earliest.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_first"),
-                                            F.avg("rating").alias("first_avg"))
-    last = latest.groupBy("user_id").agg(F.avg("rating").alias("latest_avg"))
-    return (first.join(last, "user_id")
-            .select("user_id", "n_first", "first_avg", "latest_avg",
-                    (F.col("latest_avg") - F.col("first_avg")).alias("drift")))
+    Users with fewer than 2k ratings share ratings between the two ends.  A user
+    has one current rating per movie, so the movie list bounds what one user's
+    window puts in order."""
+    user = Window.partitionBy("user_id")
+    placed = current.select("user_id", "rating", F.count(F.lit(1)).over(user).alias("_n"),
+                            F.row_number().over(user.orderBy("rated_at", "movie_id")).alias("_place"))
+    first, latest = F.col("_place") <= k, F.col("_place") > F.col("_n") - k
+    return (placed.groupBy("user_id")
+            .agg(F.count_if(first).alias("n_first"), F.avg(F.when(first, F.col("rating"))).alias("first_avg"),
+                 F.avg(F.when(latest, F.col("rating"))).alias("latest_avg"))
+            .withColumn("drift", F.col("latest_avg") - F.col("first_avg")))
 
 
 USER_RATING_DRIFT_SQL = f"""

@@ -305,18 +305,15 @@ def station_anomaly_days(valid: DataFrame, threshold: float = 3.0) -> DataFrame:
     deviations from their station's mean TMAX for the same calendar month
     (over all years), with the mean, deviation and z-score in Celsius.
 
-    The per-(station, month) statistics are one row per key; the join back
-    to the readings is left to adaptive execution (a broadcast when the
-    statistics are small, a skew-split shuffle otherwise)."""
-    tmax = (valid.where(F.col("measure") == "TMAX")
-            .select("station_id", "obs_date", F.month("obs_date").alias("_m"),
-                    tenths_to_units(F.col("value")).alias("tmax_c")))
-    stats = tmax.groupBy("station_id", "_m").agg(F.avg("tmax_c").alias("mean_c"),
-                                                 F.stddev_samp("tmax_c").alias("std_c"))
+    A station has few readings per day, so the years observed bound what one
+    window holds, and the readings are checked and shuffled once."""
+    month = Window.partitionBy("station_id", F.month("obs_date"))
+    tmax_c = tenths_to_units(F.col("value"))
     z = (F.col("tmax_c") - F.col("mean_c")) / F.col("std_c")
-    return (tmax.join(stats, ["station_id", "_m"])
-            .where((F.col("std_c") > 0) & (F.abs(z) > threshold))
-            .select("station_id", "obs_date", "tmax_c", "mean_c", "std_c", z.alias("z")))
+    return (valid.where(F.col("measure") == "TMAX")
+            .select("station_id", "obs_date", tmax_c.alias("tmax_c"), F.avg(tmax_c).over(month).alias("mean_c"),
+                    F.stddev_samp(tmax_c).over(month).alias("std_c"))
+            .where((F.col("std_c") > 0) & (F.abs(z) > threshold)).withColumn("z", z))
 
 
 STATION_ANOMALY_DAYS_SQL = f"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,7 +44,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``.  On a cluster it must be set to a
     folder every executor can reach; only a local-mode session without one
-    gets a fresh folder under the system temp directory.
+    gets a fresh folder in its warehouse.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -57,7 +56,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example on HDFS or an object store) before running this job")
-    local = tempfile.mkdtemp(prefix="corvid-checkpoints-")
+    local = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/corvid-checkpoints-{uuid.uuid4().hex}"
     sc.setCheckpointDir(local)
     return local
 

@@ -146,6 +146,17 @@ def test_graph_jobs(spark, exported, tmp_out):
     got = read_csv(spark, out, "id string, name string, connections long", header=True).collect()
     want = catalog.most_connected_node(spark, exported["tables"]).collect()
     assert tuple(got[0]) == tuple(want[0])
+    said = os.path.join(tmp_out, "said")
+    batch.most_connected_message_job(spark, exported["graph"], exported["names"], said)
+    assert bag(spark.read.text(said)) == bag(catalog.most_connected_message(spark, exported["tables"]))
+    least = os.path.join(tmp_out, "least")
+    batch.least_connected_nodes_job(spark, exported["graph"], exported["names"], least)
+    assert bag(read_csv(spark, least, "id string, name string, connections long", header=True)) == \
+        bag(catalog.least_connected_nodes(spark, exported["tables"]))
+    degrees = os.path.join(tmp_out, "degrees")
+    batch.node_degrees_job(spark, exported["graph"], degrees)
+    assert bag(read_csv(spark, degrees, "id string, connections long", header=True)) == \
+        bag(catalog.node_degrees(spark, exported["tables"]))
     edges = os.path.join(tmp_out, "edges")
     batch.graph_edge_list_job(spark, exported["graph"], edges)
     assert bag(spark.read.parquet(edges)) == bag(catalog.graph_edge_list(spark, exported["tables"]))
@@ -159,6 +170,12 @@ def test_word_count_job(spark, exported, tmp_out):
         [tuple(r) for r in catalog.word_count(spark, exported["tables"]).collect()]
 
 
+def test_token_total_job(spark, exported, tmp_out):
+    out = os.path.join(tmp_out, "tokens")
+    batch.token_total_job(spark, exported["book"], out)
+    assert bag(read_csv(spark, out, "n long", header=True)) == bag(catalog.token_total(spark, exported["tables"]))
+
+
 def test_titles_table_is_keyed(spark, exported, tmp_out):
     out = os.path.join(tmp_out, "titles")
     batch.movie_titles_clean_job(spark, exported["movies_csv"], out)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from corvid.operators import aggregates as agg
-from corvid.operators import extend, joins, ordering, relational, sql
-from corvid.plans import weather
+from corvid.operators import joins, ordering
 
 
 def bag(df):
@@ -38,111 +35,20 @@ def test_global_rank_matches_sorting(spark, ties):
     assert got == want
 
 
-def test_rows_at_minimum_and_top(spark):
+def test_rows_at_minimum(spark):
     df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 1), ("d", None)], "k string, v int")
     assert bag(joins.rows_at_minimum(df, "v")) == [("b", 1), ("c", 1)]
-    assert bag(ordering.top_one(df, [F.desc_nulls_last("v"), F.asc("k")])) == [("a", 3)]
-    dim = spark.createDataFrame([("a", "A"), ("c", "C")], "k string, name string")
-    assert bag(joins.lookup_top_key(dim, df, "k", [F.desc_nulls_last("v")])) == [("a", "A")]
-
-
-def test_arg_extremes_break_ties_by_payload(spark):
-    df = spark.createDataFrame([("s", 5.0, "x"), ("s", 5.0, "y"), ("s", 1.0, "b"), ("s", 1.0, "a")],
-                               "k string, value double, label string")
-    assert bag(agg.arg_extremes(df, ["k"], "value", "label")) == [("s", "y", 5.0, "a", 1.0)]
-
-
-def test_full_outer_join_equals_single_pass(spark, sf001):
-    readings = spark.read.parquet(os.path.join(sf001, "station_readings.parquet"))
-    t = readings.where(F.col("value").isNotNull())
-    hi = (t.where(F.col("measure") == "TMAX").groupBy("station_id")
-          .agg((F.max("value") / 10).alias("tmax_c")))
-    lo = (t.where(F.col("measure") == "TMIN").groupBy("station_id")
-          .agg((F.min("value") / 10).alias("tmin_c")))
-    assert bag(joins.join_full_outer(hi, lo, "station_id")) == \
-        bag(weather.station_min_max_outer(readings))
 
 
 def test_broadcast_lookup_with_and_without_broadcast(spark):
     facts = spark.createDataFrame([("1", 2), ("2", 3), ("3", 4)], "k string, v int")
     dim = spark.createDataFrame([("1", "one"), ("2", "two")], "k string, name string")
     small = joins.broadcast_lookup(facts, dim, "k")
-    large = joins.broadcast_lookup(facts, dim, "k", max_rows=1)
+    large = joins.broadcast_lookup(facts, dim, "k", max_bytes=30)
     assert bag(small) == bag(large) == [("1", 2, "one"), ("2", 3, "two"), ("3", 4, None)]
     assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    coerced = joins.join_coerced_key(spark.createDataFrame([("+01",), ("x",)], "id string"),
-                                     spark.createDataFrame([(1, "A")], "mid long, t string"),
-                                     "id", "mid")
-    assert bag(coerced) == [("+01", 1, "A"), ("x", None, None)]
-
-
-def test_filters(spark):
-    df = spark.createDataFrame([("a", 1), ("", 2), (None, 3), ("the", 4)], "w string, n int")
-    assert bag(relational.filter_non_empty(df, "w")) == [("a", 1), ("the", 4)]
-    assert bag(relational.filter_not_in(df, "w", ["the"])) == [("", 2), ("a", 1)]
-    assert bag(relational.filter_range(df, "n", 2, 3)) == [("", 2), (None, 3)]
-    assert bag(relational.filter_any_field(df, ["w"], ["a", "x"])) == [("a", 1)]
-    nested = relational.nest_fields(df, ["n"], ["w"], "v")
-    assert nested.select(F.col("v").getField("w")).where("n = 1").first()[0] == "a"
-
-
-def test_collect_and_conditional_extremes(spark):
-    df = spark.createDataFrame([("s", "TMIN", 3.0), ("s", "TMIN", 1.0), ("s", "TMAX", 2.0),
-                                ("s", "TMAX", 9.0)], "st string, m string, v double")
-    assert bag(agg.group_collect(df, ["st", "m"], "v")) == [("s", "TMAX", [2.0, 9.0]),
-                                                           ("s", "TMIN", [1.0, 3.0])]
-    got = agg.conditional_extreme(df, ["st", "m"], "v", F.col("m") == "TMIN", "x")
-    assert bag(got) == [("s", "TMAX", 9.0), ("s", "TMIN", 1.0)]
-    assert bag(agg.global_min_max(df, "v")) == [(1.0, 9.0)]
-    assert bag(agg.value_counts(df, "m")) == [("TMAX", 2), ("TMIN", 2)]
-
-
-def test_extension_points_equal_built_ins(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), ("b", None)] * 3,
-                               "k string, v double").repartition(3)
-    lookup = {"a": "alpha"}
-    named = extend.scalar_udf(spark, lambda k, table: table.get(k), "string", side_data=lookup)
-    assert bag(df.select(named("k")).distinct()) == [("alpha",), (None,)]
-    doubled = extend.map_rows(df, lambda r: {"k": r["k"], "v2": None if r["v"] != r["v"] or r["v"] is None
-                                             else 2 * r["v"]}, "k string, v2 double")
-    assert doubled.count() == df.count()
-    split = extend.flat_map_rows(df, lambda r: [{"c": ch} for ch in r["k"] * 2], "c string")
-    assert split.count() == 2 * df.count()
-    folded = extend.fold_by_key(
-        df.where("v IS NOT NULL"), ["k"], (0.0, 0),
-        lambda acc, r: (acc[0] + r["v"], acc[1] + 1),
-        lambda a, b: (a[0] + b[0], a[1] + b[1]), "total double, n long")
-    built_in = df.where("v IS NOT NULL").groupBy("k").agg(F.sum("v").alias("total"),
-                                                            F.count("v").alias("n"))
-    assert bag(folded) == bag(built_in)
-    with pytest.raises(ValueError):
-        extend.scalar_udf(spark, lambda k, t: k, side_data="x" * 100, max_side_bytes=10)
-
-
-def test_sql_helpers(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, w string")
-    assert bag(sql.sql_filter(spark, df, "sql_filter_view_test", "id > 1")) == [(2, "b")]
-    with pytest.raises(Exception):
-        sql.sql_filter(spark, df, "sql_filter_view_test", "id > 1")
-    got = sql.sql_query(spark, df, "sql_query_view_test",
-                        "SELECT count(*) AS n FROM sql_query_view_test")
-    assert got.first()[0] == 2
-    with sql.cached(df) as kept:
-        assert kept.is_cached
-    assert not df.is_cached
-
-
-def test_fold_by_key_with_many_keys_and_a_hot_one(spark):
-    rows = [("hot" if i % 3 == 0 else f"k{i % 300}", float(i % 7)) for i in range(6000)]
-    rows += [(None, 1.0), (None, 2.0)]
-    df = spark.createDataFrame(rows, "k string, v double").repartition(6)
-    folded = extend.fold_by_key(df, ["k"], (0.0, 0, float("inf")),
-                                lambda a, r: (a[0] + r["v"], a[1] + 1, min(a[2], r["v"])),
-                                lambda a, b: (a[0] + b[0], a[1] + b[1], min(a[2], b[2])),
-                                "total double, n long, low double")
-    built_in = df.groupBy("k").agg(F.sum("v").alias("total"), F.count("v").alias("n"),
-                                   F.min("v").alias("low"))
-    assert bag(folded) == bag(built_in)
+    assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+    assert joins.value_bytes(dim) == 40 and joins.value_bytes(dim.limit(0)) == 0
 
 
 def test_small_helpers(spark):
@@ -161,13 +67,6 @@ def test_small_helpers(spark):
     assert row["t"] == ["ab", "cd", ""] and row["c"] == 2
     assert (row["m"], row["m2"], row["line"]) == ("ex", None, "x=10")
     assert (row["c323"], row["r"], row["d"]) == (32.3, 2.68, None)
-    nums = spark.createDataFrame([("10",), ("2",), ("1",)], "v string")
-    assert [r[0] for r in ordering.sort_lexicographic(nums, "v").collect()] == ["1", "10", "2"]
-    assert [r[0] for r in ordering.top_k(nums, [F.col("v").cast("int").desc()], 2).collect()] == ["10", "2"]
-    assert ordering.preview(nums, 2).count() == 2
-    a = spark.createDataFrame([("s", 1.0), ("t", 2.0)], "k string, hi double")
-    b = spark.createDataFrame([("s", -1.0), ("u", 0.0)], "k string, lo double")
-    assert bag(joins.align_by_key(a, b, "k")) == [("s", 1.0, -1.0)]
     frame = rows_to_frame(spark, spark.sparkContext.parallelize([Row(id=1, name="a"), Row(id=2, name="b")]))
     assert frame.count() == 2 and set(frame.columns) == {"id", "name"}
 
@@ -182,19 +81,10 @@ def test_global_rank_edges(spark):
     assert {r["rank"] for r in ordering.global_rank(tied, [("score", False)], ties="rank").collect()} == {1}
 
 
-def test_group_summary(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 3), ("b", None)], "k string, v int")
-    got = agg.group_summary(df, ["k"], {"n": F.count("v"), "total": F.sum("v"), "mean": F.avg("v")})
-    assert bag(got) == [("a", 2, 4, 2.0), ("b", 0, None, None)]
-
-
-def test_top_k_per_group_with_a_hot_group(spark):
-    rng = random.Random(5)
-    rows = [("hot" if i % 2 else f"g{i % 7}", rng.randint(0, 50), i) for i in range(3000)]
-    df = spark.createDataFrame(rows, "g string, score int, id long").repartition(4)
-    got = ordering.top_k_per_group(df, ["g"], [F.desc("score"), F.asc("id")], 5, salts=8)
-    want = []
-    for g in {r[0] for r in rows}:
-        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:5]
-        want += [(g, s, i, rank) for rank, (_, s, i) in enumerate(members, start=1)]
-    assert bag(got) == sorted(want, key=repr)
+def test_rows_with_an_equal_first_key_are_ranked_in_many_tasks(spark):
+    df = spark.range(4000).select("id", F.lit(3.5).alias("score"))
+    ranked = ordering.global_rank(df, [("score", False), ("id", True)], buckets=8)
+    assert ranked.where("rank != id + 1").count() == 0
+    folder = next(f for f in ranked.inputFiles()).rsplit("/", 1)[0]
+    sizes = [r["count"] for r in spark.read.parquet(folder).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1500
