@@ -249,7 +249,7 @@ def station_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     daily = weather.station_daily_table(weather_ingest_validate(spark, tables_dir))
     root = scratch_path(spark, "station-days")
     merge_snapshot(spark, root, daily, ["station_id", "obs_date"], 0)
-    return read_snapshot(spark, root)
+    return read_snapshot(spark, root, daily.schema)
 
 
 # --- movie ratings, checked ------------------------------------------------------
@@ -269,20 +269,21 @@ def _current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.latest_ratings(valid)
 
 
-def _merged_table(spark: SparkSession, tables_dir: str, merge, table: str, batches: int = 3) -> DataFrame:
-    """The keyed table that merging the checked ratings batch by batch leaves."""
+def _merged_table(spark: SparkSession, tables_dir: str, merge, table: str, result, batches: int = 3) -> DataFrame:
+    """The keyed table that merging the checked ratings batch by batch leaves;
+    its rows look like those of ``result``."""
     valid = stage(ratings_ingest_validate(spark, tables_dir), "valid-ratings")
     root = scratch_path(spark, "merged")
     part = F.pmod(F.xxhash64(*valid.columns), F.lit(batches))
     for k in range(batches):
         merge(spark, valid.where(part == k), root, k)
-    return read_snapshot(spark, f"{root}/{table}")
+    return read_snapshot(spark, f"{root}/{table}", result(valid).schema)
 
 
 def ratings_latest_per_user_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current rating of every (user, movie), as merging the ratings in
     batches into a stored table leaves it."""
-    return _merged_table(spark, tables_dir, merge_latest_ratings, "current")
+    return _merged_table(spark, tables_dir, merge_latest_ratings, "current", ratings.latest_ratings)
 
 
 def movie_titles_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,7 +347,7 @@ def user_rating_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-movie summary that merging every batch of checked ratings
     leaves; equal to one batch over the whole input."""
-    return _merged_table(spark, tables_dir, merge_movie_stats, "summary")
+    return _merged_table(spark, tables_dir, merge_movie_stats, "summary", ratings.movie_stats_summary)
 
 
 def rating_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -530,8 +531,7 @@ def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFra
     of the input are emitted then."""
     work = scratch_path(spark, "stream_hourly_rating_counts")
     src = table_stream(spark, tables_dir, "movie_ratings")
-    return run_closing_windows(streams.hourly_rating_counts(src),
-                               _t(spark, tables_dir, "movie_ratings"), streams.hourly_counts_batch,
+    return run_closing_windows(streams.hourly_rating_counts(src), streams.open_hourly_counts,
                                f"{work}/out", f"{work}/checkpoint")
 
 

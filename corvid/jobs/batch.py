@@ -144,6 +144,20 @@ def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: s
     merge_snapshot(spark, summary_root, summary, ["movie_id"], batch_id)
 
 
+def merge_latest_ratings_job(spark: SparkSession, ratings_csv: str, table_root: str, batch_id: str) -> None:
+    """Merge one ratings export, numbered ``batch_id``, into the current rating
+    per user and movie; rows that fail a check are left out."""
+    valid, _ = ratings.validate_ratings(_ratings(spark, ratings_csv))
+    merge_latest_ratings(spark, valid, table_root, int(batch_id))
+
+
+def merge_movie_stats_job(spark: SparkSession, ratings_csv: str, table_root: str, batch_id: str) -> None:
+    """Merge one ratings export, numbered ``batch_id``, into the per-movie
+    summary; rows that fail a check are left out."""
+    valid, _ = ratings.validate_ratings(_ratings(spark, ratings_csv))
+    merge_movie_stats(spark, valid, table_root, int(batch_id))
+
+
 # --- people and purchases ----------------------------------------------------------
 
 def avg_friends_by_age_job(spark: SparkSession, people_lines: str, out_dir: str) -> None:

@@ -2,11 +2,12 @@
 histories, on plain Parquet.
 
 Plain Parquet has no MERGE, so a keyed table is a folder of numbered
-snapshots.  Merging a batch reads the newest complete snapshot, replaces the
-rows whose keys the batch carries, adds the new keys, and writes the next
-snapshot, whose name also records the batch; so batches may arrive in any
-order and each is applied once.  A history is a folder of numbered batches,
-each holding the rows that batch added.
+snapshots, each split into parts by a hash of the key.  Merging a batch reads
+the parts that its keys fall into, replaces the rows with those keys, adds the
+new ones, and writes these parts alone as the next snapshot; the current table
+is the newest copy of every part.  A snapshot's name also records the batch,
+so batches may arrive in any order and each is applied once.  A history is a
+folder of numbered batches, each holding the rows that batch added.
 
 Every write goes to a folder of its own (``v=<number>.<batch>.<attempt>`` or
 ``batch=<number>.<attempt>``) and counts only once Spark's ``_SUCCESS``
@@ -23,7 +24,15 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from corvid.sources.staging import stage
+
+# Parts of a keyed table.  Stored tables depend on it: a key must always fall
+# into the same part.
+KEY_PARTS = 16
+
+_PART = "key_part"
 _VERSION = "v="
 _BATCH = "batch="
 _WIDTH = 20
@@ -71,22 +80,29 @@ def applied_batches(spark: SparkSession, root: str) -> set[int]:
     return {int(folder.rsplit("/", 1)[1].split(".")[1]) for folder in folders}
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Newest complete snapshot version (older than ``before`` when given)."""
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+def _newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
+    """Part name -> folder of its newest complete copy."""
+    found: dict[str, str] = {}
+    for _, folder in sorted(_committed(spark, root, _VERSION).items(), reverse=True):
+        if len(found) == KEY_PARTS:
+            break
+        fs, path = _fs(spark, folder)
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(f"{_PART}="):
+                found.setdefault(name, f"{folder}/{name}")
+    return found
 
 
-def read_snapshot(spark: SparkSession, root: str, schema=None,
-                  before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot (older than ``before`` when given), or
-    ``None`` when there is none."""
-    committed = _committed(spark, root, _VERSION)
-    versions = [v for v in sorted(committed) if before is None or v < before]
-    if not versions:
-        return None
+def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The current keyed table at ``root``.  While it holds no row there is
+    nothing to read a schema from: the result is then empty with ``schema``,
+    or ``None`` without one."""
+    folders = sorted(_newest_parts(spark, root).values())
+    if not folders:
+        return None if schema is None else spark.createDataFrame([], schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(committed[versions[-1]])
+    return reader.parquet(*folders)
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
@@ -95,22 +111,28 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
                    batch_id: int) -> bool:
-    """Upsert ``updates`` (one row per key) as batch ``batch_id`` into the newest
-    snapshot of the keyed table at ``root``; keys match null-safely, so a null
-    key is a key.  Returns False, writing nothing, when that batch has been
-    merged before."""
+    """Upsert ``updates`` (one row per key) as batch ``batch_id`` into the keyed
+    table at ``root``, rewriting only the parts that hold its keys; keys match
+    null-safely, so a null key is a key.  Returns False, writing nothing, when
+    that batch has been merged before."""
     if batch_id in applied_batches(spark, root):
         return False
-    newest = latest_version(spark, root)
-    base = read_snapshot(spark, root, updates.schema)
-    if base is None:
-        merged = updates
-    else:
-        update_keys = updates.select(*keys)
-        keep = base.join(update_keys, _key_match(base, update_keys, keys), "left_anti")
-        merged = keep.unionByName(updates)
-    merged.write.mode("errorifexists").parquet(_new_attempt(
-        root, _VERSION, 0 if newest is None else newest + 1, f"{batch_id}."))
+    part = F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).cast("int")
+    parts = _newest_parts(spark, root)
+    merged = updates
+    if parts:
+        changed = stage(updates, "changed-rows")
+        touched = {f"{_PART}={row[0]}" for row in changed.select(part).distinct().collect()}
+        stored = [folder for name, folder in sorted(parts.items()) if name in touched]
+        merged = changed
+        if stored:
+            base = spark.read.schema(updates.schema).parquet(*stored)
+            changed_keys = changed.select(*keys)
+            merged = base.join(changed_keys, _key_match(base, changed_keys, keys), "left_anti").unionByName(changed)
+    number = max(committed_versions(spark, root), default=-1) + 1
+    # Rebalancing gives every part few files, and splits parts that are large.
+    (merged.withColumn(_PART, part).hint("rebalance", _PART).write.mode("errorifexists")
+     .partitionBy(_PART).parquet(_new_attempt(root, _VERSION, number, f"{batch_id}.")))
     return True
 
 

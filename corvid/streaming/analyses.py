@@ -53,16 +53,16 @@ def hourly_rating_counts(ratings: DataFrame) -> DataFrame:
     valid, _ = validate_ratings(ratings)
     return (valid.withWatermark("rated_at", RATING_LATENESS)
             .groupBy(F.window("rated_at", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-            .select(F.col("window.start").alias("window_start"), "n_ratings", "avg_rating"))
+            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total"))
+            .select(F.col("window.start").alias("window_start"), "n_ratings",
+                    (F.col("total") / F.col("n_ratings")).alias("avg_rating")))
 
 
-def hourly_counts_batch(ratings: DataFrame) -> DataFrame:
-    """The batch form of ``hourly_rating_counts`` over rows already landed."""
-    valid, _ = validate_ratings(ratings)
-    return (valid.groupBy(F.window("rated_at", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-            .select(F.col("window.start").alias("window_start"), "n_ratings", "avg_rating"))
+def open_hourly_counts(state: DataFrame) -> DataFrame:
+    """The hours of ``hourly_rating_counts`` that its state still holds."""
+    return state.select(F.col("key.window.start").alias("window_start"),
+                        F.col("value.count").alias("n_ratings"),
+                        (F.col("value.sum") / F.col("value.count")).alias("avg_rating"))
 
 
 def first_arrivals(ratings: DataFrame) -> DataFrame:

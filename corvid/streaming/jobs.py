@@ -46,9 +46,8 @@ def run_stream_job(spark: SparkSession, name: str, in_folder: str, out_root: str
         if continuous:
             return [run_appending(streams.hourly_rating_counts(src), f"{out_root}/closed",
                                   f"{out_root}/_checkpoint", until_done=False)]
-        landed = spark.read.schema(schema).parquet(in_folder)
-        return [run_closing_windows(streams.hourly_rating_counts(src), landed,
-                                    streams.hourly_counts_batch, out_root, f"{out_root}/_checkpoint")]
+        return [run_closing_windows(streams.hourly_rating_counts(src), streams.open_hourly_counts,
+                                    out_root, f"{out_root}/_checkpoint")]
     if name in UPSERTING:
         table, build, keys = UPSERTING[name]
         src = parquet_stream(spark, in_folder, RAW_SCHEMAS[table], files_per_batch=files_per_batch)

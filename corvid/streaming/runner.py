@@ -42,8 +42,8 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, *,
 
 def upsert_into(spark: SparkSession, table_root: str, keys: Sequence[str]):
     """A ``foreachBatch`` function that merges each micro-batch of changed
-    rows into the keyed snapshot table at ``table_root``.  The batch id is the
-    snapshot version, so a replayed batch rewrites the same snapshot."""
+    rows into the keyed snapshot table at ``table_root``; a replayed batch
+    changes nothing."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_snapshot(spark, table_root, batch, keys, batch_id)
     return merge
@@ -81,19 +81,15 @@ def _start(writer, until_done: bool):
 def read_result(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
     """The newest snapshot of an upserted result table (empty before the
     first micro-batch)."""
-    current = read_snapshot(spark, table_root, schema)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return current
+    return read_snapshot(spark, table_root, schema)
 
 
-def run_closing_windows(windows: DataFrame, raw_folder_batch: DataFrame, batch_windows,
-                        out_root: str, checkpoint: str, window_col: str = "window_start") -> DataFrame:
+def run_closing_windows(windows: DataFrame, open_windows, out_root: str, checkpoint: str) -> DataFrame:
     """Run a watermarked window aggregate in append mode, so each window is
     written once, when the watermark passes its end; then, at the end of the
-    input processed now, emit the windows still open: those of one batch
-    pass over the landed rows (``batch_windows(raw_folder_batch)``) that are
-    not among the closed ones.
+    input processed now, emit the windows still open.  Those are the ones in
+    the stream's own state, which ``open_windows`` turns from (key, value)
+    rows into rows like those of ``windows``; the input is not read again.
 
     Closed windows accumulate in ``out_root/closed`` (exactly-once file sink).
     Each end-of-input emission is written once under ``out_root/open``,
@@ -109,7 +105,6 @@ def run_closing_windows(windows: DataFrame, raw_folder_batch: DataFrame, batch_w
     # micro-batch; a run without new input reuses the newest emission.
     number = int(progress["batchId"]) + 1 if progress else None
     if number is not None or not committed_batches(spark, open_root):
-        still_open = batch_windows(raw_folder_batch).join(closed.select(window_col), window_col,
-                                                          "left_anti")
-        append_batch(still_open, open_root, 0 if number is None else number)
+        state = spark.read.format("statestore").load(checkpoint)
+        append_batch(open_windows(state), open_root, 0 if number is None else number)
     return closed.unionByName(read_latest_batch(spark, open_root, windows.schema))

@@ -224,6 +224,21 @@ def test_merges_with_a_late_batch_number(spark, tmp_out):
     assert bag(read_snapshot(spark, f"{tmp_out}/late/summary")) == bag(ratings.movie_stats_summary(rows))
 
 
+def test_merge_jobs_read_exports(spark, tmp_out):
+    rows = [("1", "7", "4.0", "1577836800"), ("1", "7", "2.0", "1609459200"),
+            ("2", "7", "5.0", "1577836800"), ("2", "8", "99", "1577836800")]
+    for k in (1, 0):
+        export = f"{tmp_out}/export-{k}"
+        spark.createDataFrame(rows[k::2], "userId string, movieId string, rating string, timestamp string").coalesce(
+            1).write.option("header", "true").csv(export)
+        batch.merge_latest_ratings_job(spark, export, f"{tmp_out}/latest", str(k))
+        batch.merge_movie_stats_job(spark, export, f"{tmp_out}/stats", str(k))
+    current = read_snapshot(spark, f"{tmp_out}/latest/current")
+    assert {(r["user_id"], r["movie_id"], r["rating"]) for r in current.collect()} == {(1, 7, 2.0), (2, 7, 5.0)}
+    summary = read_snapshot(spark, f"{tmp_out}/stats/summary").collect()
+    assert [(r["movie_id"], r["ratings_count"]) for r in summary] == [(7, 3)]
+
+
 def test_people_purchases_weather_ingest_jobs(spark, exported, tmp_out):
     from corvid.plans import people, purchases, weather
     tables = exported["tables"]

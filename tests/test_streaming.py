@@ -96,9 +96,7 @@ def test_hourly_windows_include_late_rows(spark, small, tmp_out):
         arrive(piece, landing, k)
         src = parquet_stream(spark, landing, schema, glob="*.parquet", files_per_batch=1,
                              recursive=True)
-        landed = spark.read.option("recursiveFileLookup", "true").schema(schema).parquet(landing)
-        got = run_closing_windows(streams.hourly_rating_counts(src), landed,
-                                  streams.hourly_counts_batch, out, ckpt)
+        got = run_closing_windows(streams.hourly_rating_counts(src), streams.open_hourly_counts, out, ckpt)
         # Every hour appears once: closed hours are never emitted again.
         assert got.count() == got.select("window_start").distinct().count()
     raw = spark.read.parquet(os.path.join(small, "movie_ratings.parquet"))
