@@ -55,14 +55,19 @@ def _plain_forms() -> dict[int, str]:
 _FORMS = _plain_forms()
 _FORM_CHARS = frozenset(map(chr, _FORMS))
 _DISGUISED = re.compile("[" + "".join(map(re.escape, _FORM_CHARS)) + "]")
-_BRACKETED = r"[ \t]*[\[({{<][ \t]*{0}[ \t]*[\])}}>][ \t]*"
+# Blanks are only tried from the start of their run, so long runs stay cheap.
+_BLANKS = r"(?:(?<![ \t])[ \t]++)?"
+_BRACKETED = _BLANKS + r"[\[({{<][ \t]*+{0}[ \t]*+[\])}}>][ \t]*+"
+_DIGIT_WORDS = "(?a:" + "|".join(_SPELLED) + ")"
 _WORDS = re.compile(
-    "(?P<at>" + _BRACKETED.format("at")
+    # What every alternative starts with; most places of a text fail here.
+    "(?=" + _BLANKS + r"(?:[\[({<]|(?:at|dot)[ \t])|\b(?:p|z|o|t[wh]|f[oi]|s[ie]|e|n))(?:"
+    + "(?P<at>" + _BRACKETED.format("at")
     # A bare "at" only counts before a name that goes on with a disguised dot.
-    + r"|(?<=[a-z0-9])[ \t]+at[ \t]+(?=[a-z0-9-]++[ \t]*[\[({<]?[ \t]*\bdot\b))"
-    + "|(?P<dot>" + _BRACKETED.format("dot") + r"|(?<=[a-z0-9])[ \t]+dot[ \t]+(?=[a-z0-9]))"
-    + r"|(?P<plus>\bplus[ \t]+(?=[0-9]|(?:" + "|".join(_SPELLED) + r")\b))"
-    + r"|\b(?P<digit>" + "|".join(_SPELLED) + r")\b", re.IGNORECASE)
+    + r"|(?<=[a-z0-9])[ \t]++at[ \t]++(?=[a-z0-9-]++[ \t]*+[\[({<]?+[ \t]*+\bdot\b))"
+    + "|(?P<dot>" + _BRACKETED.format("dot") + r"|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
+    + r"|(?P<plus>\b(?a:plus)[ \t]++(?=[0-9]|" + _DIGIT_WORDS + r"\b))"
+    + r"|\b(?P<digit>" + _DIGIT_WORDS + r")\b)", re.IGNORECASE)
 
 Span = tuple[int, int, str]
 
@@ -161,15 +166,17 @@ def _undo_word(m: re.Match) -> str:
 
 
 def _may_hide_words(text: str) -> bool:
+    """Whether ``_WORDS`` can match: true for every text in which it does."""
     low = text.lower()
-    return "dot" in low or any(f"at{end}" in low for end in ("]", ")", "}", ">", " ]", " )")) \
-        or sum(w in low for w in _SPELLED) >= 3
+    return any(w in low for w in ("dot", "plus", *_SPELLED)) \
+        or "at" in low and any(end in low for end in "])}>")
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and all spans including disguised ones, by start and kind.
 
-    A disguised identifier that overlaps a plain one of its kind adds nothing."""
+    A disguised identifier that overlaps a plain one of its kind is only added
+    if it goes beyond it, as in a number whose last digits are words."""
     plain = plain_spans(text)
     every = list(plain)
     odd = not text.isascii() and not _FORM_CHARS.isdisjoint(text)
@@ -182,7 +189,7 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
         for start, end, kind in plain_spans(undone.text) if undone.text != text else ():
             start, end = undone.source_span(start, end)
             k = bisect_right(taken[kind], (end,)) - 1
-            if k < 0 or taken[kind][k][1] <= start:
+            if k < 0 or start < taken[kind][k][0] or taken[kind][k][1] < end:
                 every.append((start, end, kind))
     order = lambda s: (s[0], KINDS.index(s[2]), s[1])
     return sorted(plain, key=order), sorted(every, key=order)

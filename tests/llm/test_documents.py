@@ -166,6 +166,17 @@ def test_disguised_identifiers(text, kinds):
     assert [s[2] for s in spans] == kinds
 
 
+@pytest.mark.parametrize("text,span", [
+    ("plus 49 30 1234567", (0, 18, "phone")), ("+1 202 555 01 nine nine", (0, 23, "phone")),
+    ("ann { at } example.com", (0, 22, "email")), ("ann < at > example.com", (0, 22, "email")),
+    ("ann [  at  ] example.com", (0, 24, "email")), ("ann (\tat\t) example.com", (0, 22, "email")),
+    ("host 10.1.2.Seven", (5, 17, "ip"))])
+def test_one_disguise_is_enough(text, span):
+    assert span in pii.find_spans(text)[1]
+    # The words around it change nothing, nor do long blanks or an old long s.
+    assert span in pii.find_spans(f"{text}\nA dot, one two three \u017fix{' ' * 50_000}")[1]
+
+
 def test_plain_identifiers_match_the_patterns(docs, none):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
