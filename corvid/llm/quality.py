@@ -2,7 +2,7 @@
 
 Menus, cookie notices and licence lines repeat across the documents of a
 host.  Every line is hashed over its lower-cased words, the distinct
-documents that hold it are counted per host, lines above the limits count as
+documents that hold it are counted per host, lines of enough documents count as
 boilerplate, and a document that consists mostly of boilerplate is rejected.
 
 The texts are read once: that pass gives every document's counts and its line
@@ -120,12 +120,11 @@ def text_counts(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
 
 
 def line_frequency_verdicts(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-                            host: str = "source", least_docs: int = 10, host_share: float = 0.01,
-                            most_lost: float = 0.5) -> DataFrame:
+                            host: str = "source", least_docs: int = 10, most_lost: float = 0.5) -> DataFrame:
     """Counts, boilerplate lines and verdict of every document.
 
     A line is boilerplate for a host when at least ``least_docs`` of the
-    host's distinct documents and more than ``host_share`` of them hold it.
+    host's distinct documents hold it, however many documents the host has.
     Exact copies of a text count as one document, so a text is not rejected
     for being copied.  A document is depleted when boilerplate makes up more
     than ``most_lost`` of its word characters.
@@ -138,11 +137,7 @@ def line_frequency_verdicts(docs: DataFrame, text: str = "text", id_col: str = "
     lines = counted.select("id", "host", "text_key", F.inline("lines"))
     holders = (lines.select("host", "key", "text_key").distinct()
                .groupBy("host", "key").agg(F.count(F.lit(1)).alias("docs")))
-    hosts = (counted.select("host", "text_key").distinct()
-             .groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("all_docs")))
     common = stage(holders.where(F.col("docs") >= least_docs)
-                   .join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-                   .where(F.col("docs") > host_share * F.col("all_docs"))
                    .select(F.col("host").alias("_host"), F.col("key").alias("_key")), "common-lines")
     lost = (lines.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("key") == F.col("_key")))
             .groupBy(F.col("id").alias("_id"))

@@ -118,6 +118,14 @@ def test_line_frequency(spark, none):
     assert quality.line_frequency_verdicts(none).count() == 0
 
 
+def test_shared_lines_in_hosts_of_any_size(spark):
+    table = spark.range(200_020).selectExpr(
+        "id AS doc_id", "if(id < 20, 'small', 'large') AS source",
+        "concat('text ', id, if(id % 20 < 10 AND id < 40, '\nHome | About | Contact us', '')) AS text")
+    got = quality.line_frequency_verdicts(table).where("depleted AND boilerplate_lines = array(1)")
+    assert {r["doc_id"] for r in got.collect()} == {*range(10), *range(20, 30)}
+
+
 def test_scores_are_probabilities(spark, docs, none):
     rng = random.Random(3)
     rows = [(k, " ".join(rng.choice(["a b", "b c", "c a"]) for _ in range(40)), k % 5 > 0) for k in range(60)]
