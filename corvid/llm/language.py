@@ -9,7 +9,8 @@ fewest phrases per letter wins.
 Letters are lowered, and everything between letters counts as one space.  A
 long text is parsed in stretches of ``STRETCH`` letters, many at once: the
 automaton is a table of next states, so one array operation advances every
-stretch by a letter in every language.
+stretch by a letter in every language.  The table has columns for the most
+common letters; transitions by the others are few and lie in a sorted list.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from corvid.llm.texts import Texts, text_blocks
 from corvid.sources.tables import load_table
 
 STRETCH = 1024
-# Letters with a column of their own in the automata; rarer ones match nothing.
-MOST_LETTERS = 62
+# Letters with a column of their own in the table; this only decides speed.
+TABLE_LETTERS = 62
 UNKNOWN = "und"
 
 
@@ -69,34 +70,54 @@ class Languages:
         self.names = [name for name, _ in samples]
         plain = ["".join(c.lower() if c.isalpha() and len(c.lower()) == 1 else " " for c in text)
                  for _, text in samples]
-        common = Counter("".join(plain).replace(" ", "")).most_common(MOST_LETTERS)
-        classes = {letter: k + 1 for k, (letter, _) in enumerate(common)}
-        self.width = len(classes) + 2
-        self.code = np.fromiter((chr(p).isalpha() for p in range(0x110000)), np.uint8, 0x110000)
-        self.code[self.code > 0] = self.width - 1
-        for letter, k in classes.items():
-            for form in {letter, letter.upper()}:
-                if len(form) == 1:
-                    self.code[ord(form)] = k
-        tables, self.roots, base = [], [], 0
-        for text in plain:
-            codes = [classes.get(w, self.width - 1) if w != " " else 0 for w in " ".join(text.split())]
+        common = [letter for letter, _ in Counter("".join(plain).replace(" ", "")).most_common()]
+        # Codes: 0 between letters, then the table's letters, then one for all
+        # letters of no sample (the table's last column), then the rarer letters.
+        self.width = min(len(common), TABLE_LETTERS) + 2
+        classes = {letter: k + 1 + (k >= TABLE_LETTERS) for k, letter in enumerate(common)}
+        self.n_codes = len(common) + 2
+        self.code = np.fromiter((classes.get(chr(p).lower(), self.width - 1) if chr(p).isalpha() else 0
+                                 for p in range(0x110000)), np.min_scalar_type(self.n_codes), 0x110000)
+        tables, self.roots, base, rare = [], [], 0, {}
+        # Per language, where a new phrase that starts with a rarer letter leads.
+        self.rare_starts = np.zeros((len(plain), self.n_codes - self.width), dtype=np.int64)
+        for line, text in enumerate(plain):
+            codes = [classes[w] if w != " " else 0 for w in " ".join(text.split())]
             states = suffix_automaton(codes)
             # An entry is twice the place of the next state's line, plus one
             # where a new phrase starts.
             root = np.full(self.width, base * 2 + 1, dtype=np.int64)
+            self.rare_starts[line] = base * 2 + 1
             for code, state in states[0].items():
-                if code != self.width - 1:
-                    root[code] = (base + state * self.width) * 2 + 1
+                entry = (base + state * self.width) * 2 + 1
+                if code < self.width:
+                    root[code] = entry
+                else:
+                    self.rare_starts[line, code - self.width] = entry
             table = np.tile(root, (len(states), 1))
             for k, edges in enumerate(states):
                 for code, state in edges.items():
-                    if code != self.width - 1:
-                        table[k, code] = (base + state * self.width) * 2
+                    entry = (base + state * self.width) * 2
+                    if code < self.width:
+                        table[k, code] = entry
+                    else:
+                        rare[(base + k * self.width) * self.n_codes + code] = entry
             tables.append(table.ravel())
             self.roots.append(base * 2)
             base += table.size
         self.table = np.concatenate(tables).astype(np.int32 if base < 1 << 30 else np.int64)
+        self.rare_keys = np.array([*sorted(rare), np.iinfo(np.int64).max], dtype=np.int64)
+        self.rare_next = np.array([rare[key] for key in sorted(rare)], dtype=np.int64)
+
+    def _rare_steps(self, state: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The next states by letters without a column, per language and stretch."""
+        steps = self.rare_starts[:, codes - self.width]
+        line, place = np.nonzero(steps != np.array(self.roots)[:, None] + 1)
+        keys = (state[line, place].astype(np.int64) >> 1) * self.n_codes + codes[place]
+        found = np.searchsorted(self.rare_keys, keys)
+        hit = self.rare_keys[found] == keys
+        steps[line[hit], place[hit]] = self.rare_next[found[hit]]
+        return steps
 
     def phrases(self, block: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Per text, its letters, and the phrases it takes in every language."""
@@ -120,7 +141,11 @@ class Languages:
         active = np.searchsorted(-sizes, -np.arange(STRETCH), side="left")
         for k in range(int(sizes[0]) if len(sizes) else 0):
             n = active[k]
-            now = self.table[(state[:, :n] >> 1) + codes[starts[:n] + k]]
+            step = codes[starts[:n] + k]
+            now = self.table[(state[:, :n] >> 1) + np.minimum(step, self.width - 1)]
+            if len(self.rare_next):
+                rare = np.flatnonzero(step >= self.width)
+                now[:, rare] = self._rare_steps(state[:, rare], step[rare])
             count[:, :n] += now & 1
             state[:, :n] = now
         totals = np.stack([np.bincount(owner, line, len(block)) for line in count])

@@ -151,6 +151,34 @@ def test_languages_on_held_out_text(spark, docs, none):
     assert language.identify_languages(none, samples).count() == 0 and language.language_samples(none) == ()
 
 
+def test_languages_of_many_scripts(spark):
+    rng = random.Random(8)
+    scripts = {"latin": (97, 26, 60), "cyrillic": (0x430, 32, 60), "greek": (0x3B1, 17, 4), "han": (0x4E00, 5000, 60),
+               "a_first": (97, 26, 60)}
+    rows = []
+    for lang, (start, n, labelled) in scripts.items():
+        known = words(rng, 2000 if n > 100 else 150, [chr(start + k) for k in range(n)]).split()
+        rows += [(f"{lang} {k}", " ".join(rng.choices(known, k=50)), lang if k < labelled else None)
+                 for k in range(70)]
+    table = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    samples = language.language_samples(table)
+    assert len(set("".join(text for _, text in samples))) > 3000
+
+    def phrases(text, sample):
+        count, piece = 1, ""
+        for letter in text:
+            piece += letter
+            if piece not in sample:
+                count, piece = count + 1, letter if letter in sample else ""
+        return count
+    plain = {name: " ".join(text.split()) for name, text in samples}
+    for r in language.identify_languages(table.where("lang IS NULL"), samples).collect():
+        text = next(t for i, t, _ in rows if i == r["doc_id"])
+        least = min(phrases(text, sample) for sample in plain.values())
+        assert r["language"] == r["doc_id"].split()[0]
+        assert r["match_length"] == pytest.approx(len(text.replace(" ", "")) / least)
+
+
 def test_benchmark_items(spark, docs, none):
     rng = random.Random(6)
     items = [(k, words(rng, 35)) for k in range(8)] + [(8, None), (9, "two words"), (10, "")]
