@@ -26,8 +26,10 @@ def _without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language: those without any letter."""
-    found = identify_languages(docs, language_samples(docs))
+    """Drop documents in no recognisable language: those without any letter.
+
+    Without labelled texts to learn from, one unnamed language takes all others."""
+    found = identify_languages(docs, language_samples(docs) or (("unnamed", ""),))
     return _without(docs, found.where(F.col("language") == UNKNOWN), "no-language").select(docs.columns)
 
 

@@ -138,6 +138,13 @@ def test_shards_of_documents(spark, tables, corpus):
     assert {(r["shard"], r["slot"]) for r in got} == {(s, k) for s, n in sizes.items() for k in range(n)}
 
 
+def test_pipeline_keeps_unlabelled_documents(spark, tables, corpus):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").selectExpr(
+        "* EXCEPT (lang)", "CAST(NULL AS string) AS lang")
+    kept = corpus_pipeline.identify_language(spark, docs, tables)
+    assert {r["doc_id"] for r in kept.collect()} == set(corpus[0]) - {200, 201, 202, 203}
+
+
 def test_pipeline_keeps_clean_documents(spark, tables, corpus):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     kept = {}
