@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 CONTEXT_BUCKETS = 48
 WORD, PAIR = 0, 1
+# Tokens whose counts one owner sums up; it holds at most an entry for each.
+OWNER_TOKENS = 8 << 20
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -63,8 +66,10 @@ def _coded_blocks(docs: DataFrame, text: str, id_col: str, train: str) -> DataFr
               "trained array<boolean>, sizes array<bigint>, n_words bigint, words binary, tokens binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, blocks = TaskContext.get().partitionId(), 0
         for batch in batches:
             for block in text_blocks(batch.column(2), BLOCK_BYTES):
+                blocks += 1
                 part = batch.column(2).slice(block.first, len(block))
                 sizes, stream = map(np.concatenate, zip(*map(_tokens, text_blocks(part))))
                 distinct, token, counts = np.unique(stream, return_inverse=True, return_counts=True)
@@ -73,7 +78,7 @@ def _coded_blocks(docs: DataFrame, text: str, id_col: str, train: str) -> DataFr
                 place[order] = np.arange(len(order))
                 ids, trained = (batch.column(k).slice(block.first, len(block)) for k in (0, 1))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([f"{ids[0].as_py()}:{len(stream)}:{int(mix(stream).sum())}"]),
+                    pa.array([f"{task}:{blocks}"]),
                     pa.array([ids.to_pylist()], pa.list_(ids.type)), pa.array([trained.to_pylist()]),
                     pa.array([sizes.tolist()]), pa.array([len(order)]),
                     pa.array([distinct[order].tobytes()]), pa.array([pack(place[token])])],
@@ -118,10 +123,9 @@ def _borders(keys: np.ndarray, owners: int) -> np.ndarray:
     return np.searchsorted(owner, np.arange(owners + 1, dtype=np.uint64))
 
 
-def _total_counts(blocks: DataFrame) -> DataFrame:
+def _total_counts(blocks: DataFrame, owners: int) -> DataFrame:
     """For every block and owner the corpus-wide training counts of the block's
     words and pairs in key order, and each owner's number of counted words."""
-    owners = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +169,6 @@ def _joined(block_rows: pa.Table, totals: pa.Table) -> Iterator[tuple[_Block, np
     answers = totals.sort_by([("kind", "ascending"), ("owner", "ascending")]).to_pylist()
     counts = [np.concatenate([unpack(r["totals"], r["n"]) for r in answers if r["kind"] == kind]).astype(np.int64)
               for kind in (WORD, PAIR)]
-    # Rows with one block name hold the same texts.
     for row in block_rows.to_pylist():
         block = _Block(row)
         by_word = np.append(counts[WORD][block.word_place], -1)
@@ -211,10 +214,13 @@ def score_texts(docs: DataFrame, train: str, text: str = "text", id_col: str = "
                           F.coalesce(F.col(train), F.lit(False)).alias("train"))
     blocks = stage(_coded_blocks(flagged, "text", "id", "train"), "coded-texts")
     pairs = F.filter(F.arrays_zip("sizes", "trained"), lambda x: x["trained"])
-    n, starts = blocks.agg(
-        F.coalesce(F.sum(F.aggregate(pairs, F.lit(0).cast("bigint"), lambda a, x: a + x["sizes"])), F.lit(0)),
-        F.coalesce(F.sum(F.size(pairs)), F.lit(0))).first()
-    totals = stage(_total_counts(blocks), "training-counts")
+    zero = F.lit(0).cast("bigint")
+    n, starts, tokens = blocks.agg(
+        F.coalesce(F.sum(F.aggregate(pairs, zero, lambda a, x: a + x["sizes"])), zero),
+        F.coalesce(F.sum(F.size(pairs)), zero),
+        F.coalesce(F.sum(F.aggregate("sizes", zero, lambda a, x: a + x)), zero)).first()
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // OWNER_TOKENS)
+    totals = stage(_total_counts(blocks, owners), "training-counts")
     vocabulary = totals.where(F.col("kind") == WORD).agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
     uniform = 1.0 / (vocabulary + 1)
     together = blocks.groupBy("block").cogroup(totals.drop("seen").groupBy("block"))
