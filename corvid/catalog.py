@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from corvid.jobs.batch import merge_latest_ratings, merge_movie_stats
 from corvid.operators import graph as graph_ops
-from corvid.plans import (customers, graph, movies, people, purchases, ratings, recommend, text, viewers,
-                          weather)
+from corvid.plans import (customers, events, graph, movies, pages, people, purchases, ratings, recommend, samples,
+                          similar, text, viewers, weather)
 from corvid.session import scratch_path
 from corvid.sources.snapshots import merge_snapshot, read_snapshot
 from corvid.sources.staging import stage
@@ -291,6 +291,21 @@ def movie_titles_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ratings.movie_titles_clean(_t(spark, tables_dir, "movie_titles"))
 
 
+def movie_titles_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles with and without accents."""
+    return ratings.movie_titles_folded(movie_titles_clean(spark, tables_dir))
+
+
+def movie_rating_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty random current ratings per movie, recent ones more likely."""
+    return samples.movie_rating_sample(_current_ratings(spark, tables_dir), 20)
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of movies that many common users rate alike."""
+    return similar.similar_movies(stage(_current_ratings(spark, tables_dir), "current-ratings"))
+
+
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, movies, mean and time span per user."""
     return ratings.user_activity_summary(ratings_ingest_validate(spark, tables_dir))
@@ -483,6 +498,23 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.approx_distinct_words(_t(spark, tables_dir, "book_lines"))
 
 
+def spelling_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word the far more frequent words one typing slip away."""
+    return text.spelling_candidates(_t(spark, tables_dir, "book_lines"))
+
+
+# --- web pages and events -------------------------------------------------------------
+
+def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link of the stored pages with its full address and text."""
+    return pages.page_links(_t(spark, tables_dir, "pages"))
+
+
+def event_values_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with its user's latest earlier value of another type."""
+    return events.event_values_as_of(_t(spark, tables_dir, "events"))
+
+
 # --- streams ------------------------------------------------------------------------
 # Each stream reads its table as arriving files, runs until all available input
 # is consumed, and returns the result table it maintains.  Work folders are new

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from unicodedata import normalize
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A word character for the ASCII tokenizer: ASCII letters, digits and '_'.
 # Everything else, accented and non-Latin letters included, separates words.
@@ -18,6 +21,8 @@ UNICODE_SEPARATOR = "[^\\p{L}\\p{N}_]+"
 # Words dropped by the ASCII word count.
 STOP_WORDS = ("a", "an", "the", "it", "in", "of", "i", "by")
 
+_ACCENTS = re.compile("[\u0300-\u036F]+")
+
 
 def split_fields(column: Column, sep: str, limit: int = -1) -> Column:
     """Split at every occurrence of the literal ``sep``; empty fields are kept.
@@ -48,3 +53,16 @@ def count_separators(column: Column, pattern: str) -> Column:
 def strip_non_ascii(column: Column) -> Column:
     """Delete every character outside ASCII; nothing is transliterated."""
     return F.regexp_replace(column, "[^\\x00-\\x7F]", "")
+
+
+@F.arrow_udf(StringType())
+def fold_accents(texts: pa.Array) -> pa.Array:
+    """Texts without accents: decomposed (canonically), without the combining
+    marks U+0300 to U+036F, and composed again.  Letters that do not decompose
+    stay.  Spark has no function for Unicode normal forms."""
+    def fold(text: str | None) -> str | None:
+        if text is None or text.isascii():
+            return text
+        return normalize("NFC", _ACCENTS.sub("", normalize("NFD", text)))
+
+    return pa.array(map(fold, texts.to_pylist()), pa.string())

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.numeric import is_digits
+from corvid.functions.text import fold_accents
 from corvid.functions.titles import clean_title, release_year_int
 from corvid.operators.ordering import global_rank
 from corvid.sources.staging import stage
@@ -135,6 +136,11 @@ def _utc_date(ts):
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
+def movie_titles_folded(titles_clean: DataFrame) -> DataFrame:
+    """Titles beside what they are without accents, for searches typed without."""
+    return titles_clean.select("movie_id", "title", fold_accents("title").alias("folded_title"))
+
+
 def user_activity_summary(valid: DataFrame) -> DataFrame:
     """Per user: ratings, distinct movies, mean rating, first and last time."""
     return valid.groupBy("user_id").agg(

@@ -8,9 +8,14 @@ numbers and '_', and keeps every field, empty ones included.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corvid.functions.spelling import SpellingIndex
 from corvid.functions.text import (ASCII_SEPARATOR, STOP_WORDS, UNICODE_SEPARATOR,
                                    strip_non_ascii, tokenize_unicode)
 from corvid.sources.staging import stage
@@ -145,3 +150,34 @@ WITH toks AS (
 pairs AS (SELECT unnest(list_zip(t[1:len(t) - 1], t[2:])) AS p FROM toks WHERE len(t) > 1)
 SELECT p[1] AS first, p[2] AS second, count(*) AS count FROM pairs GROUP BY 1, 2
 """
+
+
+def spelling_candidates(lines: DataFrame, ratio: int = 20, index_words: int = 200_000) -> DataFrame:
+    """For every word of the text the words one typing slip away that occur at
+    least ``ratio`` times as often.
+
+    Only frequent words can be candidates.  They go into an index that is
+    shipped once to every worker; more than ``index_words`` of them are dealt to
+    several indexes, each of which reads the list of words."""
+    words = stage(unicode_tokens(lines).where("word != ''").groupBy("word").agg(
+        F.count(F.lit(1)).alias("word_count")), "word-counts")
+    frequent = words.where(F.col("word_count") >= ratio)
+    parts = max(1, -(-frequent.count() // index_words))
+    spark = lines.sparkSession
+
+    def candidates(part: int) -> DataFrame:
+        mine = frequent.where(F.pmod(F.xxhash64("word"), F.lit(parts)) == part)
+        index = spark.sparkContext.broadcast(SpellingIndex({r["word"]: r["word_count"] for r in mine.toLocalIterator()}))
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [{"word": word, "word_count": count, "candidate": known, "candidate_count": times}
+                         for word, count in zip(*(c.to_pylist() for c in batch.columns))
+                         for known, times in index.value.near(word) if times >= ratio * count]
+                yield pa.RecordBatch.from_pylist(found, schema)
+
+        schema = pa.schema([("word", pa.string()), ("word_count", pa.int64()), ("candidate", pa.string()),
+                            ("candidate_count", pa.int64())])
+        return words.mapInArrow(look_up, "word string, word_count bigint, candidate string, candidate_count bigint")
+
+    return reduce(DataFrame.unionByName, map(candidates, range(parts)))

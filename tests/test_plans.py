@@ -13,11 +13,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-# Every batch analysis except the Misra-Gries sketch (pandas counts per task by
-# design) and those that run rounds while being built (graph iterations, the
-# rating model), which are checked elsewhere.
-SKIP = {"approx_top_words", "degrees_of_separation", "connected_components", "graph_pagerank",
-        "movie_recommendations"}
+# Every batch analysis except those with a function of their own, which Spark
+# has no built-in for, and those that run rounds while being built (graph
+# iterations, the rating model), which are checked elsewhere.
+SKIP = {"movie_titles_folded", "movie_rating_sample", "page_links", "spelling_candidates", "similar_movies",
+        "degrees_of_separation", "connected_components", "graph_pagerank", "movie_recommendations"}
 BATCH = sorted(name for name, fn in vars(catalog).items()
                if callable(fn) and not name.startswith(("_", "stream_")) and name not in SKIP
                and getattr(fn, "__module__", "") == "corvid.catalog")
