@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from corvid.jobs.batch import merge_latest_ratings, merge_movie_stats
 from corvid.operators import graph as graph_ops
-from corvid.plans import (customers, events, graph, movies, pages, people, purchases, ratings, recommend, samples,
+from corvid.plans import (customers, documents, events, graph, movies, pages, people, purchases, ratings, recommend, samples,
                           similar, text, viewers, weather)
 from corvid.session import scratch_path
+from corvid.sources.clustered import read_clustered, write_clustered
 from corvid.sources.snapshots import merge_snapshot, read_snapshot
 from corvid.sources.staging import stage
 from corvid.sources.tables import load_table
 from corvid.streaming import analyses as streams
+from corvid.streaming import sessions
 from corvid.streaming.runner import (read_result, run_appending, run_closing_windows,
                                      run_upserting, table_stream)
 
@@ -252,6 +254,14 @@ def station_daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, root, daily.schema)
 
 
+def station_readings_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checked readings read back from a table laid out by station and by day."""
+    readings = weather_ingest_validate(spark, tables_dir)
+    root = scratch_path(spark, "clustered-readings")
+    write_clustered(readings, root, "station_id", "obs_date")
+    return read_clustered(spark, root, readings.schema)
+
+
 # --- movie ratings, checked ------------------------------------------------------
 
 def ratings_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -456,6 +466,11 @@ def graph_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.triangles(_t(spark, tables_dir, "graph_lines"))
 
 
+def graph_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core number of every linked node."""
+    return graph.core_depths(_t(spark, tables_dir, "graph_lines"))
+
+
 # --- book text --------------------------------------------------------------------
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,6 +530,11 @@ def event_values_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_values_as_of(_t(spark, tables_dir, "events"))
 
 
+def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines that pairs of document sources share."""
+    return documents.source_overlap(_t(spark, tables_dir, "documents"))
+
+
 # --- streams ------------------------------------------------------------------------
 # Each stream reads its table as arriving files, runs until all available input
 # is consumed, and returns the result table it maintains.  Work folders are new
@@ -584,3 +604,10 @@ def stream_ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_appending(typed, f"{work}/typed", f"{work}/checkpoint-typed")
     run_appending(streams.rejected_ratings(src), f"{work}/quarantine", f"{work}/checkpoint-quarantine")
     return spark.read.schema(typed.schema).parquet(f"{work}/typed")
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sittings of users over the ratings stream, corrected when ratings come late."""
+    src = table_stream(spark, tables_dir, "movie_ratings")
+    return _upserted(spark, "stream_user_sessions", sessions.user_sessions(src),
+                     ["user_id", "session_start"]).where("n_ratings > 0")

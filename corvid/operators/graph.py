@@ -10,7 +10,7 @@ most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.session import scratch_path
@@ -152,6 +152,33 @@ def triangle_counts(links: DataFrame) -> DataFrame:
         "id", "degree", n.alias("triangles"), F.try_divide(n.cast("double"), pairs).alias("clustering"))
 
 
+def core_numbers(links: DataFrame) -> DataFrame:
+    """Degree and core number of every linked node: the greatest k for which it
+    is in a set of nodes that each have k links within the set.
+
+    Every node starts from its degree and then counts, round by round, for how
+    many of its neighbours the estimate is still high enough: k neighbours of
+    at least k support an estimate of k.  Estimates only fall, and once none
+    does they are the core numbers.  Neighbours are counted by estimate before
+    they meet, so a hub costs a row per distinct value."""
+    rounds = _Rounds(links.sparkSession, "cores")
+    adjacency = _adjacency(rounds, links)
+    state = rounds.save(undirected_degree(links).withColumn("core", F.col("degree")))
+    falling = True
+    while falling:
+        known = state.select(F.col("id").alias("dst"), F.col("core").alias("value"))
+        counts = (adjacency.join(known, "dst").groupBy("src", "value").agg(F.count(F.lit(1)).alias("n")))
+        at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("value")))
+        supported = (counts.withColumn("k", F.least("value", at_least))
+                     .groupBy(F.col("src").alias("id")).agg(F.max("k").alias("_supported")))
+        after = rounds.save(state.join(supported, "id").select(
+            "id", "degree", F.least("core", "_supported").alias("core"), (F.col("_supported") < F.col("core")).alias("_fell")))
+        falling = not after.where("_fell").isEmpty()
+        state = after.drop("_fell")
+        rounds.release(state, adjacency)
+    return state
+
+
 def _adjacency(rounds: "_Rounds", links: DataFrame) -> DataFrame:
     """Both directions of every link, written once as Parquet.
 

@@ -162,6 +162,11 @@ def triangles(lines: DataFrame) -> DataFrame:
     return g.triangle_counts(g.undirected_links(g.edge_list(lines)))
 
 
+def core_depths(lines: DataFrame) -> DataFrame:
+    """Per linked node: degree, and how deep it sits in the densely linked core."""
+    return g.core_numbers(g.undirected_links(g.edge_list(lines)))
+
+
 GRAPH_TRIANGLES_SQL = f"""
 WITH {_EDGES_CTE},
 links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM edges WHERE src <> dst),

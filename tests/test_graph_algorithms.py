@@ -168,3 +168,38 @@ def test_components_of_a_badly_numbered_path(spark):
     found, rounds = g.component_stars(links)
     assert {tuple(r) for r in found.collect()} == {(k, 0) for k in range(n)}
     assert rounds <= 15
+
+
+def python_cores(links):
+    neighbours = defaultdict(set)
+    for a, b in links:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    degrees, cores, k = {n: len(other) for n, other in neighbours.items()}, {}, 0
+    while neighbours:
+        low = [n for n, other in neighbours.items() if len(other) <= k]
+        if not low:
+            k += 1
+        for n in low:
+            cores[n] = k
+            for other in neighbours.pop(n):
+                if other in neighbours:
+                    neighbours[other].discard(n)
+    return {n: (degrees[n], core) for n, core in cores.items()}
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_core_numbers_match_peeling(spark, data_root, table):
+    folder = os.path.join(data_root, table)
+    values = [r["value"] for r in spark.read.parquet(os.path.join(folder, "graph_lines.parquet")).collect()]
+    found = {r["id"]: (r["degree"], r["core"]) for r in catalog.graph_core_numbers(spark, folder).collect()}
+    assert found == python_cores(python_links(values)[2])
+
+
+def test_core_numbers_of_small_graphs(spark):
+    lines = ["r1 r2", "r2 r3", "r3 r4 r4", "r4 r1", "p1 p2", "p2 p3 p1", "p3 p4", "p4 p5", "p5 p6", "a b c d", "b c d", "c d", "d e",
+             "alone", "self self", ""]
+    found = {r["id"]: r["core"] for r in graph.core_depths(spark.createDataFrame([(v,) for v in lines], "value string")).collect()}
+    assert found == {**{f"r{k}": 2 for k in range(1, 5)}, **{f"p{k}": 1 for k in range(1, 7)},
+                     "a": 3, "b": 3, "c": 3, "d": 3, "e": 1}
+    assert graph.core_depths(spark.createDataFrame([], "value string")).collect() == []

@@ -12,7 +12,8 @@ from oracle import assert_same_rows
 
 SQL_MODULES = ["corvid.plans.movies", "corvid.plans.people", "corvid.plans.purchases",
                "corvid.plans.ratings", "corvid.plans.weather", "corvid.plans.graph",
-               "corvid.plans.text", "corvid.plans.viewers", "corvid.streaming.analyses"]
+               "corvid.plans.text", "corvid.plans.viewers", "corvid.streaming.analyses",
+               "corvid.streaming.sessions", "corvid.plans.documents"]
 
 
 def _cases():

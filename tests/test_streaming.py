@@ -8,9 +8,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from corvid.plans import movies, purchases, ratings, text, weather
+from corvid.plans import movies, purchases, ratings, text, viewers, weather
 from corvid.sources.snapshots import merge_snapshot
 from corvid.streaming import analyses as streams
+from corvid.streaming import sessions
 from corvid.streaming.runner import (parquet_stream, read_result, run_appending, run_closing_windows,
                                      run_upserting)
 
@@ -159,3 +160,26 @@ def test_streams_read_tables_stored_as_folders(spark, data_root, tmp_out):
     got = catalog.stream_rating_histogram(spark, tmp_out)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         map(tuple, catalog.rating_histogram(spark, tmp_out).collect()), key=repr)
+
+
+def test_sessions_are_corrected_by_late_ratings(spark, tmp_out):
+    """Ratings of made-up users arrive out of order, over restarts."""
+    minute = lambda user, movie, rating, m: (user, movie, rating, str(1_600_000_000 + 60 * m))
+    arrivals = [
+        [minute(" 1", "10", 4.0, 0), minute("1", "11", 3.0, 50), minute("2", "10", 5.0, 0), minute("2", "x", 5.0, 9)],
+        # Joins both sittings of user 1; the copy changes nothing.
+        [minute("1", "12", 2.0, 25), minute("1", "10", 4.0, 0), minute("2", "10", 4.0, 30)],
+        # Comes before a delivered sitting and takes its place.
+        [minute("2", "12", 1.0, -10), minute("2", "12", 1.5, 500), (None, "1", 1.0, "5")],
+    ]
+    landing, table, ckpt = (os.path.join(tmp_out, x) for x in ("landing", "table", "ckpt"))
+    schema = spark.createDataFrame([], "user_id string, movie_id string, rating float, rated_at string").schema
+    for k, rows in enumerate(arrivals):
+        arrive(spark.createDataFrame(rows, schema), landing, k)
+        src = parquet_stream(spark, landing, schema, glob="*.parquet", files_per_batch=1, recursive=True)
+        changes = sessions.user_sessions(src)
+        run_upserting(changes, ["user_id", "session_start"], table, ckpt)
+        found = read_result(spark, table, changes.schema).where("n_ratings > 0")
+        so_far = spark.createDataFrame([row for some in arrivals[:k + 1] for row in some], schema)
+        assert bag(found) == bag(viewers.user_rating_sessions(ratings.ratings_ingest_validate(so_far)).select(found.columns))
+    assert sorted(r["n_ratings"] for r in found.collect()) == [1, 1, 2, 3]
