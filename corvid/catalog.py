@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corvid.jobs.batch import merge_latest_ratings, merge_movie_stats
 from corvid.operators import graph as graph_ops
-from corvid.plans import (customers, documents, events, graph, movies, pages, people, purchases, ratings, recommend, samples,
+from corvid.plans import (customers, documents, embeddings, events, graph, movies, pages, people, purchases, ratings, recommend, samples,
                           similar, text, viewers, weather)
 from corvid.session import scratch_path
 from corvid.sources.clustered import read_clustered, write_clustered
@@ -530,6 +530,11 @@ def event_values_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_values_as_of(_t(spark, tables_dir, "events"))
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every stored vector."""
+    return embeddings.embedding_neighbours(_t(spark, tables_dir, "embeddings"))
+
+
 def source_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct lines that pairs of document sources share."""
     return documents.source_overlap(_t(spark, tables_dir, "documents"))

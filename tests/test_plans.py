@@ -16,7 +16,7 @@ def plan(df) -> str:
 # Every batch analysis except those with a function of their own, which Spark
 # has no built-in for, and those that run rounds while being built (graph
 # iterations, the rating model), which are checked elsewhere.
-SKIP = {"graph_core_numbers", "movie_titles_folded", "movie_rating_sample", "page_links", "spelling_candidates", "similar_movies",
+SKIP = {"graph_core_numbers", "embedding_neighbours", "movie_titles_folded", "movie_rating_sample", "page_links", "spelling_candidates", "similar_movies",
         "degrees_of_separation", "connected_components", "graph_pagerank", "movie_recommendations"}
 BATCH = sorted(name for name, fn in vars(catalog).items()
                if callable(fn) and not name.startswith(("_", "stream_")) and name not in SKIP
