@@ -42,7 +42,7 @@ from corvid.sources.staging import stage
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 # Conversations below a shard root; more where the runs above all shards would
 # else pass MOST_SHARED.
-SHARD_CONVERSATIONS = 20_000
+SHARD_CONVERSATIONS = 100
 MOST_SHARED = 100_000
 # Messages that a queue keeps in memory.
 QUEUE_MESSAGES = 1_000_000
