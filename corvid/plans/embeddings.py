@@ -1,10 +1,10 @@
 """Nearest neighbours among stored vectors.
 
 Vectors are dealt to cells around centres that are fitted to a bounded sample.
-Every vector lies in its nearest cell and is looked for in the ``probes``
-nearest ones, so only vectors near each other are compared.  The share of true
-neighbours found is measured against all vectors for some of them, and more
-cells are searched until it is high enough.
+Every vector lies in its nearest cell, and its neighbours are looked for in the
+cells nearest to it.  How many cells that takes is measured: some vectors are
+compared with all others, which shows in which cells their true neighbours lie.
+The more the vectors cluster, the fewer cells are searched.
 
 Equal vectors are searched once, however many there are.
 """
@@ -26,7 +26,6 @@ CELL_ROWS = 1_000
 # Searched together by one task, about.
 TASK_ROWS = 50_000
 CHECKED_ROWS = 200
-ROUNDING = 1e-6
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -73,15 +72,21 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("_place", F.row_number().over(by_distance)).where(F.col("_place") <= k).drop("_place")
 
 
-def search_cells(vectors: DataFrame, k: int, probes: int) -> DataFrame:
-    """The ``k`` nearest others of every row (key, vector), about, as (key, near, distance)."""
-    vectors = vectors.withColumn("size", F.size("vector"))
-    counts = {r["size"]: r["count"] for r in vectors.groupBy("size").count().collect()}
+def fit_cells(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """Centres of cells for the vectors of every length that a sample holds."""
+    counts = {r["size"]: r["count"] for r in vectors.groupBy(F.size("vector").alias("size")).count().collect()}
     sample = vectors.orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     sizes = np.array([len(v) for v in sample])
-    centres = {size: fit_centres(_matrix(sample.filter(pa.array(sizes == size))), min(MOST_CENTRES, -(-n // CELL_ROWS)))
-               for size, n in counts.items() if (sizes == size).any()}
-    slices = {size: max(1, n // (len(centres.get(size, [0])) * TASK_ROWS)) for size, n in counts.items()}
+    return {size: fit_centres(_matrix(sample.filter(pa.array(sizes == size))), min(MOST_CENTRES, -(-n // CELL_ROWS)))
+            for size, n in counts.items() if (sizes == size).any()}
+
+
+def search_cells(vectors: DataFrame, centres: dict[int, np.ndarray], k: int, probes: int) -> DataFrame:
+    """The ``k`` nearest others of every row (key, vector) among those in the
+    ``probes`` cells nearest to it, as (key, near, distance)."""
+    vectors = vectors.withColumn("size", F.size("vector"))
+    slices = {r["size"]: max(1, r["count"] // (len(centres.get(r["size"], [0])) * TASK_ROWS))
+              for r in vectors.groupBy("size").count().collect()}
     schema = f"size int, cell int, slice int, is_query boolean, key bigint, vector {vectors.schema['vector'].dataType.simpleString()}"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +118,9 @@ def search_cells(vectors: DataFrame, k: int, probes: int) -> DataFrame:
                  .groupBy("size", "cell", "slice").applyInArrow(search, NEIGHBOURS), k)
 
 
-def share_found(vectors: DataFrame, found: DataFrame, k: int) -> float:
-    """The share of ``found`` neighbours that are no farther than the true k-th
-    nearest one, over CHECKED_ROWS vectors compared with all others.  Missing
-    neighbours count as not found."""
+def cells_to_search(vectors: DataFrame, centres: dict[int, np.ndarray], k: int, least_share: float) -> int:
+    """How many of its nearest cells hold ``least_share`` of a vector's true
+    neighbours, measured on CHECKED_ROWS vectors compared with all others."""
     checked = vectors.orderBy(F.xxhash64("key", F.lit(1))).limit(CHECKED_ROWS).select("key", "vector").toArrow()
     sizes = np.array([len(v) for v in checked["vector"]])
 
@@ -129,20 +133,25 @@ def share_found(vectors: DataFrame, found: DataFrame, k: int) -> float:
                 for some in _nearest(checked.filter(pa.array(sizes == size)), _matrix(rows["vector"]), rows["key"].to_numpy(), k):
                     yield from some.to_batches()
 
-    true = _best(vectors.select("key", "vector").mapInArrow(compare, NEIGHBOURS), k).groupBy("key").agg(
-        F.max("distance").alias("farthest"), F.count(F.lit(1)).alias("n"))
-    right = found.join(F.broadcast(true), "key").where(F.col("distance") <= F.col("farthest") + ROUNDING)
-    wanted = true.agg(F.sum("n")).first()[0]
-    return right.count() / wanted if wanted else 1.0
+    true = _best(vectors.select("key", "vector").mapInArrow(compare, NEIGHBOURS), k)
+    # At most CHECKED_ROWS times k rows.
+    near = vectors.select(F.col("key").alias("near"), "vector").join(F.broadcast(true), "near").select("key", "vector").toArrow()
+    own = dict(zip(checked["key"].to_pylist(), checked["vector"].to_pylist()))
+    ranks = []
+    for key, vector in zip(near["key"].to_pylist(), near["vector"].to_pylist()):
+        points = centres.get(len(vector), np.zeros((1, len(vector))))
+        from_own, from_near = _distances(np.array([own[key], vector], np.float64), points)
+        ranks.append(int((from_own < from_own[from_near.argmin()]).sum()))
+    return int(np.quantile(ranks, least_share, method="higher")) + 1 if ranks else 1
 
 
-def embedding_neighbours(embeddings: DataFrame, k: int = 10, probes: int = 8, least_share: float = 0.95) -> DataFrame:
+def embedding_neighbours(embeddings: DataFrame, k: int = 10, least_share: float = 0.93) -> DataFrame:
     """The ``k`` nearest other vectors of every stored vector by Euclidean distance
     (vec_id, rank, neighbour_id, distance), among vectors of the same length.
 
     Rows take part if all their elements are finite numbers.  Neighbours may be
-    missed: ``probes`` cells are searched, and twice as many again and again
-    until ``least_share`` of true neighbours are found."""
+    missed: so many cells are searched that about ``least_share`` of the true
+    neighbours are found."""
     finite = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     rows = stage(embeddings.where((F.size("embedding") > 0) & finite & F.col("vec_id").isNotNull())
                  # Adding zero makes -0.0 equal to 0.0.
@@ -155,12 +164,8 @@ def embedding_neighbours(embeddings: DataFrame, k: int = 10, probes: int = 8, le
     distinct = stage(first.groupBy("a", "b").agg(
         F.min("vec_id").alias("key"), F.array_sort(F.collect_set("vec_id")).alias("ids"),
         F.min_by("embedding", "vec_id").alias("vector")), "distinct-vectors")
-    while True:
-        found = stage(search_cells(distinct, k, probes), "neighbours")
-        # With this many cells everything has been compared.
-        if probes >= MOST_CENTRES or share_found(distinct, found, k) >= least_share:
-            break
-        probes *= 2
+    centres = fit_cells(distinct)
+    found = stage(search_cells(distinct, centres, k, cells_to_search(distinct, centres, k, least_share)), "neighbours")
     others = found.join(distinct.select(F.col("key").alias("near"), "ids"), "near").select(
         "key", F.explode("ids").alias("id"), "distance")
     near = (distinct.select("key", F.explode("ids").alias("id"), F.lit(0.0).alias("distance")).unionByName(others)

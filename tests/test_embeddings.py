@@ -51,6 +51,5 @@ def test_many_cells_copies_and_odd_rows(spark, monkeypatch):
     rows += [(2000 + k, rows[5][1]) for k in range(60)] + [(3000, [0.0, 1.0]), (3001, [-0.0, 1.0]), (3002, [5.0, 5.0]), (3003, [1.0])]
     rows += [(4000, None), (4001, []), (4002, [1.0, None]), (4003, [float("nan"), 1.0]), (4004, [float("inf"), 1.0])]
     frame = spark.createDataFrame([(*r, None) for r in rows], SCHEMA)
-    # So few cells are searched at first that more have to follow.
-    check(rows, embeddings.embedding_neighbours(frame, probes=1).collect())
+    check(rows, embeddings.embedding_neighbours(frame).collect())
     assert embeddings.embedding_neighbours(frame.limit(0)).collect() == []
