@@ -81,8 +81,8 @@ def shard_rows(rows: DataFrame, shards: int = 8, seed: int = 7, shard_col: str =
     """``rows`` with a shard (0 .. shards - 1) and a gapless slot within it.
 
     Shard sizes are at most one row apart, and every assignment of rows to
-    slots is equally likely.  The result depends on the rows and the seed
-    alone.  Equal rows are interchangeable; nulls are values like any other;
+    slots is equally likely.  The result depends on the rows, the seed and the
+    setting spark.sql.shuffle.partitions.  Equal rows are interchangeable; nulls are values like any other;
     an empty table gives an empty result.  ``shard_col`` and ``slot_col``
     replace columns of the same names."""
     spark = rows.sparkSession
@@ -103,7 +103,7 @@ def shard_rows(rows: DataFrame, shards: int = 8, seed: int = 7, shard_col: str =
     matrix = communication_matrix([sizes.get(b, 0) for b in range(n_blocks)],
                                   [size for _, size in cells], seed)
     lines = [{"block": b, "ends": list(accumulate(line))} for b, line in enumerate(matrix)]
-    # Bounded by blocks x cells, both of which are bounded above.
+    # Blocks x cells numbers; there is a block for every TASK_ROWS rows at least.
     dealt = spark.range(1).select(F.inline(F.from_json(
         F.lit(json.dumps(lines)), "array<struct<block int, ends array<bigint>>>")))
     before, filled = [], 0
