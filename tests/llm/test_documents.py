@@ -245,6 +245,43 @@ def test_shards_are_exact(docs, none, spark):
         assert all(sorted(r[1]) == list(range(len(r[1]))) for r in rows)
 
 
+def test_equal_rows_spread_over_blocks(spark):
+    table = spark.range(6000).selectExpr("if(id % 3 = 0, id, -1) as `order`", "null as second")
+    table = table.withColumn("second", table["second"].cast("string"))
+    got = sharding.shard_rows(table, shards=4, task_rows=500).collect()
+    assert sorted((r["shard"], r["slot"]) for r in got) == [(s, k) for s in range(4) for k in range(1500)]
+    assert Counter(r["order"] for r in got)[-1] == 4000
+    # Copies make up two thirds of every stretch of slots, not a run of their own.
+    first = [r["order"] for r in got if r["shard"] == 0 and r["slot"] < 300]
+    assert 150 < first.count(-1) < 250
+
+
+def test_shards_do_not_depend_on_settings(spark):
+    table, before = spark.range(30_000), spark.conf.get("spark.sql.shuffle.partitions")
+    want = sharding.shard_rows(table).orderBy("id").collect()
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        assert sharding.shard_rows(table.repartition(5)).orderBy("id").collect() == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_drawn_counts_follow_a_permutation():
+    blocks, shards, draws = [3, 0, 4, 2], [3, 3, 3], 30_000
+    rng, want, got = random.Random(3), Counter(), Counter()
+    shard_of = [s for s, size in enumerate(shards) for _ in range(size)]
+    for seed in range(draws):
+        rng.shuffle(shard_of)
+        places = iter(shard_of)
+        want[str([[line.count(s) for s in range(3)] for line in
+                  ([next(places) for _ in range(size)] for size in blocks)])] += 1
+        matrix = sharding.communication_matrix(blocks, shards, seed)
+        assert [sum(line) for line in matrix] == blocks and [sum(c) for c in zip(*matrix)] == shards
+        got[str(matrix)] += 1
+    assert set(got) == set(want)
+    assert all(abs(got[m] - n) < 6 * (2 * n) ** 0.5 + 6 for m, n in want.items())
+
+
 def test_archive_round_trip(spark, tmp_out, none):
     page = "<p>é\r\n\r\nWARC/1.1</p>" * 100
     rows = [(1, "http://a b", page), (2, None, page), (3, "", page), (4, "u", None), (5, "u", ""), (6, "u", "<b>"),
