@@ -10,6 +10,8 @@ dealt and ordered by another hash, which shuffles the whole corpus.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +25,19 @@ def uniform(*parts: Column) -> Column:
 
 
 def poisson_steps(rate: Column) -> Column:
-    """The cumulative Poisson distribution at 0, 1, 2, ... as an array, far
-    enough that what is left beyond it is below double precision.  Terms are
-    built as logarithms, so large rates do not underflow."""
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 24).cast("int")
-    start = F.struct((-rate).alias("log_term"), F.exp(-rate).alias("total"),
-                     F.array(F.exp(-rate)).alias("steps"))
+    """The cumulative Poisson distribution as (first, steps): steps holds it at
+    first, first + 1, ...; what lies outside is below double precision.
+
+    Terms are built as logarithms, so large rates do not underflow.  From a rate
+    of 1,000 on the table starts twelve standard deviations below it, so that it
+    grows with the square root of the rate only."""
+    spread = 12 * F.sqrt(rate) + 24
+    first = F.when(rate < 1000, F.lit(0)).otherwise(F.floor(rate - spread)).cast("int")
+    # log(first!) by Stirling's series, which is exact to double precision here.
+    factorial = F.when(first == 0, F.lit(0.0)).otherwise(
+        first * F.log(first) - first + F.log(2 * math.pi * first) / 2 + 1 / (12 * first) - 1 / (360 * F.pow(first, F.lit(3))))
+    term = first * F.log(rate) - rate - factorial
+    start = F.struct(term.alias("log_term"), F.exp(term).alias("total"), F.array(F.exp(term)).alias("steps"))
 
     def step(state: Column, k: Column) -> Column:
         term = state["log_term"] + F.log(rate) - F.log(k.cast("double"))
@@ -36,8 +45,15 @@ def poisson_steps(rate: Column) -> Column:
         return F.struct(term.alias("log_term"), total.alias("total"),
                         F.array_append(state["steps"], total).alias("steps"))
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, step,
-                                        lambda state: state["steps"])).otherwise(F.array(F.lit(1.0)))
+    steps = F.aggregate(F.sequence(first + 1, F.ceil(rate + spread).cast("int")), start, step,
+                        lambda state: state["steps"])
+    return F.when(rate > 0, F.struct(first.alias("first"), steps.alias("steps"))).otherwise(
+        F.struct(F.lit(0).alias("first"), F.array(F.lit(1.0)).alias("steps")))
+
+
+def poisson_count(table: Column, point: Column) -> Column:
+    """The number of repeats at ``point`` in (0, 1), by inverting the distribution."""
+    return table["first"] + F.size(F.filter(table["steps"], lambda c: c < point))
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame | None = None, text: str = "text",
@@ -75,11 +91,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, text: str = "
     id counts as one id; null texts take part with size 1; an empty table
     gives an empty result."""
     rates = stage(repetition_rates(docs, weights, text, source, evenness, epochs)
-                  .select("source", poisson_steps(F.col("rate")).alias("steps")), "rates")
+                  .select("source", poisson_steps(F.col("rate")).alias("poisson")), "rates")
     rows = docs.select(F.struct("*").alias("row"))
     drawn = (rows.join(rates, F.col(f"row.`{source}`").eqNullSafe(F.col("source")))
              .withColumn("point", uniform(F.lit(seed), F.col(f"row.`{id_col}`")))
-             .select("row", F.size(F.filter("steps", lambda c: c < F.col("point"))).alias("n"))
+             .select("row", poisson_count(F.col("poisson"), F.col("point")).alias("n"))
              .where(F.col("n") > 0)
              .select("row", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
              .withColumn("place", F.xxhash64(F.lit(seed + 1), F.col(f"row.`{id_col}`"), F.col("copy"))))

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -236,6 +237,20 @@ def test_mixing(spark, docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_repeats_invert_the_poisson_distribution(spark):
+    points = [k / 40 + 0.0125 for k in range(40)]
+    rates = [0.0, 0.4, 3.0, 250.0, 999.5, 1000.0, 12_345.6]
+    table = spark.createDataFrame([(r, p) for r in rates for p in points], "rate double, point double")
+    got = table.select("rate", "point", mixing.poisson_count(
+        mixing.poisson_steps(table.rate), table.point).alias("n")).collect()
+    for rate, point, n in got:
+        below = lambda last: math.fsum(math.exp(k * math.log(rate) - rate - math.lgamma(k + 1))
+                                       for k in range(last + 1)) if rate else 1.0
+        assert (below(n - 1) if n else 0) - 1e-9 <= point <= below(n) + 1e-9
+    mean = sum(r["n"] for r in got if r["rate"] == 12_345.6) / 40
+    assert abs(mean - 12_345.6) < 5
+
+
 def test_shards_are_exact(docs, none, spark):
     for table in (docs, docs.unionByName(docs), none, spark.range(1003).withColumnRenamed("id", "row")):
         n = table.count()
