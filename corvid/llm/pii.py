@@ -11,6 +11,7 @@ form is mapped back to the characters of the source.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -36,19 +37,28 @@ _LOOKALIKES = dict(zip("аеорсухіјѕԁһАВЕКМНОРСТХІЈЅαο
                        "aeopcyxijsdhABEKMHOPCTXIJSaoivpktABEZHIKMNOPTYX"))
 _SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5",
             "six": "6", "seven": "7", "eight": "8", "nine": "9"}
+# Words after which "at example.com" names a place rather than a mailbox.
+_BEFORE_PLACES = frozenset(
+    "a about all also and are available back be been book buy by check click course details directly discuss download "
+    "event find first for found free from get go here him hosted i in info information is it join just later learn "
+    "live located look looking me meet more news now of off on online only or order our out page pages posted "
+    "published purchase read register same see shop sign site so sold started stay store that them there they this "
+    "tickets to today up us visit was watch we website were with work working works you".split())
 
 
 def _plain_forms() -> dict[int, str]:
     """Characters to plain ASCII: look-alikes, fullwidth forms, mathematical
-    letters and digits, Arabic-Indic digits; invisible characters to nothing."""
+    letters, decimal digits of every script; invisible characters to nothing."""
     forms = {ord(a): b for a, b in _LOOKALIKES.items()}
     for start, end in ((0xFF01, 0xFF5F), (0x1D400, 0x1D800)):
         for point in range(start, end):
             plain = unicodedata.normalize("NFKC", chr(point))
             if len(plain) == 1 and plain.isascii():
                 forms[point] = plain
-    for start in (0x0660, 0x06F0):
-        forms |= {start + k: str(k) for k in range(10)}
+    for point in range(0x80, sys.maxunicode + 1):
+        digit = unicodedata.decimal(chr(point), None)
+        if digit is not None:
+            forms[point] = str(digit)
     return forms | dict.fromkeys((0x200B, 0x200C, 0x200D, 0x2060, 0xFEFF, 0x00AD), "")
 
 
@@ -59,13 +69,17 @@ _DISGUISED = re.compile("[" + "".join(map(re.escape, _FORM_CHARS)) + "]")
 _BLANKS = r"(?:(?<![ \t])[ \t]++)?"
 _BRACKETED = _BLANKS + r"[\[({{<][ \t]*+{0}[ \t]*+[\])}}>][ \t]*+"
 _DIGIT_WORDS = "(?a:" + "|".join(_SPELLED) + ")"
+_AT_SITE = r"[ \t]++at[ \t]++(?=(?:[a-z0-9-]++\.)++[a-z]{2})"
+_BARE_AT = re.compile(_AT_SITE, re.IGNORECASE)
 _WORDS = re.compile(
     # What every alternative starts with; most places of a text fail here.
-    "(?=" + _BLANKS + r"(?:[\[({<]|(?:at|dot)[ \t])|\b(?:p|z|o|t[wh]|f[oi]|s[ie]|e|n))(?:"
-    + "(?P<at>" + _BRACKETED.format("at")
-    # A bare "at" only counts before a name that goes on with a disguised dot.
+    "(?=&|" + _BLANKS + r"(?:[\[({<]|(?:at|dot)[ \t])|\b(?:p|z|o|t[wh]|f[oi]|s[ie]|e|n))(?:"
+    + "(?P<at>" + _BRACKETED.format("at") + r"|&(?:#0*+64|#x0*+40|commat);"
+    # A bare "at" only counts before a name that goes on with a disguised dot,
     + r"|(?<=[a-z0-9])[ \t]++at[ \t]++(?=[a-z0-9-]++[ \t]*+[\[({<]?+[ \t]*+\bdot\b))"
-    + "|(?P<dot>" + _BRACKETED.format("dot") + r"|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
+    # or before one with real dots, if what precedes it can be a mailbox.
+    + r"|(?P<site>(?<=[a-z0-9])" + _AT_SITE + ")"
+    + "|(?P<dot>" + _BRACKETED.format("dot") + r"|&(?:#0*+46|#x0*+2e|period);|(?<=[a-z0-9])[ \t]++dot[ \t]++(?=[a-z0-9]))"
     + r"|(?P<plus>\b(?a:plus)[ \t]++(?=[0-9]|" + _DIGIT_WORDS + r"\b))"
     + r"|\b(?P<digit>" + _DIGIT_WORDS + r")\b)", re.IGNORECASE)
 
@@ -162,14 +176,17 @@ class Rewritten:
 
 
 def _undo_word(m: re.Match) -> str:
+    if m.lastgroup == "site":
+        before = re.search(r"[\w.%+-]*$", m.string[max(0, m.start() - 64):m.start()])[0]
+        return m[0] if before.lower() in _BEFORE_PLACES else "@"
     return {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or _SPELLED[m[0].lower()]
 
 
 def _may_hide_words(text: str) -> bool:
     """Whether ``_WORDS`` can match: true for every text in which it does."""
     low = text.lower()
-    return any(w in low for w in ("dot", "plus", *_SPELLED)) \
-        or "at" in low and any(end in low for end in "])}>")
+    return any(w in low for w in ("dot", "plus", "&#", "&commat;", "&period;", *_SPELLED)) \
+        or "at" in low and (any(end in low for end in "])}>") or _BARE_AT.search(text) is not None)
 
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:

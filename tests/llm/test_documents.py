@@ -197,7 +197,8 @@ def test_benchmark_items(spark, docs, none):
     ("write to ann at example dot org", ["email"]), ("ann [at] example [dot] org", ["email"]),
     ("аnn@ехample.com", ["email"]), ("host 10 dot 1 dot 2 dot 3", ["ip"]),
     ("plus four nine one two three four five six seven", ["phone"]), ("４１１１ 1111 1111 1111", ["card"]),
-    ("we met at noon. Then we left at 10.20.30.40", ["ip"]), ("look at this, one or two dots", [])])
+    ("we met at noon. Then we left at 10.20.30.40", ["ip"]), ("look at this, one or two dots", []),
+    ("see more at example.com &amp; at&t", [])])
 def test_disguised_identifiers(text, kinds):
     _, spans = pii.find_spans(text)
     assert [s[2] for s in spans] == kinds
@@ -207,7 +208,8 @@ def test_disguised_identifiers(text, kinds):
     ("plus 49 30 1234567", (0, 18, "phone")), ("+1 202 555 01 nine nine", (0, 23, "phone")),
     ("ann { at } example.com", (0, 22, "email")), ("ann < at > example.com", (0, 22, "email")),
     ("ann [  at  ] example.com", (0, 24, "email")), ("ann (\tat\t) example.com", (0, 22, "email")),
-    ("host 10.1.2.Seven", (5, 17, "ip"))])
+    ("host 10.1.2.Seven", (5, 17, "ip")), ("ann at example.com", (0, 18, "email")),
+    ("ann&#64;example&#x2E;com", (0, 24, "email")), ("\u0967\u0966.\u0966.\u0966.\u0967", (0, 8, "ip"))])
 def test_one_disguise_is_enough(text, span):
     assert span in pii.find_spans(text)[1]
     # The words around it change nothing, nor do long blanks or an old long s.
@@ -216,14 +218,20 @@ def test_one_disguise_is_enough(text, span):
 
 def test_plain_identifiers_match_the_patterns(docs, none):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+                "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    def luhn(digits):
+        doubled = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
     rng = random.Random(7)
-    for _ in range(20_000):
-        text = "".join(rng.choice("a1@@..+- b(0_é5") for _ in range(rng.randint(0, 30)))
+    for k in range(30_000):
+        text = "".join(rng.choice("a1@@..+- b(0_é5" if k % 3 else "1140 -5a") for _ in range(rng.randint(0, 30)))
         want = {(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, text)
                 if kind == "email" or kind == "ip" and all(int(x) < 256 for x in m[0].split("."))
-                or kind == "phone" and 9 <= len(re.sub(r"[^0-9]", "", m[0])) <= 15}
-        assert {s for s in pii.plain_spans(text) if s[2] != "card"} == want
+                or kind == "phone" and 9 <= len(re.sub(r"[^0-9]", "", m[0])) <= 15
+                or kind == "card" and 12 <= len(re.sub(r"[^0-9]", "", m[0])) <= 19
+                and luhn(re.sub(r"[^0-9]", "", m[0]))}
+        assert set(pii.plain_spans(text)) == want
     assert pii.personal_data(docs).count() == docs.count() and pii.personal_data(none).count() == 0
 
 
