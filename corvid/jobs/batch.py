@@ -10,7 +10,8 @@ from corvid.operators import graph as graph_ops
 from corvid.plans import graph, movies, people, purchases, ratings, text, weather
 from corvid.sources.files import parse_fields, read_csv, read_lines
 from corvid.sources.sinks import write_csv, write_report, write_table
-from corvid.sources.snapshots import append_batch, merge_snapshot, read_history
+from corvid.sources.snapshots import KEY_PARTS, append_new_rows, merge_snapshot
+from corvid.sources.staging import stage
 
 # Layouts of the exports the jobs read.
 RATINGS_SCHEMA = "user_id STRING, movie_id STRING, rating FLOAT, rated_at STRING"
@@ -106,7 +107,7 @@ LATEST_KEYS = ["user_id", "movie_id"]
 
 
 def merge_latest_ratings(spark: SparkSession, valid_batch: DataFrame, table_root: str,
-                         batch_id: int) -> None:
+                         batch_id: int, key_parts: int = KEY_PARTS) -> None:
     """Upsert one batch of checked ratings into the current rating per
     (user, movie) at ``table_root/current``, keeping every distinct valid row
     as append-only history at ``table_root/versions``.
@@ -114,34 +115,24 @@ def merge_latest_ratings(spark: SparkSession, valid_batch: DataFrame, table_root
     Newer rows replace the current one, older rows leave it unchanged, and a
     batch applied twice changes nothing (its rows are already in the
     history).  The history grows by the batch's new rows only; the keys the
-    batch touches are recomputed from all of it, so batches may come in any
-    order and a batch cut short is simply run again."""
-    batch = valid_batch.distinct()
-    history_root, current_root = f"{table_root}/versions", f"{table_root}/current"
-    history = read_history(spark, history_root, batch.schema)
-    fresh = batch if history is None else batch.join(history, batch.columns, "left_anti")
-    append_batch(fresh, history_root, batch_id)
-    touched = batch.select(*LATEST_KEYS).distinct()
-    history_rows = (read_history(spark, history_root, batch.schema)
-                    .join(touched, LATEST_KEYS, "left_semi"))
-    merge_snapshot(spark, current_root, ratings.latest_ratings(history_rows), LATEST_KEYS, batch_id)
+    batch touches are recomputed from their part of it, so batches may come in
+    any order and a batch cut short is simply run again.  New tables are split
+    into ``key_parts`` by key."""
+    batch = stage(valid_batch.distinct(), "batch")
+    rows = append_new_rows(batch, f"{table_root}/versions", LATEST_KEYS, batch_id, key_parts)
+    merge_snapshot(spark, f"{table_root}/current", ratings.latest_ratings(rows), LATEST_KEYS, batch_id, key_parts)
 
 
 def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: str,
-                      batch_id: int) -> None:
+                      batch_id: int, key_parts: int = KEY_PARTS) -> None:
     """Merge one batch of checked ratings into the per-movie summary at
     ``table_root/summary``, keeping the distinct valid rows as append-only
     history at ``table_root/rows``.  Only movies the batch touches are
     recomputed, from their stored rows; a replayed batch adds nothing new."""
-    batch = valid_batch.distinct()
-    rows_root, summary_root = f"{table_root}/rows", f"{table_root}/summary"
-    stored = read_history(spark, rows_root, batch.schema)
-    fresh = batch if stored is None else batch.join(stored, batch.columns, "left_anti")
-    append_batch(fresh, rows_root, batch_id)
-    all_rows = read_history(spark, rows_root, batch.schema)
-    touched = batch.select("movie_id").distinct()
-    summary = ratings.movie_stats_summary(all_rows.join(touched, "movie_id", "left_semi"))
-    merge_snapshot(spark, summary_root, summary, ["movie_id"], batch_id)
+    batch = stage(valid_batch.distinct(), "batch")
+    rows = append_new_rows(batch, f"{table_root}/rows", ["movie_id"], batch_id, key_parts)
+    merge_snapshot(spark, f"{table_root}/summary", ratings.movie_stats_summary(rows), ["movie_id"], batch_id,
+                   key_parts)
 
 
 def merge_latest_ratings_job(spark: SparkSession, ratings_csv: str, table_root: str, batch_id: str) -> None:

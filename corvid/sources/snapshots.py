@@ -15,6 +15,10 @@ marker is in it, so a stopped write is never read.  A number that is already
 complete is not written again: applying the same batch twice is a no-op, and
 nothing an earlier run wrote is ever replaced or removed.  Older snapshots
 are kept as the table's history.
+
+How many parts a table has is chosen when it is first written, and stored with
+it as an empty folder ``parts=<number>``, since a key must always fall into
+the same part.
 """
 
 from __future__ import annotations
@@ -23,18 +27,20 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from corvid.sources.staging import stage
 
-# Parts of a keyed table.  Stored tables depend on it: a key must always fall
-# into the same part.
+# Parts of a new keyed table unless its creator asks for another number.  Parts
+# of about a gigabyte suit most tables: small batches then rewrite little.
 KEY_PARTS = 16
 
 _PART = "key_part"
 _VERSION = "v="
 _BATCH = "batch="
+_PARTS = "parts="
 _WIDTH = 20
 
 
@@ -67,6 +73,24 @@ def _new_attempt(root: str, prefix: str, number: int, note: str = "") -> str:
     return f"{root.rstrip('/')}/{prefix}{number:0{_WIDTH}d}.{note}{uuid.uuid4().hex}"
 
 
+def stored_parts(spark: SparkSession, root: str, wanted: int = KEY_PARTS) -> int:
+    """The number of parts of the table at ``root``; a new one gets ``wanted``."""
+    fs, path = _fs(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    stored = [int(name[len(_PARTS):]) for name in names if name.startswith(_PARTS)]
+    if not stored:
+        fs.mkdirs(_fs(spark, f"{root.rstrip('/')}/{_PARTS}{wanted}")[1])
+    return min(stored, default=wanted)
+
+
+def _part_of(keys: Sequence[str], n_parts: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_parts)).cast("int")
+
+
+def _parts_holding(rows: DataFrame, keys: Sequence[str], n_parts: int) -> list[int]:
+    return sorted(row[0] for row in rows.select(_part_of(keys, n_parts)).distinct().collect())
+
+
 # --- keyed snapshots ------------------------------------------------------------
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -83,8 +107,10 @@ def applied_batches(spark: SparkSession, root: str) -> set[int]:
 def _newest_parts(spark: SparkSession, root: str) -> dict[str, str]:
     """Part name -> folder of its newest complete copy."""
     found: dict[str, str] = {}
-    for _, folder in sorted(_committed(spark, root, _VERSION).items(), reverse=True):
-        if len(found) == KEY_PARTS:
+    versions = _committed(spark, root, _VERSION)
+    n_parts = stored_parts(spark, root) if versions else 0
+    for _, folder in sorted(versions.items(), reverse=True):
+        if len(found) == n_parts:
             break
         fs, path = _fs(spark, folder)
         for status in fs.listStatus(path):
@@ -110,19 +136,20 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                   batch_id: int) -> bool:
+                   batch_id: int, key_parts: int = KEY_PARTS) -> bool:
     """Upsert ``updates`` (one row per key) as batch ``batch_id`` into the keyed
     table at ``root``, rewriting only the parts that hold its keys; keys match
-    null-safely, so a null key is a key.  Returns False, writing nothing, when
+    null-safely, so a null key is a key.  A new table is split into
+    ``key_parts``.  Returns False, writing nothing, when
     that batch has been merged before."""
     if batch_id in applied_batches(spark, root):
         return False
-    part = F.pmod(F.xxhash64(*keys), F.lit(KEY_PARTS)).cast("int")
+    n_parts = stored_parts(spark, root, key_parts)
     parts = _newest_parts(spark, root)
     merged = updates
     if parts:
         changed = stage(updates, "changed-rows")
-        touched = {f"{_PART}={row[0]}" for row in changed.select(part).distinct().collect()}
+        touched = {f"{_PART}={n}" for n in _parts_holding(changed, keys, n_parts)}
         stored = [folder for name, folder in sorted(parts.items()) if name in touched]
         merged = changed
         if stored:
@@ -131,7 +158,7 @@ def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Seq
             merged = base.join(changed_keys, _key_match(base, changed_keys, keys), "left_anti").unionByName(changed)
     number = max(committed_versions(spark, root), default=-1) + 1
     # Rebalancing gives every part few files, and splits parts that are large.
-    (merged.withColumn(_PART, part).hint("rebalance", _PART).write.mode("errorifexists")
+    (merged.withColumn(_PART, _part_of(keys, n_parts)).hint("rebalance", _PART).write.mode("errorifexists")
      .partitionBy(_PART).parquet(_new_attempt(root, _VERSION, number, f"{batch_id}.")))
     return True
 
@@ -171,3 +198,35 @@ def read_latest_batch(spark: SparkSession, root: str, schema) -> DataFrame | Non
     if not committed:
         return None
     return spark.read.schema(schema).parquet(committed[max(committed)])
+
+
+# --- history by key ----------------------------------------------------------------
+# Where later batches look up the rows of their own keys, every batch of the
+# history is split into parts by key, and only the parts in question are read.
+
+def append_new_rows(batch: DataFrame, root: str, keys: Sequence[str], batch_id: int,
+                    key_parts: int = KEY_PARTS) -> DataFrame:
+    """Add the rows of ``batch`` that the history at ``root`` lacks, as batch
+    ``batch_id``, and return all its rows with the keys of ``batch``.
+
+    ``batch`` holds distinct rows and is read several times, so it should be
+    stored.  Only parts of the history that its keys fall into are read.  A
+    batch that is already complete is not written again."""
+    spark = batch.sparkSession
+    n_parts = stored_parts(spark, root, key_parts)
+    touched = _parts_holding(batch, keys, n_parts)
+
+    schema = StructType(batch.schema.fields + [StructField(_PART, IntegerType())])
+
+    def history() -> DataFrame:
+        folders = sorted(_committed(spark, root, _BATCH).values())
+        if not folders:
+            return spark.createDataFrame([], batch.schema)
+        rows = spark.read.option("basePath", root).schema(schema).parquet(*folders)
+        return rows.where(F.col(_PART).isin(touched)).select(*batch.columns)
+
+    if batch_id not in _committed(spark, root, _BATCH):
+        fresh = batch.join(history(), batch.columns, "left_anti")
+        (fresh.withColumn(_PART, _part_of(keys, n_parts)).hint("rebalance", _PART).write.mode("errorifexists")
+         .partitionBy(_PART).parquet(_new_attempt(root, _BATCH, batch_id)))
+    return history().join(batch.select(*keys).distinct(), list(keys), "left_semi")

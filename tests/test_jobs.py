@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -224,6 +225,21 @@ def test_merges_with_a_late_batch_number(spark, tmp_out):
     assert bag(read_snapshot(spark, f"{tmp_out}/late/summary")) == bag(ratings.movie_stats_summary(rows))
 
 
+def test_a_small_batch_touches_its_parts_only(spark, tmp_out):
+    schema = "user_id bigint, movie_id bigint, rating double, rated_at timestamp"
+    rows = spark.sql("SELECT id AS user_id, id % 9 AS movie_id, 4.0D AS rating, timestamp_seconds(id) AS rated_at"
+                     " FROM range(200)")
+    one = spark.createDataFrame([(7, 7, 1.0, datetime(2021, 5, 1))], schema)
+    root = f"{tmp_out}/parts"
+    batch.merge_latest_ratings(spark, rows, root, 0, key_parts=5)
+    # The number of parts stays what it was when the table was made.
+    batch.merge_latest_ratings(spark, one, root, 1, key_parts=3)
+    for folder, written in (("current/v=*", [1, 5]), ("versions/batch=*", [1, 5])):
+        assert sorted(len(glob.glob(f"{path}/key_part=*")) for path in glob.glob(f"{root}/{folder}")) == written
+    both = rows.unionByName(one)
+    assert bag(read_snapshot(spark, f"{root}/current")) == bag(ratings.latest_ratings(both))
+
+
 def test_merge_jobs_read_exports(spark, tmp_out):
     rows = [("1", "7", "4.0", "1577836800"), ("1", "7", "2.0", "1609459200"),
             ("2", "7", "5.0", "1577836800"), ("2", "8", "99", "1577836800")]
