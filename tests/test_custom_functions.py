@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -181,6 +182,23 @@ def test_similar_movies_match_all_pairs(spark, limits):
     assert similar.similar_movies(frame.limit(0)).collect() == []
 
 
+def test_very_active_users_cost_no_pair_each(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Five users rate all 400 movies, others five movies each; one pair has eight common users.
+    rated = {(u, m) for u in range(5) for m in range(400)} | {(100 + k, m) for k in range(300) for m in rng.choice(400, 5, False).tolist()}
+    rated |= {(u, m) for u in (900, 901, 902) for m in (7, 399)}
+    user, movie = np.array(sorted(rated)).T
+    stars = rng.integers(1, 11, len(user))
+    raters = [dict(zip(user[movie == m].tolist(), stars[movie == m].tolist())) for m in range(400)]
+    want = {(a, b): (len(both), sum(raters[a][u] * raters[b][u] for u in both))
+            for a, b in combinations(range(400), 2) if len(both := raters[a].keys() & raters[b].keys()) >= 8}
+    multiplied = []
+    monkeypatch.setattr(similar, "_runs", lambda sizes, runs=similar._runs: multiplied.append(sizes.sum()) or runs(sizes))
+    found = np.concatenate(list(similar.common_ratings(user, movie, stars, 0, 8)), axis=1)
+    assert {(a, b): (n, ab) for a, b, n, ab, *_ in found.T.tolist()} == want and (7, 399) in want
+    assert sum(multiplied) < 400 * 399 / 2
+
+
 # --- events ---------------------------------------------------------------------
 
 def test_earlier_values_match_plain_version(spark):
