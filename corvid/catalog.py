@@ -275,8 +275,9 @@ def ratings_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _current_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _ = ratings.validate_ratings(_t(spark, tables_dir, "movie_ratings"))
-    return ratings.latest_ratings(valid)
+    raw = _t(spark, tables_dir, "movie_ratings")
+    valid, _ = ratings.validate_ratings(raw)
+    return ratings.latest_ratings(valid, raw.count())
 
 
 def _merged_table(spark: SparkSession, tables_dir: str, merge, table: str, result, batches: int = 3) -> DataFrame:
@@ -323,7 +324,8 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, users, movies and mean per calendar month."""
-    return ratings.monthly_rating_counts(ratings_ingest_validate(spark, tables_dir))
+    return ratings.monthly_rating_counts(ratings_ingest_validate(spark, tables_dir),
+                                         _t(spark, tables_dir, "movie_ratings").count())
 
 
 def movie_rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from corvid.functions.numeric import is_digits
 from corvid.functions.text import fold_accents
 from corvid.functions.titles import clean_title, release_year_int
 from corvid.operators.ordering import global_rank
+from corvid.operators.spreading import spread
 from corvid.sources.staging import stage
 
 # Half-star rating values, lowest first.
@@ -49,7 +50,7 @@ def validate_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ratings_ingest_validate(raw: DataFrame) -> DataFrame:
     """The typed ratings table: each distinct valid row once."""
     valid, _ = validate_ratings(raw)
-    return valid.distinct()
+    return spread(valid, raw.count(), *valid.columns).distinct()
 
 
 VALID_RATINGS_CTE = r"""
@@ -85,18 +86,19 @@ FROM movie_ratings GROUP BY 1
 """
 
 
-def latest_ratings(valid: DataFrame) -> DataFrame:
+def latest_ratings(valid: DataFrame, rows: int = 0) -> DataFrame:
     """One current rating per (user, movie): the latest ``rated_at`` wins,
     then the greater rating; ``n_versions`` counts the pair's distinct rows.
 
     Rows are hashed once by (user, movie) -- no pair is hot, so no task is
     overloaded -- and both the removal of repeats and the per-pair aggregate
-    then run inside that one shuffle.  The (time, rating) pair is packed into
+    then run inside that one shuffle, in more tasks the more ``rows`` there are.
+    The (time, rating) pair is packed into
     one long -- epoch seconds times 16 plus twice the rating, which is 1..10
     for a valid rating -- so the latest version is a plain hash-aggregated
     ``max``."""
     packed = F.unix_seconds(F.col("rated_at")) * 16 + (F.col("rating") * 2).cast("bigint")
-    return (valid.repartition("user_id", "movie_id").distinct().groupBy("user_id", "movie_id")
+    return (spread(valid, rows, "user_id", "movie_id").distinct().groupBy("user_id", "movie_id")
             .agg(F.max(packed).alias("_packed"), F.count(F.lit(1)).alias("n_versions"))
             .select("user_id", "movie_id",
                     ((F.col("_packed") % 16) / 2).cast("float").alias("rating"),
@@ -157,12 +159,23 @@ FROM valid_ratings GROUP BY user_id
 """
 
 
-def monthly_rating_counts(valid: DataFrame) -> DataFrame:
-    """Per UTC calendar month with ratings: ratings, users, movies, mean."""
-    month = F.trunc(_utc_date(F.col("rated_at")), "month")
-    return valid.groupBy(month.alias("month")).agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"), F.avg("rating").alias("avg_rating"))
+def monthly_rating_counts(valid: DataFrame, rows: int = 0) -> DataFrame:
+    """Per UTC calendar month with ratings: ratings, users, movies, mean.
+
+    Users and movies of a month are counted by tasks that each hold some of them,
+    more tasks the more ``rows`` there are."""
+    def member(is_user: bool, column: str):
+        return F.struct(F.lit(is_user).alias("is_user"), F.col(column).alias("id"))
+
+    keys = ["month", "is_user", "id"]
+    members = valid.select(F.trunc(_utc_date(F.col("rated_at")), "month").alias("month"), "rating",
+                           F.inline(F.array(member(True, "user_id"), member(False, "movie_id"))))
+    counted = spread(members, 2 * rows, *keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("rating").cast("double")).alias("_sum"))
+    n = F.sum(F.when(F.col("is_user"), F.col("_n")))
+    return counted.groupBy("month").agg(
+        n.alias("n_ratings"), F.count_if("is_user").alias("n_users"), F.count_if(~F.col("is_user")).alias("n_movies"),
+        (F.sum(F.when(F.col("is_user"), F.col("_sum"))) / n).alias("avg_rating"))
 
 
 MONTHLY_RATING_COUNTS_SQL = f"""
@@ -265,10 +278,10 @@ FROM valid_ratings v JOIN t ON v.movie_id = t.movie_id GROUP BY 1
 """
 
 
-def movie_stats_summary(valid: DataFrame) -> DataFrame:
+def movie_stats_summary(valid: DataFrame, rows: int = 0) -> DataFrame:
     """Per movie over checked ratings: rows, distinct users, unrounded mean
     and the latest rating time -- the table ``merge_movie_stats`` keeps."""
-    return valid.groupBy("movie_id").agg(
+    return spread(valid, rows, "movie_id", "user_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings_count"),
         F.count_distinct("user_id").alias("distinct_viewers"),
         F.avg("rating").alias("avg_rating"), F.max("rated_at").alias("last_rated_at"))
