@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.operators.joins import broadcast_lookup
 from corvid.plans.ratings import VALID_RATINGS_CTE
 from corvid.sources.staging import stage
 
@@ -91,7 +92,7 @@ def user_genre_profile(current: DataFrame, titles_clean: DataFrame) -> DataFrame
     genres = titles_clean.select("movie_id", F.filter(
         names, lambda g: (g != "") & (g != NO_GENRES)).alias("_genres"))
     overall = F.array(F.lit(None).cast("string"))
-    counted = (current.join(genres, "movie_id", "left")
+    counted = (broadcast_lookup(current, genres, "movie_id", bound=titles_clean.select("movie_id", "genres"))
                .select("user_id", F.col("rating").cast("double").alias("rating"),
                        F.explode(F.concat(overall, F.coalesce("_genres", F.array().cast("array<string>"))))
                        .alias("genre"))
