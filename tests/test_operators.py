@@ -7,7 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corvid.operators import joins, ordering
+from corvid.operators import joins, ordering, spreading
+from corvid.operators.spreading import spread
+from corvid.plans import movies
 
 
 def bag(df):
@@ -88,3 +90,21 @@ def test_rows_with_an_equal_first_key_are_ranked_in_many_tasks(spark):
     folder = next(f for f in ranked.inputFiles()).rsplit("/", 1)[0]
     sizes = [r["count"] for r in spark.read.parquet(folder).groupBy("_bucket").count().collect()]
     assert len(sizes) == 8 and max(sizes) < 1500
+
+
+def test_tasks_follow_the_rows(spark):
+    rows = spark.range(10)
+    assert spread(rows, 50_000_000, "id").rdd.getNumPartitions() == 50
+    assert sorted(r.id for r in spread(rows, 10, "id").collect()) == list(range(10))
+
+
+@pytest.mark.parametrize("report", [movies.movie_stats])
+def test_viewers_are_counted_in_tasks_of_steady_size(spark, monkeypatch, capsys, report):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
+    rated = spark.createDataFrame([(str(k % 90), str(k % 7), 3.0, "1") for k in range(170)], "user_id string, movie_id string, rating float, rated_at string")
+    titles = spark.createDataFrame([(1, "One (1999)", "")], "movie_id bigint, title string, genres string")
+    found = report(rated, titles)
+    found.explain()
+    assert "hashpartitioning(movie_id" in (plan := capsys.readouterr().out) and ", 17), REPARTITION_BY_NUM" in plan
+    assert {r["movie_id"]: r["distinct_viewers"] for r in found.collect()} == {
+        str(m): len({k % 90 for k in range(170) if k % 7 == m}) for m in range(7)}
