@@ -98,7 +98,7 @@ def test_tasks_follow_the_rows(spark):
     assert sorted(r.id for r in spread(rows, 10, "id").collect()) == list(range(10))
 
 
-@pytest.mark.parametrize("report", [movies.movie_stats])
+@pytest.mark.parametrize("report", [movies.movie_stats, movies.movie_stats_clean])
 def test_viewers_are_counted_in_tasks_of_steady_size(spark, monkeypatch, capsys, report):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 10)
     rated = spark.createDataFrame([(str(k % 90), str(k % 7), 3.0, "1") for k in range(170)], "user_id string, movie_id string, rating float, rated_at string")
