@@ -160,18 +160,19 @@ def core_numbers(links: DataFrame) -> DataFrame:
     many of its neighbours the estimate is still high enough: k neighbours of
     at least k support an estimate of k.  Estimates only fall, and once none
     does they are the core numbers.  Neighbours are counted by estimate before
-    they meet, so a hub costs a row per distinct value."""
+    they meet, so a hub costs a row per distinct value.  No round collects the
+    estimates to hand every task a copy."""
     rounds = _Rounds(links.sparkSession, "cores")
     adjacency = _adjacency(rounds, links)
     state = rounds.save(undirected_degree(links).withColumn("core", F.col("degree")))
     falling = True
     while falling:
-        known = state.select(F.col("id").alias("dst"), F.col("core").alias("value"))
+        known = state.select(F.col("id").alias("dst"), F.col("core").alias("value")).hint("merge")
         counts = (adjacency.join(known, "dst").groupBy("src", "value").agg(F.count(F.lit(1)).alias("n")))
         at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("value")))
         supported = (counts.withColumn("k", F.least("value", at_least))
                      .groupBy(F.col("src").alias("id")).agg(F.max("k").alias("_supported")))
-        after = rounds.save(state.join(supported, "id").select(
+        after = rounds.save(state.join(supported.hint("merge"), "id").select(
             "id", "degree", F.least("core", "_supported").alias("core"), (F.col("_supported") < F.col("core")).alias("_fell")))
         falling = not after.where("_fell").isEmpty()
         state = after.drop("_fell")
@@ -280,7 +281,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     Edges carry 1 / out-degree of their source and are written once; each
     round joins them to the ranks (a shuffle in which adaptive execution
-    splits a hub's skewed partition), sums contributions per target with
+    splits a hub's skewed partition; ranks are never collected to hand every
+    task a copy), sums contributions per target with
     map-side partial sums, and one small aggregate gives both the
     convergence test and the dangling mass for the next round."""
     spark = nodes.sparkSession
@@ -298,12 +300,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = rounds.save(node_ids.select("id", "dangling", F.lit(1.0 / n).alias("rank")))
     dangling_mass = n_dangling / n
     for _ in range(max_rounds):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("_in")))
         teleport = (1.0 - damping) / n + damping * dangling_mass / n
         new = rounds.save(
-            ranks.join(contrib, "id", "left")
+            ranks.join(contrib.hint("merge"), "id", "left")
             .select("id", "dangling", F.col("rank").alias("_old"),
                     (F.lit(teleport) + damping * F.coalesce("_in", F.lit(0.0))).alias("rank")))
         change, dangling_mass = new.agg(

@@ -7,6 +7,7 @@ import os
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from corvid import catalog
 from corvid.operators import graph as g
@@ -203,3 +204,15 @@ def test_core_numbers_of_small_graphs(spark):
     assert found == {**{f"r{k}": 2 for k in range(1, 5)}, **{f"p{k}": 1 for k in range(1, 7)},
                      "a": 3, "b": 3, "c": 3, "d": 3, "e": 1}
     assert graph.core_depths(spark.createDataFrame([], "value string")).collect() == []
+
+
+@pytest.mark.parametrize("run", [
+    lambda links, edges: g.pagerank(edges.select(F.col("src").alias("id")), edges, 0.1),
+    lambda links, edges: g.core_numbers(links)], ids=["pagerank", "core_numbers"])
+def test_rounds_hand_no_task_a_copy_of_all_nodes(spark, monkeypatch, capsys, run):
+    save = g._Rounds.save
+    monkeypatch.setattr(g._Rounds, "save", lambda self, df: df.explain() or save(self, df))
+    edges = spark.createDataFrame([("1", "2"), ("2", "3"), ("3", "1"), ("4", "1")], "src string, dst string")
+    assert run(g.undirected_links(edges), edges).count() == 4
+    last = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert last.count("SortMergeJoin") == 2 and "Broadcast" not in last
