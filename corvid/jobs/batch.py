@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import graph as graph_ops
+from corvid.operators.spreading import spread
 from corvid.plans import graph, movies, people, purchases, ratings, text, weather
 from corvid.sources.files import parse_fields, read_csv, read_lines
 from corvid.sources.sinks import write_csv, write_report, write_table
@@ -129,9 +130,11 @@ def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: s
     ``table_root/summary``, keeping the distinct valid rows as append-only
     history at ``table_root/rows``.  Only movies the batch touches are
     recomputed, from their stored rows; a replayed batch adds nothing new."""
-    batch = stage(valid_batch.distinct(), "batch")
+    batch = stage(spread(valid_batch, valid_batch.count(), *valid_batch.columns).distinct(), "batch")
     rows = append_new_rows(batch, f"{table_root}/rows", ["movie_id"], batch_id, key_parts)
-    merge_snapshot(spark, f"{table_root}/summary", ratings.movie_stats_summary(rows), ["movie_id"], batch_id,
+    stored = (spark.read.schema(batch.schema).option("recursiveFileLookup", "true")
+              .parquet(f"{table_root}/rows").count())
+    merge_snapshot(spark, f"{table_root}/summary", ratings.movie_stats_summary(rows, stored), ["movie_id"], batch_id,
                    key_parts)
 
 

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from corvid.operators.spreading import spread
 from corvid.sources.staging import stage
 
 # Parts of a new keyed table unless its creator asks for another number.  Parts
@@ -226,7 +227,10 @@ def append_new_rows(batch: DataFrame, root: str, keys: Sequence[str], batch_id:
         return rows.where(F.col(_PART).isin(touched)).select(*batch.columns)
 
     if batch_id not in _committed(spark, root, _BATCH):
-        fresh = batch.join(history(), batch.columns, "left_anti")
+        # Both sides are dealt into as many tasks as their rows need.
+        known = history()
+        rows = batch.count() + known.count()
+        fresh = spread(batch, rows, *batch.columns).join(spread(known, rows, *batch.columns), batch.columns, "left_anti")
         (fresh.withColumn(_PART, _part_of(keys, n_parts)).hint("rebalance", _PART).write.mode("errorifexists")
          .partitionBy(_PART).parquet(_new_attempt(root, _BATCH, batch_id)))
     return history().join(batch.select(*keys).distinct(), list(keys), "left_semi")
