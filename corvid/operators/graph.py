@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corvid.operators.ordering import global_rank
 from corvid.session import scratch_path
 from corvid.sources.staging import stage
 
@@ -127,28 +128,28 @@ def triangle_counts(links: DataFrame) -> DataFrame:
     included, and a triangle is found once: where both ends of a link point at
     the same third node."""
     links = stage(links, "links")
-    degrees = stage(undirected_degree(links), "degrees")
-    a, b = (degrees.select(F.col("id").alias(end), F.col("degree").alias(f"_{end}")) for end in "ab")
-    ends = F.array_sort(F.array(F.struct(F.col("_a").alias("d"), F.col("a").alias("id")),
-                                F.struct(F.col("_b").alias("d"), F.col("b").alias("id"))))
-    pointed = stage(links.join(a, "a").join(b, "b").select(ends.alias("_e"))
-                    .select(F.col("_e")[0]["id"].alias("low"), F.col("_e")[1]["id"].alias("high")), "pointed")
-    out = pointed.groupBy("low").agg(F.collect_set("high").alias("_out"))
+    # Numbers in order of degree say which end has fewer links, and lists of them
+    # are a fraction of the size of lists of ids.
+    degrees = stage(global_rank(undirected_degree(links), [("degree", True), ("id", True)], name="number"), "degrees")
+    a, b = (degrees.select(F.col("id").alias(end), F.col("number").alias(f"_{end}")) for end in "ab")
+    pointed = stage(links.join(a, "a").join(b, "b").select(F.least("_a", "_b").alias("low"),
+                                                           F.greatest("_a", "_b").alias("high")), "pointed")
+    out = stage(pointed.groupBy("low").agg(F.collect_set("high").alias("_out")), "out")
     common = (pointed.join(out, "low")
               .join(out.select(F.col("low").alias("high"), F.col("_out").alias("_far")), "high")
               .select("low", "high", F.array_intersect("_out", "_far").alias("_third"))
               .where(F.size("_third") > 0))
 
     def corner(node, n):
-        return F.struct(node.alias("id"), n.cast("bigint").alias("n"))
+        return F.struct(node.alias("number"), n.cast("bigint").alias("n"))
 
     met = F.size("_third")
     corners = F.concat(F.array(corner(F.col("low"), met), corner(F.col("high"), met)),
                        F.transform("_third", lambda node: corner(node, F.lit(1))))
-    counts = common.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("_n"))
+    counts = common.select(F.inline(corners)).groupBy("number").agg(F.sum("n").alias("_n"))
     n = F.coalesce("_n", F.lit(0)).cast("bigint")
     pairs = F.col("degree") * (F.col("degree") - 1) / 2
-    return degrees.join(counts, "id", "left").select(
+    return degrees.join(counts, "number", "left").select(
         "id", "degree", n.alias("triangles"), F.try_divide(n.cast("double"), pairs).alias("clustering"))
 
 
