@@ -11,7 +11,7 @@ from corvid.operators.spreading import spread
 from corvid.plans import graph, movies, people, purchases, ratings, text, weather
 from corvid.sources.files import parse_fields, read_csv, read_lines
 from corvid.sources.sinks import write_csv, write_report, write_table
-from corvid.sources.snapshots import KEY_PARTS, append_new_rows, merge_snapshot
+from corvid.sources.snapshots import KEY_PARTS, append_new_rows, append_unseen, merge_snapshot
 from corvid.sources.staging import stage
 
 # Layouts of the exports the jobs read.
@@ -115,13 +115,14 @@ def merge_latest_ratings(spark: SparkSession, valid_batch: DataFrame, table_root
 
     Newer rows replace the current one, older rows leave it unchanged, and a
     batch applied twice changes nothing (its rows are already in the
-    history).  The history grows by the batch's new rows only; the keys the
-    batch touches are recomputed from their part of it, so batches may come in
+    history).  The history grows by the batch's new rows only, and these alone
+    are merged into the current ratings, so batches may come in
     any order and a batch cut short is simply run again.  New tables are split
     into ``key_parts`` by key."""
-    batch = stage(valid_batch.distinct(), "batch")
-    rows = append_new_rows(batch, f"{table_root}/versions", LATEST_KEYS, batch_id, key_parts)
-    merge_snapshot(spark, f"{table_root}/current", ratings.latest_ratings(rows), LATEST_KEYS, batch_id, key_parts)
+    batch = stage(valid_batch, "batch")
+    new = append_unseen(batch, f"{table_root}/versions", LATEST_KEYS, batch_id, key_parts)
+    versions = new.withColumns({"rating": F.col("rating").cast("float"), "n_versions": F.lit(1).cast("bigint")})
+    merge_snapshot(spark, f"{table_root}/current", versions, LATEST_KEYS, batch_id, key_parts, ratings.latest_of_versions)
 
 
 def merge_movie_stats(spark: SparkSession, valid_batch: DataFrame, table_root: str,

@@ -97,9 +97,15 @@ def latest_ratings(valid: DataFrame, rows: int = 0) -> DataFrame:
     one long -- epoch seconds times 16 plus twice the rating, which is 1..10
     for a valid rating -- so the latest version is a plain hash-aggregated
     ``max``."""
+    return latest_of_versions(spread(valid, rows, "user_id", "movie_id").distinct().withColumn("n_versions", F.lit(1)))
+
+
+def latest_of_versions(rows: DataFrame) -> DataFrame:
+    """``latest_ratings`` of rows that each stand for ``n_versions`` distinct
+    ones, the latest of which they show."""
     packed = F.unix_seconds(F.col("rated_at")) * 16 + (F.col("rating") * 2).cast("bigint")
-    return (spread(valid, rows, "user_id", "movie_id").distinct().groupBy("user_id", "movie_id")
-            .agg(F.max(packed).alias("_packed"), F.count(F.lit(1)).alias("n_versions"))
+    return (rows.groupBy("user_id", "movie_id")
+            .agg(F.max(packed).alias("_packed"), F.sum("n_versions").alias("n_versions"))
             .select("user_id", "movie_id",
                     ((F.col("_packed") % 16) / 2).cast("float").alias("rating"),
                     F.timestamp_seconds(F.floor(F.col("_packed") / 16)).alias("rated_at"),

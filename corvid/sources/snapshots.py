@@ -24,7 +24,7 @@ the same part.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,26 +137,35 @@ def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
 
 
 def merge_snapshot(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-                   batch_id: int, key_parts: int = KEY_PARTS) -> bool:
+                   batch_id: int, key_parts: int = KEY_PARTS,
+                   combine: Callable[[DataFrame], DataFrame] | None = None) -> bool:
     """Upsert ``updates`` (one row per key) as batch ``batch_id`` into the keyed
     table at ``root``, rewriting only the parts that hold its keys; keys match
     null-safely, so a null key is a key.  A new table is split into
     ``key_parts``.  Returns False, writing nothing, when
-    that batch has been merged before."""
+    that batch has been merged before.
+
+    With ``combine`` the updates do not replace rows: it makes one row per key of
+    the stored rows and the updates together.  These may then repeat keys, and
+    are read several times, so they should be stored."""
     if batch_id in applied_batches(spark, root):
         return False
     n_parts = stored_parts(spark, root, key_parts)
     parts = _newest_parts(spark, root)
     merged = updates
     if parts:
-        changed = stage(updates, "changed-rows")
+        changed = updates if combine else stage(updates, "changed-rows")
         touched = {f"{_PART}={n}" for n in _parts_holding(changed, keys, n_parts)}
         stored = [folder for name, folder in sorted(parts.items()) if name in touched]
         merged = changed
         if stored:
             base = spark.read.schema(updates.schema).parquet(*stored)
-            changed_keys = changed.select(*keys)
-            merged = base.join(changed_keys, _key_match(base, changed_keys, keys), "left_anti").unionByName(changed)
+            if not combine:
+                changed_keys = changed.select(*keys)
+                base = base.join(changed_keys, _key_match(base, changed_keys, keys), "left_anti")
+            merged = base.unionByName(changed)
+    if combine:
+        merged = combine(merged)
     number = max(committed_versions(spark, root), default=-1) + 1
     # Rebalancing gives every part few files, and splits parts that are large.
     (merged.withColumn(_PART, _part_of(keys, n_parts)).hint("rebalance", _PART).write.mode("errorifexists")
@@ -205,32 +214,43 @@ def read_latest_batch(spark: SparkSession, root: str, schema) -> DataFrame | Non
 # Where later batches look up the rows of their own keys, every batch of the
 # history is split into parts by key, and only the parts in question are read.
 
-def append_new_rows(batch: DataFrame, root: str, keys: Sequence[str], batch_id: int,
-                    key_parts: int = KEY_PARTS) -> DataFrame:
-    """Add the rows of ``batch`` that the history at ``root`` lacks, as batch
-    ``batch_id``, and return all its rows with the keys of ``batch``.
+def _rows_of(batches: Sequence[str], batch: DataFrame, root: str, parts: Sequence[int] | None = None) -> DataFrame:
+    """Rows of some batches of the history at ``root``, or of some parts of them."""
+    if not batches:
+        return batch.sparkSession.createDataFrame([], batch.schema)
+    schema = StructType(batch.schema.fields + [StructField(_PART, IntegerType())])
+    rows = batch.sparkSession.read.option("basePath", root).schema(schema).parquet(*sorted(batches))
+    return (rows if parts is None else rows.where(F.col(_PART).isin(parts))).select(*batch.columns)
 
-    ``batch`` holds distinct rows and is read several times, so it should be
-    stored.  Only parts of the history that its keys fall into are read.  A
-    batch that is already complete is not written again."""
-    spark = batch.sparkSession
-    n_parts = stored_parts(spark, root, key_parts)
-    touched = _parts_holding(batch, keys, n_parts)
 
-    schema = StructType(batch.schema.fields + [StructField(_PART, IntegerType())])
+def append_unseen(batch: DataFrame, root: str, keys: Sequence[str], batch_id: int,
+                  key_parts: int = KEY_PARTS) -> DataFrame:
+    """Add the distinct rows of ``batch`` that the history at ``root`` lacks, as
+    batch ``batch_id``, and return them.
 
-    def history() -> DataFrame:
-        folders = sorted(_committed(spark, root, _BATCH).values())
-        if not folders:
-            return spark.createDataFrame([], batch.schema)
-        rows = spark.read.option("basePath", root).schema(schema).parquet(*folders)
-        return rows.where(F.col(_PART).isin(touched)).select(*batch.columns)
-
-    if batch_id not in _committed(spark, root, _BATCH):
-        # Both sides are dealt into as many tasks as their rows need.
-        known = history()
-        rows = batch.count() + known.count()
-        fresh = spread(batch, rows, *batch.columns).join(spread(known, rows, *batch.columns), batch.columns, "left_anti")
+    ``batch`` is read several times, so it should be stored.  Only parts of the
+    history that its keys fall into are read.  A batch that is already complete
+    is not written again."""
+    spark = batch.sparkSession
+    n_parts = stored_parts(spark, root, key_parts)
+    done = _committed(spark, root, _BATCH)
+    if batch_id not in done:
+        known = _rows_of(list(done.values()), batch, root, _parts_holding(batch, keys, n_parts))
+        both = batch.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
+        # Equal rows meet in one pass, in as many tasks as the rows need.
+        fresh = (spread(both, batch.count() + known.count(), *batch.columns).groupBy(*batch.columns)
+                 .agg(F.max("_known").alias("_known")).where(~F.col("_known")).drop("_known"))
         (fresh.withColumn(_PART, _part_of(keys, n_parts)).hint("rebalance", _PART).write.mode("errorifexists")
          .partitionBy(_PART).parquet(_new_attempt(root, _BATCH, batch_id)))
-    return history().join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return _rows_of([_committed(spark, root, _BATCH)[batch_id]], batch, root)
+
+
+def append_new_rows(batch: DataFrame, root: str, keys: Sequence[str], batch_id: int,
+                    key_parts: int = KEY_PARTS) -> DataFrame:
+    """``append_unseen``, but returns all rows of the history with the keys of
+    ``batch``."""
+    append_unseen(batch, root, keys, batch_id, key_parts)
+    spark = batch.sparkSession
+    touched = _parts_holding(batch, keys, stored_parts(spark, root, key_parts))
+    history = _rows_of(list(_committed(spark, root, _BATCH).values()), batch, root, touched)
+    return history.join(batch.select(*keys).distinct(), list(keys), "left_semi")
