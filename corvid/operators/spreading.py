@@ -13,9 +13,11 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
 
     Such an aggregate shrinks its input little.  So rows are dealt first, instead
     of being gathered by every task that reads a file, and the number of tasks
-    follows ``rows``, an upper bound of the rows of ``df``; the session's number
-    of shuffle partitions is the least."""
+    follows ``rows``, an upper bound of the rows of ``df``.  Only where one task
+    for every core is enough is it left to Spark, which goes by bytes and so
+    would put several million short rows into one task."""
+    spark = df.sparkSession
     tasks = -(-rows // ROWS_PER_TASK)
-    if tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return df.repartition(*keys)
     return df.repartition(tasks, *keys)

@@ -96,6 +96,9 @@ def test_tasks_follow_the_rows(spark):
     rows = spark.range(10)
     assert spread(rows, 50_000_000, "id").rdd.getNumPartitions() == 50
     assert sorted(r.id for r in spread(rows, 10, "id").collect()) == list(range(10))
+    # More rows than one task for every core should hold are never left to fewer tasks.
+    cores = spark.sparkContext.defaultParallelism
+    assert "REPARTITION_BY_NUM" in spread(rows, (cores + 1) * 1_000_000, "id")._jdf.queryExecution().toString()
 
 
 @pytest.mark.parametrize("report", [movies.movie_stats, movies.movie_stats_clean])
