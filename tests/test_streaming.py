@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,3 +184,10 @@ def test_sessions_are_corrected_by_late_ratings(spark, tmp_out):
         so_far = spark.createDataFrame([row for some in arrivals[:k + 1] for row in some], schema)
         assert bag(found) == bag(viewers.user_rating_sessions(ratings.ratings_ingest_validate(so_far)).select(found.columns))
     assert sorted(r["n_ratings"] for r in found.collect()) == [1, 1, 2, 3]
+
+
+def test_users_of_one_group_keep_their_own_sittings():
+    # Rows made up for the test: user, second, movie, half stars.
+    rated = np.array([[1, 0, 7, 2], [1, 60, 7, 4], [1, 4000, 8, 6], [2, 4001, 8, 10]])
+    assert sessions.sittings(rated, 1800).tolist() == [
+        [1, 0, 60, 2, 1, 6], [1, 4000, 4000, 1, 1, 6], [2, 4001, 4001, 1, 1, 10]]
