@@ -17,6 +17,9 @@ from corvid.operators.ordering import global_rank
 from corvid.session import scratch_path
 from corvid.sources.staging import stage
 
+# Neighbours kept in one list; a node with more has several lists.
+LIST_SIZE = 10_000
+
 
 class _Rounds:
     """Writes each round's state as Parquet under the checkpoint folder and
@@ -160,25 +163,45 @@ def core_numbers(links: DataFrame) -> DataFrame:
     Every node starts from its degree and then counts, round by round, for how
     many of its neighbours the estimate is still high enough: k neighbours of
     at least k support an estimate of k.  Estimates only fall, and once none
-    does they are the core numbers.  Neighbours are counted by estimate before
-    they meet, so a hub costs a row per distinct value.  No round collects the
-    estimates to hand every task a copy."""
+    does they are the core numbers.
+
+    Nodes are numbered and keep lists of their neighbours' numbers, so a round
+    moves one short list per node and then one estimate per end of a link.  No
+    round collects the estimates to hand every task a copy."""
     rounds = _Rounds(links.sparkSession, "cores")
-    adjacency = _adjacency(rounds, links)
-    state = rounds.save(undirected_degree(links).withColumn("core", F.col("degree")))
+    links = rounds.save(links)
+    state = rounds.save(undirected_degree(links).select(
+        F.monotonically_increasing_id().alias("node"), "id", "degree", F.col("degree").alias("core")))
+    neighbours = rounds.save(_neighbour_lists(links, state))
     falling = True
     while falling:
-        known = state.select(F.col("id").alias("dst"), F.col("core").alias("value")).hint("merge")
-        counts = (adjacency.join(known, "dst").groupBy("src", "value").agg(F.count(F.lit(1)).alias("n")))
-        at_least = F.sum("n").over(Window.partitionBy("src").orderBy(F.desc("value")))
+        known = state.select("node", F.col("core").alias("value")).hint("merge")
+        told = neighbours.join(known, "node").select(F.explode("others").alias("node"), "value")
+        # Dealt by node once, for the counts, the window and the join below.
+        counts = told.repartition("node").groupBy("node", "value").agg(F.count(F.lit(1)).alias("n"))
+        at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("value")))
         supported = (counts.withColumn("k", F.least("value", at_least))
-                     .groupBy(F.col("src").alias("id")).agg(F.max("k").alias("_supported")))
-        after = rounds.save(state.join(supported.hint("merge"), "id").select(
-            "id", "degree", F.least("core", "_supported").alias("core"), (F.col("_supported") < F.col("core")).alias("_fell")))
+                     .groupBy("node").agg(F.max("k").alias("_supported")))
+        after = rounds.save(state.join(supported.hint("merge"), "node").select(
+            "node", "id", "degree", F.least("core", "_supported").alias("core"),
+            (F.col("_supported") < F.col("core")).alias("_fell")))
         falling = not after.where("_fell").isEmpty()
         state = after.drop("_fell")
-        rounds.release(state, adjacency)
-    return state
+        rounds.release(state, neighbours)
+    rounds.release(state)
+    return state.select("id", "degree", "core")
+
+
+def _neighbour_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Numbers of the neighbours of every node, as rows (node, others).  A hub
+    has several rows, of about ``LIST_SIZE`` neighbours each."""
+    a, b = (nodes.select(F.col("id").alias(end), F.struct("node", "degree").alias(f"_{end}")).hint("merge")
+            for end in "ab")
+    ends = F.array(F.struct("_a.node", "_a.degree", F.col("_b.node").alias("other")),
+                   F.struct("_b.node", "_b.degree", F.col("_a.node").alias("other")))
+    part = F.pmod("other", F.ceil(F.col("degree") / LIST_SIZE)).alias("part")
+    return (links.join(a, "a").join(b, "b").select(F.inline(ends))
+            .groupBy("node", part).agg(F.collect_list("other").alias("others")).drop("part"))
 
 
 def _adjacency(rounds: "_Rounds", links: DataFrame) -> DataFrame:

@@ -216,3 +216,20 @@ def test_rounds_hand_no_task_a_copy_of_all_nodes(spark, monkeypatch, capsys, run
     assert run(g.undirected_links(edges), edges).count() == 4
     last = capsys.readouterr().out.split("== Physical Plan ==")[-1]
     assert last.count("SortMergeJoin") == 2 and "Broadcast" not in last
+
+
+def test_core_numbers_deal_neighbours_estimates_once_a_round(spark, monkeypatch, capsys):
+    save = g._Rounds.save
+    monkeypatch.setattr(g._Rounds, "save", lambda self, df: df.explain() or save(self, df))
+    links = spark.createDataFrame([("1", "2"), ("2", "3"), ("1", "3"), ("1", "4")], "a string, b string")
+    assert {r["id"]: r["core"] for r in g.core_numbers(links).collect()} == {"1": 2, "2": 2, "3": 2, "4": 1}
+    last = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    # Neighbours, their estimates, what each node is told, and the nodes.
+    assert last.count("Exchange hashpartitioning") == 4
+
+
+def test_core_numbers_of_hubs_with_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(g, "LIST_SIZE", 3)
+    pairs = {(f"{a:02d}", f"{b:02d}") for a in range(30) for b in range(a + 1, 30) if a < 2 or (a * b) % 7 == 1}
+    found = g.core_numbers(spark.createDataFrame(sorted(pairs), "a string, b string")).collect()
+    assert {r["id"]: (r["degree"], r["core"]) for r in found} == python_cores(pairs)
