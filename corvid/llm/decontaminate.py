@@ -31,6 +31,8 @@ from corvid.sources.tables import load_table
 # Benchmark text held by a task at once; a larger benchmark is matched in
 # parts of this size, each against all documents.
 PART_BYTES = 1 << 18
+# Document text worked on at once; the working arrays take many times as much.
+BLOCK_BYTES = 1 << 18
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
@@ -64,13 +66,13 @@ class BenchmarkIndex:
                 self.prints[k] = np.packbits(votes * 2 > counts.sum()).view(">u8")[0]
         near = [sum(1 << b for b in flips) for n in range(radius // BLOCKS + 1)
                 for flips in combinations(range(BLOCK_BITS), n)]
-        filed = np.flatnonzero([len(v) > 0 for v, _ in self.items])
+        filed = np.flatnonzero([len(v) > 0 for v, _ in self.items]).astype(np.int32)
         self.files = []
         for b in range(BLOCKS):
-            keys = (self._block(self.prints[filed], b)[:, None] ^ np.array(near)).ravel()
-            order = np.argsort(keys, kind="stable")
-            starts = np.searchsorted(keys[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.files.append((starts, np.repeat(filed, len(near))[order]))
+            keys = (self._block(self.prints[filed], b).astype(np.uint16)[:, None]
+                    ^ np.array(near, dtype=np.uint16)).ravel()
+            starts = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=1 << BLOCK_BITS))))
+            self.files.append((starts, np.repeat(filed, len(near))[np.argsort(keys, kind="stable")]))
 
     @staticmethod
     def _block(prints: np.ndarray, b: int) -> np.ndarray:
@@ -158,7 +160,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text",
             index = BenchmarkIndex(ids, texts, shingle, radius)
             for batch in batches:
                 rows, found = [], []
-                for block in text_blocks(batch.column(1)):
+                for block in text_blocks(batch.column(1), BLOCK_BYTES):
                     words = block.lower().words()
                     runs = window_hashes(words.hashes(), shingle)
                     hits = index.candidate_runs(runs)

@@ -63,6 +63,13 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
     return following
 
 
+def _counts_before(flags: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place."""
+    sums = np.zeros(len(flags) + 1, dtype=np.int32)
+    np.cumsum(flags, out=sums[1:])
+    return sums[places].astype(np.int64)
+
+
 class Languages:
     """Parsing tables of every language's sample."""
 
@@ -78,7 +85,11 @@ class Languages:
         self.n_codes = len(common) + 2
         self.code = np.fromiter((classes.get(chr(p).lower(), self.width - 1) if chr(p).isalpha() else 0
                                  for p in range(0x110000)), np.min_scalar_type(self.n_codes), 0x110000)
-        tables, self.roots, base, rare = [], [], 0, {}
+        # An automaton has at most two states a letter.  Room for as many is asked
+        # for, but only what is written takes memory.
+        room = sum(2 * len(text) + 2 for text in plain) * self.width
+        self.table = np.empty(room, dtype=np.int32 if room < 1 << 30 else np.int64)
+        self.roots, base, rare = [], 0, {}
         # Per language, where a new phrase that starts with a rarer letter leads.
         self.rare_starts = np.zeros((len(plain), self.n_codes - self.width), dtype=np.int64)
         for line, text in enumerate(plain):
@@ -86,7 +97,7 @@ class Languages:
             states = suffix_automaton(codes)
             # An entry is twice the place of the next state's line, plus one
             # where a new phrase starts.
-            root = np.full(self.width, base * 2 + 1, dtype=np.int64)
+            root = np.full(self.width, base * 2 + 1, dtype=self.table.dtype)
             self.rare_starts[line] = base * 2 + 1
             for code, state in states[0].items():
                 entry = (base + state * self.width) * 2 + 1
@@ -94,7 +105,8 @@ class Languages:
                     root[code] = entry
                 else:
                     self.rare_starts[line, code - self.width] = entry
-            table = np.tile(root, (len(states), 1))
+            table = self.table[base:base + len(states) * self.width].reshape(-1, self.width)
+            table[:] = root
             for k, edges in enumerate(states):
                 for code, state in edges.items():
                     entry = (base + state * self.width) * 2
@@ -102,10 +114,9 @@ class Languages:
                         table[k, code] = entry
                     else:
                         rare[(base + k * self.width) * self.n_codes + code] = entry
-            tables.append(table.ravel())
             self.roots.append(base * 2)
             base += table.size
-        self.table = np.concatenate(tables).astype(np.int32 if base < 1 << 30 else np.int64)
+            del states
         self.rare_keys = np.array([*sorted(rare), np.iinfo(np.int64).max], dtype=np.int64)
         self.rare_next = np.array([rare[key] for key in sorted(rare)], dtype=np.int64)
 
@@ -122,13 +133,13 @@ class Languages:
     def phrases(self, block: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Per text, its letters, and the phrases it takes in every language."""
         points = np.frombuffer(block.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-        chars = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))[block.offsets]
+        chars = _counts_before((block.data & 0xC0) != 0x80, block.offsets)
         codes = self.code[points]
         letter = codes > 0
         keep = letter.copy()
         keep[1:] |= letter[:-1]
-        letters = np.diff(np.concatenate(([0], np.cumsum(letter)))[chars])
-        bounds = np.concatenate(([0], np.cumsum(keep)))[chars]
+        letters = np.diff(_counts_before(letter, chars))
+        bounds = _counts_before(keep, chars)
         codes = codes[keep]
         pieces = -(-np.diff(bounds) // STRETCH)
         owner = np.repeat(np.arange(len(block)), pieces)
@@ -152,7 +163,9 @@ class Languages:
         return letters, totals
 
 
-@lru_cache(maxsize=2)
+# A worker keeps its last tables for the next task, and only those: they stay in
+# memory while it runs other work.
+@lru_cache(maxsize=1)
 def _languages(samples: tuple[tuple[str, str], ...]) -> Languages:
     return Languages(samples)
 

@@ -9,6 +9,8 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
+import weakref
 from collections import Counter
 
 import pytest
@@ -180,6 +182,20 @@ def test_languages_of_many_scripts(spark):
         assert r["match_length"] == pytest.approx(len(text.replace(" ", "")) / least)
 
 
+def test_language_tables_take_little_memory():
+    rng = random.Random(5)
+    samples = tuple((name, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=5000))) for name in "xyz")
+    tracemalloc.start()
+    tables = language.Languages(samples)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * tables.table.nbytes
+    # A worker that learns other languages lets go of the earlier tables.
+    earlier = weakref.ref(language._languages(samples[:1]))
+    language._languages(samples[1:])
+    assert earlier() is None
+
+
 def test_benchmark_items(spark, docs, none):
     rng = random.Random(6)
     items = [(k, words(rng, 35)) for k in range(8)] + [(8, None), (9, "two words"), (10, "")]
