user_rating_sessions: deal ratings once by user

Symptom: finding the sittings of users shuffled every rating seven times, far more than the query reads.
Evidence: over 5.5 million ratings, 786 MB shuffled. Ratings were grouped into half-hour slots, the slots put in order by user and joined back to the ratings, which were then dealt twice more to count distinct movies.
Fix: deal the ratings once by user, put them in order there, and count a movie at its first rating in a sitting. Only users with more than 125,000 ratings still go by slots, so that no task has to hold all their ratings.
Effect: at 1 GB of input CPU 1120 -> 800 s, shuffle 8.25 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 1.63 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 738 -> 268 MB; at 6 GB of input CPU 5274 -> 3778 s, shuffle 50.64 -> 13.46 GB, spill 0.00 -> 0.00 GB, read 15.60 -> 10.10 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 1068 -> 933 s, shuffle 7.34 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.67 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -2,38 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.joins import broadcast_lookup
+from corvid.operators.spreading import ROWS_PER_TASK, spread
 from corvid.plans.ratings import VALID_RATINGS_CTE
 from corvid.sources.staging import stage
 
 # What the movie list writes for a movie without genres.
 NO_GENRES = "(no genres listed)"
 
+# Ratings that a task puts in order.  It sorts them twice and groups them twice,
+# so it gets fewer of them than a task that only gathers rows.
+RATINGS_IN_ORDER = ROWS_PER_TASK // 8
 
-def user_rating_sessions(valid: DataFrame, pause_minutes: int = 30) -> DataFrame:
+
+def user_rating_sessions(valid: DataFrame, pause_minutes: int = 30, most_in_order: int = RATINGS_IN_ORDER) -> DataFrame:
     """Sittings of each user: ratings less than ``pause_minutes`` after the one
     before belong together.
 
-    All ratings of a user within one slot of that length are in the same
-    sitting, so only slots are put in order: a user has no more of them than
-    fit the time span, however many ratings arrive."""
+    The ratings of a user meet in one task, which puts them in order and counts
+    their sittings.  Users with more than ``most_in_order`` ratings would overload
+    it; theirs stay spread over the tasks, and only time slots are put in order."""
     pause = pause_minutes * 60
-    seconds = F.unix_seconds("rated_at")
-    # Staged: the slots and the final counts both read the ratings.
-    rated = stage(valid.withColumn("_slot", F.floor(seconds / pause)), "slotted-ratings")
-    slots = rated.groupBy("user_id", "_slot").agg(F.min("rated_at").alias("_first"),
-                                                  F.max("rated_at").alias("_last"))
+    # Staged: the ratings are read to count them per user, and to find sittings.
+    rated = stage(valid.dropna(subset=["user_id", "rated_at"]), "sitting-ratings")
+    users = stage(rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")), "ratings-per-user")
+    is_busy = F.col("_n") > most_in_order
+    total, n_busy = users.select(F.coalesce(F.sum("_n"), F.lit(0)), F.count_if(is_busy)).first()
+    if not n_busy:
+        return _sittings_in_order(rated, total, pause)
+    # Few, as each of them has so many ratings.
+    busy = F.broadcast(users.where(is_busy).select("user_id"))
+    of_busy = stage(rated.join(busy, "user_id", "left_semi"), "busy-ratings")
+    return (_sittings_in_order(rated.join(busy, "user_id", "left_anti"), total, pause)
+            .unionByName(_sittings_by_slot(of_busy, pause)))
+
+
+def _sittings_in_order(rated: DataFrame, rows: int, pause: int) -> DataFrame:
+    """Sittings found by going through all ratings of a user by time.
+
+    A movie counts where its rating before, if any, is from an earlier sitting."""
+    by_time = Window.partitionBy("user_id").orderBy("rated_at")
+    same_movie = Window.partitionBy("user_id", "movie_id").orderBy("rated_at")
+    rest = F.unix_seconds("rated_at") - F.unix_seconds(F.lag("rated_at").over(by_time))
+    placed = (spread(rated, rows * ROWS_PER_TASK // RATINGS_IN_ORDER, "user_id")
+              .withColumn("_start", F.when(rest.isNull() | (rest >= pause), F.col("rated_at")))
+              .withColumn("session_start", F.last("_start", ignorenulls=True).over(by_time))
+              .withColumn("_rated_before", F.lag("rated_at").over(same_movie)))
+    is_new = F.col("_rated_before").isNull() | (F.col("_rated_before") < F.col("session_start"))
+    return _sitting_counts(placed, F.count_if(F.col("movie_id").isNotNull() & is_new))
+
+
+def _sittings_by_slot(rated: DataFrame, pause: int) -> DataFrame:
+    """Sittings found by going through slots of the length of a pause.
+
+    All ratings of a user within one slot are in the same sitting, and a user has
+    no more slots than fit the time span, however many ratings arrive."""
+    slotted = rated.withColumn("_slot", F.floor(F.unix_seconds("rated_at") / pause))
+    slots = slotted.groupBy("user_id", "_slot").agg(F.min("rated_at").alias("_first"),
+                                                    F.max("rated_at").alias("_last"))
     by_time = Window.partitionBy("user_id").orderBy("_slot")
     rest = F.unix_seconds("_first") - F.unix_seconds(F.lag("_last").over(by_time))
     starts = slots.withColumn("_start", F.when(rest.isNull() | (rest >= pause), F.col("_first")))
     sittings = starts.select("user_id", "_slot",
                              F.last("_start", ignorenulls=True).over(by_time).alias("session_start"))
-    return (rated.join(sittings, ["user_id", "_slot"]).groupBy("user_id", "session_start")
+    return _sitting_counts(slotted.join(sittings, ["user_id", "_slot"]), F.count_distinct("movie_id"))
+
+
+def _sitting_counts(placed: DataFrame, n_movies: Column) -> DataFrame:
+    """One row per sitting of ratings that carry its start."""
+    return (placed.groupBy("user_id", "session_start")
             .agg(F.max("rated_at").alias("session_end"), F.count(F.lit(1)).alias("n_ratings"),
-                 F.count_distinct("movie_id").alias("n_movies"), F.avg("rating").alias("avg_rating")))
+                 n_movies.alias("n_movies"), F.avg("rating").alias("avg_rating")))
 
 
 USER_RATING_SESSIONS_SQL = f"""

@@ -36,6 +36,34 @@ def test_a_pause_of_half_an_hour_starts_a_session(spark):
         (2, at("2020-01-02 00:00:00"), at("2020-01-02 00:00:00"), 1, 1, 1.0)]
 
 
+@pytest.mark.parametrize("most", [0, 40, 1000])
+def test_sittings_of_busy_users_match_going_through_all_ratings(spark, most):
+    """Whichever way users go; rows without user or time are in no sitting."""
+    rng, start = random.Random(5), at("2020-01-01 00:00:00")
+    rated = [(user, rng.choice([None, 1, 2, 3]), rng.choice([None, 1.0, 2.5]),
+              start + dt.timedelta(minutes=rng.randrange(1200)))
+             for user, n in ((1, 90), (2, 40), (3, 1)) for _ in range(n)]
+    want = []
+    for user in (1, 2, 3):
+        sittings = []
+        for row in sorted((r for r in rated if r[0] == user), key=lambda r: r[3]):
+            if not sittings or row[3] - sittings[-1][-1][3] >= dt.timedelta(minutes=30):
+                sittings.append([])
+            sittings[-1].append(row)
+        for sitting in sittings:
+            stars = [r[2] for r in sitting if r[2] is not None]
+            want.append((user, sitting[0][3], sitting[-1][3], len(sitting), len({r[1] for r in sitting} - {None}),
+                         sum(stars) / len(stars) if stars else None))
+    df = spark.createDataFrame([*rated, (None, 1, 1.0, start), (1, 1, 1.0, None)], RATED)
+    got = rows(viewers.user_rating_sessions(df, most_in_order=most), "user_id", "session_start")
+    assert [r[:5] for r in got] == [r[:5] for r in want]
+    assert [r[5] for r in got] == pytest.approx([r[5] for r in want])
+
+
+def test_no_ratings_make_no_sittings(spark):
+    assert viewers.user_rating_sessions(spark.createDataFrame([], RATED)).count() == 0
+
+
 def test_retention_counts_each_user_once_a_month(spark):
     df = spark.createDataFrame(
         [(1, 1, 4.0, at("2019-12-31 23:59:59")), (1, 2, 4.0, at("2020-02-01 00:00:00")),

@@ -48,3 +48,7 @@ def test_station_extremes_scans_once(spark, sf001):
     text = plan(catalog.station_extremes(spark, sf001))
     assert text.count("FileScan parquet") == 1
     assert "SortAggregate" not in text
+
+
+def test_sittings_shuffle_ratings_once(spark, sf001):
+    assert plan(catalog.user_rating_sessions(spark, sf001)).count("Exchange") == 1
